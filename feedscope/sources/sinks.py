@@ -46,7 +46,8 @@ def replace_partitions(df: DataFrame, table: str, columns: list[str]) -> None:
 
 def read_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned Parquet table with its declared schema (partition columns included)."""
-    return spark.read.schema(schema).option("basePath", table).parquet(table)
+    df = spark.read.schema(schema).option("basePath", table).parquet(table)
+    return df.select(*schema.fieldNames())
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:

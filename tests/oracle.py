@@ -47,3 +47,8 @@ def assert_same(spark_df, data_dir: str, sql: str) -> None:
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
         assert a == b, (a, b)
+
+
+def canon(rows) -> list[tuple]:
+    """Rows as tuples in a stable order that tolerates NULLs."""
+    return sorted((tuple(r) for r in rows), key=lambda r: tuple((x is None, str(x)) for x in r))
