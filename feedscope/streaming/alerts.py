@@ -1,0 +1,109 @@
+"""Streaming anomaly alerts: score each slot once, when it closes.
+
+The feed log streams through two chained aggregations in append mode -- per
+(slot, os, user), then per (slot, os) -- so a slot's metrics are emitted once,
+after the watermark passes its end.  ``foreachBatch`` then
+
+1. appends the closed slots to the stored slot history (one folder per batch,
+   replaced if the batch is replayed),
+2. scores every closed slot against the history of its time of day over the
+   previous ``history_days`` dates, itself included, and
+3. writes the anomalous points to the alerts log under the same batch id.
+
+Rows later than the watermark are dropped here; the batch repair job
+recomputes such slots in the stored history.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedscope.functions.columns import count_likes, count_views, ctr
+from feedscope.operators.quartiles import score_rolling
+from feedscope.plans.anomaly import FEED_METRICS, metric_points
+from feedscope.sources.readers import new_output_dir, table_path
+from feedscope.sources.schemas import FEED_SCHEMA
+from feedscope.streaming.slots import read_log_stream, with_slot_time
+
+CLOSE_DELAY = "15 minutes"
+
+
+def _tod(slot: str = "slot"):
+    return F.hour(slot) * 60 + F.minute(slot)
+
+
+def _day(slot: str = "slot"):
+    return F.datediff(F.to_date(slot), F.lit(dt.date(1970, 1, 1)))
+
+
+def score_closed_slots(
+    spark: SparkSession, closed: DataFrame, batch_id: int, root: str, history_days: int = 30, a: float = 1.5
+) -> None:
+    """Store a batch of closed slots and write alerts for those that are anomalous."""
+    hist_dir, alert_dir = os.path.join(root, "history"), os.path.join(root, "alerts")
+    closed.write.mode("overwrite").parquet(os.path.join(hist_dir, f"batch_id={batch_id}"))
+    written = spark.read.parquet(os.path.join(hist_dir, f"batch_id={batch_id}"))
+    # The distinct times of day and the date range of one batch: a few values.
+    span = written.agg(F.collect_set(_tod()).alias("tods"), F.min(F.to_date("slot")).alias("lo")).first()
+    if span.lo is None:
+        return
+    history = (
+        spark.read.parquet(hist_dir)
+        .where(F.col("batch_id") <= batch_id)
+        .where(F.to_date("slot") >= F.lit(span.lo - dt.timedelta(days=history_days)))
+        .where(_tod().isin(list(span.tods)))
+        .drop("batch_id")
+    )
+    pts = metric_points(history, ["os"], FEED_METRICS).withColumn("tod", _tod()).withColumn("day", _day())
+    scored = score_rolling(pts, ["os", "metric", "tod"], "day", history_days, a)
+    fresh = scored.join(written.select("slot").distinct(), "slot", "left_semi").where("is_anomaly")
+    fresh.drop("tod", "day").write.mode("overwrite").parquet(os.path.join(alert_dir, f"batch_id={batch_id}"))
+
+
+def start_alert_stream(
+    spark: SparkSession,
+    stream: DataFrame,
+    root: str,
+    close_delay: str = CLOSE_DELAY,
+    history_days: int = 30,
+    a: float = 1.5,
+    available_now: bool = True,
+):
+    rows = with_slot_time(stream, lateness=close_delay)
+    per_user = rows.groupBy("slot_time", "slot", "os", "user_id").agg(
+        count_views().alias("views"), count_likes().alias("likes")
+    )
+    per_slot = per_user.groupBy("slot_time", "slot", "os").agg(
+        F.count(F.lit(1)).alias("feed_au"),
+        F.sum("views").cast("long").alias("views"),
+        F.sum("likes").cast("long").alias("likes"),
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        closed = batch.drop("slot_time").withColumn("ctr", ctr())
+        score_closed_slots(spark, closed, batch_id, root, history_days, a)
+
+    w = (
+        per_slot.writeStream.outputMode("append")
+        .option("checkpointLocation", os.path.join(root, "_checkpoints", "alerts"))
+        .foreachBatch(handle)
+    )
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
+
+
+def read_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(root, "alerts")).drop("batch_id").select(
+        "slot", "os", "metric", "value", "q25", "q50", "q75", "is_anomaly", "deviation", "n_points"
+    )
+
+
+def run_stream_anomaly_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or new_output_dir(spark, "stream_alerts")
+    q = start_alert_stream(spark, read_log_stream(spark, table_path(data_dir, "feed_actions"), FEED_SCHEMA), root)
+    q.awaitTermination()
+    return read_alerts(spark, root)
