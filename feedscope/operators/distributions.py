@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedscope.functions.stats import normal_quantile
 from feedscope.operators.ranks import with_counts_below
+from feedscope.sources.sinks import materialized
 
 
 def shared_histogram(df: DataFrame, group: str, value: str, bins: int, count_name: str = "count") -> DataFrame:
@@ -21,7 +22,7 @@ def shared_histogram(df: DataFrame, group: str, value: str, bins: int, count_nam
     last bin.  If every value is equal, each group has the single bin 0 with
     lower = upper = that value.  Empty bins are kept with count 0.
     """
-    vals = df.where(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_v"))
+    vals = materialized(df.where(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_v")))
     rng = vals.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi")).where(F.col("lo").isNotNull())
     width = (F.col("hi") - F.col("lo")) / bins
     binned = vals.crossJoin(F.broadcast(rng)).select(
@@ -75,12 +76,12 @@ def qq_points(df: DataFrame, by: list[str], value: str) -> DataFrame:
     Positions follow Filliben: m_n = 0.5^(1/n), m_1 = 1 - m_n, otherwise
     m_i = (i - 0.3175) / (n + 0.365).  Returns (*by, position, theoretical, value).
     """
-    counts = (
+    counts = materialized(
         df.where(F.col(value).isNotNull())
         .groupBy(*by, F.col(value).cast("double").alias("value"))
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    ranked = with_counts_below(counts, by, "value", ["c"])
+    ranked = with_counts_below(counts, by, "value", ["c"], materialize=False)
     sizes = counts.groupBy(*by).agg(F.sum("c").alias("n"))
     # one row per group: a small table
     pos = ranked.join(F.broadcast(sizes), by).select(

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedscope.sources.sinks import materialized
+
 DEFAULT_RANGES = 128
 
 
@@ -30,11 +32,16 @@ def with_counts_below(
     weights: list[str],
     num_ranges: int = DEFAULT_RANGES,
     accuracy: int = 10000,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``<w>_below`` for each weight column: the sum of ``w`` over the group's smaller values.
 
-    ``df`` must hold one row per (``by``, ``value``).
+    ``df`` must hold one row per (``by``, ``value``).  It is read three times
+    (cut points, range totals, the ranked rows), so it is materialized once
+    unless the caller already did.
     """
+    if materialize:
+        df = materialized(df)
     fractions = [i / num_ranges for i in range(1, num_ranges)]
     cuts = df.groupBy(*by).agg(
         F.percentile_approx(F.col(value).cast("double"), fractions, accuracy).alias("_cuts")
@@ -60,8 +67,10 @@ def with_counts_below(
     return out
 
 
-def dense_positions(df: DataFrame, by: list[str], order_col: str, num_ranges: int = DEFAULT_RANGES) -> DataFrame:
+def dense_positions(
+    df: DataFrame, by: list[str], order_col: str, num_ranges: int = DEFAULT_RANGES, materialize: bool = True
+) -> DataFrame:
     """Add ``position``: 0-based row number by ``order_col`` within ``by`` (values unique per group)."""
     one = df.withColumn("_one", F.lit(1).cast("long"))
-    ranked = with_counts_below(one, by, order_col, ["_one"], num_ranges)
+    ranked = with_counts_below(one, by, order_col, ["_one"], num_ranges, materialize=materialize)
     return ranked.withColumnRenamed("_one_below", "position").drop("_one")

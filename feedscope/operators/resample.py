@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedscope.operators.ranks import dense_positions
 from feedscope.operators.twosample import student_from_moments
+from feedscope.sources.sinks import materialized
 
 
 def resampled_t_tests(
@@ -35,7 +36,8 @@ def resampled_t_tests(
     members = values.where(F.col(value).isNotNull()).select(
         F.when(F.col(flag), F.lit(0)).otherwise(F.lit(1)).alias("side"), unit, F.col(value).cast("double").alias("v")
     )
-    indexed = dense_positions(members, ["side"], unit)
+    members = materialized(members)
+    indexed = dense_positions(members, ["side"], unit, materialize=False)
     sizes = members.groupBy("side").agg(F.count(F.lit(1)).alias("n"))
     per_trial = 2 * sample_size
     draws = spark.range(0, trials * per_trial).select(

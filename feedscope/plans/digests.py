@@ -18,7 +18,7 @@ from feedscope.functions.columns import as_date
 from feedscope.plans import reports as R
 from feedscope.sources.readers import feed_at, messages_at, new_output_dir
 from feedscope.sources.schemas import TOP_POSTS_CSV_SCHEMA
-from feedscope.sources.sinks import read_csv, write_single_csv
+from feedscope.sources.sinks import materialized, read_csv, write_single_csv
 
 
 @dataclass
@@ -83,9 +83,10 @@ def full_report(
     first, last = d - dt.timedelta(days=days), d - dt.timedelta(days=1)
     month_first = d - dt.timedelta(days=month_days - 1)
     lo = min(first, month_first)
-    feed_days_all = R.feed_user_days(feed, lo, d)
+    # The two user-day tables feed all five series; each is computed once.
+    feed_days_all = materialized(R.feed_user_days(feed, lo, d))
     feed_days = feed_days_all.where(F.col("dt").between(F.lit(first), F.lit(last)))
-    senders = R.sender_days(messages, first, last)
+    senders = materialized(R.sender_days(messages, first, last))
     presence = R.service_presence(feed_days, senders)
     series = {
         "DAU": R.dau_by_service_from(presence),

@@ -25,6 +25,7 @@ from feedscope.operators import twosample as TS
 from feedscope.operators.distributions import fixed_histogram, qq_fit, qq_points, shared_histogram
 from feedscope.operators.resample import resampled_t_tests
 from feedscope.sources.readers import feed_at, plan_at
+from feedscope.sources.sinks import materialized
 
 MAX_PLANS = 10_000
 
@@ -105,7 +106,7 @@ def mann_whitney_u(feed: DataFrame, plan: DataFrame, experiment_id: int | None =
 def ab_test_report(feed: DataFrame, plan: DataFrame, experiment_id: int | None = None) -> DataFrame:
     """Mann-Whitney and Welch on user CTR and on bucket median CTR: four rows."""
     p = one_plan(plan, "ab", experiment_id)
-    users = with_buckets(plan_user_ctr(feed, p), p.num_buckets)
+    users = materialized(with_buckets(plan_user_ctr(feed, p), p.num_buckets))
     buckets = bucket_medians(users)
     levels = users.select(F.lit("user").alias("level"), "exp_group", "ctr").unionByName(
         buckets.select(F.lit("bucket").alias("level"), "exp_group", "ctr")
@@ -140,7 +141,7 @@ def pre_period_comparison(
         .agg(count_likes().alias("likes"), count_views().alias("views"))
         .withColumn("ctr", ctr())
     )
-    users = with_buckets(users, p.num_buckets)
+    users = materialized(with_buckets(users, p.num_buckets))
     buckets = bucket_medians(users, ["period"])
     units = users.select("period", "exp_group", F.lit("user").alias("level"), "ctr").unionByName(
         buckets.select("period", "exp_group", F.lit("bucket").alias("level"), "ctr")
@@ -212,7 +213,7 @@ def linearization_users(feed: DataFrame, plan: DataFrame) -> DataFrame:
     span = on_dates("ts", min(p.date_from for p in plans), max(p.date_to for p in plans))
     rows = feed.where(span & F.col("exp_group").isin(*groups)).select("exp_group", "user_id", "action", event_date("ts").alias("d"))
     matched = rows.join(F.broadcast(members), "exp_group").where(F.col("d").between(F.col("date_from"), F.col("date_to")))
-    users = (
+    users = materialized(
         matched.groupBy("experiment_id", "exp_group", "is_control", "user_id")
         .agg(count_likes().alias("likes"), count_views().alias("views"))
         .withColumn("ctr", ctr())

@@ -7,6 +7,9 @@ table, and a run never touches partitions outside its own keys.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -55,3 +58,28 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     path = jvm.org.apache.hadoop.fs.Path(table)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(path)
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back, with its lineage cut.
+
+    Used for intermediate tables that several branches of a plan read (a
+    user-level table feeding several tests, say), so the raw logs are scanned
+    once.  The data goes to the session's reliable checkpoint folder
+    (``spark.checkpoint.dir``), which survives the loss of executors; when no
+    such folder is configured it is written as a table under the shared
+    warehouse folder instead.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            sc.setCheckpointDir(root)
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    from feedscope.sources.readers import shared_root
+
+    path = os.path.join(shared_root(spark), "feedscope", "staging", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
