@@ -20,7 +20,7 @@ SLOT_MINUTES = 15
 def ntz(value: dt.datetime | dt.date | str) -> Column:
     """A ``timestamp_ntz`` literal, independent of the session time zone."""
     if isinstance(value, dt.datetime):
-        text = value.strftime("%Y-%m-%d %H:%M:%S")
+        text = value.strftime("%Y-%m-%d %H:%M:%S.%f")
     elif isinstance(value, dt.date):
         text = value.strftime("%Y-%m-%d 00:00:00")
     else:

@@ -116,3 +116,23 @@ def mann_whitney_u(df: DataFrame, by: list[str], value: str, flag: str = "is_con
         F.lit(None).cast("double").alias("df"),
         F.when(ok, normal_two_sided_p(z)).alias("p_value"),
     )
+
+
+METHODS = {
+    "student": student_t_test,
+    "welch": welch_t_test,
+    "mann_whitney": mann_whitney_u,
+}
+
+
+def two_sample_test(
+    df: DataFrame, value: str, by: list[str] | None = None, method: str = "mann_whitney", flag: str = "is_control"
+) -> DataFrame:
+    """Run the two-sample test named ``method`` on ``value``, control (``flag`` true) first.
+
+    Every method returns the same columns, so callers can switch tests
+    without changing what they do with the result.
+    """
+    if method not in METHODS:
+        raise ValueError(f"unknown method {method!r}; expected one of {sorted(METHODS)}")
+    return METHODS[method](df, by or [], value, flag)
