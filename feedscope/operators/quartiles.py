@@ -29,6 +29,7 @@ def score_latest(
     include_current: bool = True,
     slot: str = "slot",
     value: str = "value",
+    min_points: int = 1,
 ) -> DataFrame:
     """Score each series' newest point against the series' quartiles.
 
@@ -36,7 +37,8 @@ def score_latest(
     ``include_current=False`` the quartiles come from the earlier points only,
     and are NULL (not anomalous) when there are none.  Returns keys, slot,
     value, q25, q50, q75, is_anomaly, deviation (value / q50 - 1, NULL when
-    q50 is 0) and n_points (all points, or earlier points only).
+    q50 is 0) and n_points (all points, or earlier points only).  A series
+    with fewer than ``min_points`` points is never anomalous.
     """
     pts = points.where(F.col(value).isNotNull())
     if include_current:
@@ -66,7 +68,9 @@ def score_latest(
         q25.alias("q25"),
         q50.alias("q50"),
         q75.alias("q75"),
-        F.coalesce(_flags(F.col("value"), q25, q75, a), F.lit(False)).alias("is_anomaly"),
+        (F.coalesce(_flags(F.col("value"), q25, q75, a), F.lit(False)) & (F.col("n_points") >= min_points)).alias(
+            "is_anomaly"
+        ),
         (F.try_divide(F.col("value"), q50) - 1).alias("deviation"),
         "n_points",
     )

@@ -11,7 +11,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.columns import as_date
@@ -28,7 +28,7 @@ class Report:
     files: dict[str, str] = field(default_factory=dict)
 
 
-def feed_report(feed: DataFrame, as_of: dt.date | str = R.AS_OF, days: int = 7) -> Report:
+def feed_report(feed: DataFrame, as_of: dt.date | str = R.AS_OF, days: int = 7, decimal_sep: str = ".") -> Report:
     """The latest day of the 7-day feed series, with CTR to 2 places (half to even)."""
     series = R.feed_daily_kpis(feed, as_of, days)
     latest = series.agg(F.max_by(F.struct("dt", "dau", "views", "likes", "ctr"), F.col("dt")).alias("r")).where(
@@ -40,8 +40,7 @@ def feed_report(feed: DataFrame, as_of: dt.date | str = R.AS_OF, days: int = 7)
         "text",
         F.format_string(
             "Feed on %s: %d active users, %d views, %d likes, CTR %s",
-            F.date_format("dt", "yyyy-MM-dd"), "dau", "views", "likes",
-            F.coalesce(F.col("ctr").cast("string"), F.lit("n/a")),
+            F.date_format("dt", "yyyy-MM-dd"), "dau", "views", "likes", display_number("ctr", decimal_sep),
         ),
     )
     return Report(digest=digest, series={"feed_daily_kpis": series})
@@ -56,7 +55,16 @@ SECTION_METRICS = {
 }
 
 
-def _latest_long(section: str, series: DataFrame, metrics: list[str]) -> DataFrame:
+def display_number(col, decimal_sep: str = ".") -> Column:
+    """A rounded value as text, with ``decimal_sep`` as the decimal separator; ``n/a`` for NULL."""
+    text = F.col(col).cast("string") if isinstance(col, str) else col.cast("string")
+    if decimal_sep != ".":
+        text = F.translate(text, ".", decimal_sep)
+    return F.coalesce(text, F.lit("n/a"))
+
+
+def latest_values(section: str, series: DataFrame, metrics: list[str]) -> DataFrame:
+    """Turn any daily series (dt plus metric columns) into (section, metric, dt, value) of its newest date."""
     long = series.select("dt", *[F.col(m).cast("double").alias(m) for m in metrics]).unpivot(
         "dt", metrics, "metric", "value"
     )
@@ -72,6 +80,7 @@ def full_report(
     days: int = 10,
     month_days: int = 31,
     top_k: int = 15,
+    decimal_sep: str = ".",
 ) -> Report:
     """Latest values of the five full-report series, plus the top-posts table.
 
@@ -95,7 +104,7 @@ def full_report(
         "Messages/AU": R.messages_per_user_from(senders),
         "Stickiness": R.stickiness_from(feed_days_all.select("dt", "user_id"), first, last, month_first, d),
     }
-    parts = [_latest_long(name, series[name], SECTION_METRICS[name]) for name in SECTION_METRICS]
+    parts = [latest_values(name, series[name], SECTION_METRICS[name]) for name in SECTION_METRICS]
     latest = parts[0]
     for p in parts[1:]:
         latest = latest.unionByName(p)
@@ -106,7 +115,7 @@ def full_report(
         F.format_string(
             "%s, %s on %s: %s",
             "section", F.translate("metric", "_", " "), F.date_format("dt", "yyyy-MM-dd"),
-            F.coalesce(F.col("value").cast("string"), F.lit("n/a")),
+            display_number("value", decimal_sep),
         ),
     )
     top = R.top_posts(feed, as_of, days, top_k)

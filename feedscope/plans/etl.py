@@ -397,3 +397,29 @@ WHERE CAST(ts AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-04-30'
   AND loaded_at < TIMESTAMP '2025-05-03 03:00:00'
 GROUP BY 1
 """
+
+DAILY_SLICES_BACKFILL_SQL = """
+WITH f AS (SELECT CAST(ts AS DATE) AS event_date, user_id, gender, age, os,
+                  count_if(action = 'view') AS views, count_if(action = 'like') AS likes
+           FROM feed_actions WHERE CAST(ts AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-04-30' GROUP BY ALL),
+     m AS (SELECT *, CAST(ts AS DATE) AS event_date FROM message_actions
+           WHERE CAST(ts AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-04-30' AND receiver_id IS NOT NULL),
+     s AS (SELECT event_date, user_id, gender, age, os, count(*) AS messages_sent,
+                  count(DISTINCT receiver_id) AS users_sent FROM m GROUP BY ALL),
+     r AS (SELECT event_date, receiver_id AS user_id, gender, age, os, count(*) AS messages_received,
+                  count(DISTINCT user_id) AS users_received FROM m GROUP BY ALL),
+     u AS (SELECT * FROM f UNION ALL BY NAME SELECT * FROM s UNION ALL BY NAME SELECT * FROM r),
+     act AS (SELECT event_date, user_id, gender, age, os,
+                    coalesce(sum(views), 0) AS views, coalesce(sum(likes), 0) AS likes,
+                    coalesce(sum(messages_received), 0) AS messages_received, coalesce(sum(messages_sent), 0) AS messages_sent,
+                    coalesce(sum(users_received), 0) AS users_received, coalesce(sum(users_sent), 0) AS users_sent
+             FROM u GROUP BY event_date, user_id, gender, age, os),
+     long AS (SELECT event_date, 'gender' AS dimension, CAST(gender AS VARCHAR) AS dimension_value, * EXCLUDE (event_date, gender, age, os, user_id) FROM act
+              UNION ALL SELECT event_date, 'age', CAST(age AS VARCHAR), * EXCLUDE (event_date, gender, age, os, user_id) FROM act
+              UNION ALL SELECT event_date, 'os', os, * EXCLUDE (event_date, gender, age, os, user_id) FROM act)
+SELECT event_date, dimension, dimension_value,
+       CAST(sum(views) AS BIGINT) AS views, CAST(sum(likes) AS BIGINT) AS likes,
+       CAST(sum(messages_received) AS BIGINT) AS messages_received, CAST(sum(messages_sent) AS BIGINT) AS messages_sent,
+       CAST(sum(users_received) AS BIGINT) AS users_received, CAST(sum(users_sent) AS BIGINT) AS users_sent
+FROM long GROUP BY event_date, dimension, dimension_value
+"""

@@ -124,3 +124,21 @@ def test_late_repair(spark, sf001, scratch_dir):
         "BETWEEN DATE '2025-03-01' AND DATE '2025-04-30'",
         "BETWEEN DATE '2025-03-01' AND DATE '2025-04-30' AND loaded_at < TIMESTAMP '2025-05-03 00:00:00'"))
     assert spark.read.parquet(table).count() == len(full)
+
+
+@pytest.mark.parametrize("run,sql", [
+    (A.run_iqr_anomalies_filled, A.IQR_ANOMALIES_FILLED_SQL),
+    (A.run_iqr_anomalies_prior_only, A.IQR_ANOMALIES_PRIOR_ONLY_SQL),
+], ids=["filled", "prior_only"])
+def test_variants_match_sql(spark, sf001, run, sql):
+    assert_same(run(spark, sf001), sf001, sql)
+
+
+def test_slot_history_matches_sql(spark, sf001, scratch_dir):
+    assert_same(A.run_slot_history_backfill(spark, sf001, table=f"{scratch_dir}/hist"), sf001, A.SLOT_HISTORY_BACKFILL_SQL)
+
+
+def test_min_points(spark):
+    base = dt.datetime(2025, 1, 1, 19, 45)
+    df = spark.createDataFrame([(0, base, 1.0), (0, base + dt.timedelta(days=1), 100.0)], "k int, slot timestamp_ntz, value double")
+    assert score_latest(df, ["k"], min_points=3).first().is_anomaly is False

@@ -78,3 +78,7 @@ def test_by_receiver_counts(spark, sf001):
     rows = E.run_message_user_daily_by_receiver(spark, sf001)
     tot = rows.agg(F.sum("messages_sent"), F.sum("messages_received")).first()
     assert tot[0] == tot[1] > 0
+
+
+def test_backfill_matches_sql(spark, sf001, scratch_dir):
+    assert_same(E.run_daily_slices_backfill(spark, sf001, table=f"{scratch_dir}/bf"), sf001, E.DAILY_SLICES_BACKFILL_SQL)
