@@ -35,23 +35,41 @@ def user_days(feed: DataFrame, first=SPAN[0], last=SPAN[1]) -> DataFrame:
     )
 
 
-def retention_by_source(feed: DataFrame, first=SPAN[0], last=SPAN[1], max_day: int = 14) -> DataFrame:
-    """Share of each (source, first-seen date) cohort active on each of the next ``max_day`` days."""
+def retention_by_source(
+    feed: DataFrame, first=SPAN[0], last=SPAN[1], max_day: int = 14, period: str = "day"
+) -> DataFrame:
+    """Share of each (source, first-seen period) cohort active in each of the next ``max_day`` periods.
+
+    ``period`` is ``day`` (columns cohort_date, day_number) or ``week``
+    (Monday-based; columns cohort_week, week_number).  Only periods that end
+    inside the span are reported.
+    """
     first, last = as_date(first), as_date(last)
+    step = 7 if period == "week" else 1
     ud = user_days(feed, first, last)
-    ud = ud.withColumn("day_number", F.datediff("dt", "cohort_date"))
-    retained = ud.where(F.col("day_number").between(0, max_day)).groupBy("source", "cohort_date", "day_number").agg(
+    if period == "week":
+        ud = ud.select(
+            "user_id", "source",
+            F.to_date(F.date_trunc("week", "dt")).alias("dt"),
+            F.to_date(F.date_trunc("week", "cohort_date")).alias("cohort_date"),
+        ).distinct()
+        last_start = last - dt.timedelta(days=last.weekday())
+    else:
+        last_start = last
+    ud = ud.withColumn("n", (F.datediff("dt", "cohort_date") / step).cast("int"))
+    retained = ud.where(F.col("n").between(0, max_day)).groupBy("source", "cohort_date", "n").agg(
         F.count(F.lit(1)).alias("retained")
     )
-    cohorts = ud.where(F.col("day_number") == 0).groupBy("source", "cohort_date").agg(
-        F.count(F.lit(1)).alias("cohort_size")
-    )
+    cohorts = ud.where(F.col("n") == 0).groupBy("source", "cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
     grid = cohorts.select(
         "source", "cohort_date", "cohort_size",
-        F.explode(F.sequence(F.lit(0), F.least(F.lit(max_day), F.datediff(F.lit(last), "cohort_date")))).alias("day_number"),
+        F.explode(
+            F.sequence(F.lit(0), F.least(F.lit(max_day), (F.datediff(F.lit(last_start), "cohort_date") / step).cast("int")))
+        ).alias("n"),
     )
-    return grid.join(retained, ["source", "cohort_date", "day_number"], "left").select(
-        "source", "cohort_date", F.col("day_number").cast("int").alias("day_number"),
+    names = ("cohort_week", "week_number") if period == "week" else ("cohort_date", "day_number")
+    return grid.join(retained, ["source", "cohort_date", "n"], "left").select(
+        "source", F.col("cohort_date").alias(names[0]), F.col("n").cast("int").alias(names[1]),
         F.col("cohort_size").cast("long").alias("cohort_size"),
         F.coalesce("retained", F.lit(0)).cast("long").alias("retained"),
         ratio(F.coalesce("retained", F.lit(0)), "cohort_size").alias("retention"),
@@ -165,6 +183,10 @@ def run_retention_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention_by_source(feed_at(spark, data_dir))
 
 
+def run_retention_by_source_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention_by_source(feed_at(spark, data_dir), max_day=8, period="week")
+
+
 def run_campaign_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_new_users(feed_at(spark, data_dir))
 
@@ -247,3 +269,19 @@ FROM g
 
 AUDIENCE_FLOW_SQL = _FLOW_SQL.format(period="CAST(date_trunc('week', CAST(ts AS DATE)) AS DATE)", step=7)
 AUDIENCE_FLOW_DAILY_SQL = _FLOW_SQL.format(period="CAST(ts AS DATE)", step=1)
+
+RETENTION_BY_SOURCE_WEEKLY_SQL = """
+WITH r AS (SELECT user_id, ts, source, CAST(date_trunc('week', CAST(ts AS DATE)) AS DATE) AS wk FROM feed_actions
+           WHERE CAST(ts AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-04-30'),
+     f AS (SELECT user_id, CAST(date_trunc('week', min(ts)) AS DATE) AS cohort_week,
+                  arg_min(source, (ts, source)) AS source FROM r GROUP BY user_id),
+     c AS (SELECT source, cohort_week, count(*) AS cohort_size FROM f GROUP BY ALL),
+     g AS (SELECT c.*, CAST(n AS INTEGER) AS week_number FROM c, range(9) t(n)
+           WHERE cohort_week + 7 * CAST(n AS INTEGER) <= DATE '2025-04-28'),
+     a AS (SELECT DISTINCT user_id, wk FROM r)
+SELECT g.source, g.cohort_week, g.week_number, CAST(g.cohort_size AS BIGINT) AS cohort_size,
+       CAST(count(a.user_id) AS BIGINT) AS retained, count(a.user_id) / g.cohort_size AS retention
+FROM g LEFT JOIN f ON f.source = g.source AND f.cohort_week = g.cohort_week
+       LEFT JOIN a ON a.user_id = f.user_id AND a.wk = g.cohort_week + 7 * g.week_number
+GROUP BY g.source, g.cohort_week, g.week_number, g.cohort_size
+"""

@@ -75,6 +75,19 @@ def dashboard_slices(
     )
 
 
+def dashboard_slices_today(
+    feed: DataFrame, day: dt.date | str = dt.date(2025, 4, 30), dimensions: list[str] = DASHBOARD_DIMENSIONS
+) -> DataFrame:
+    """Intraday KPIs per 15-minute slot and value of each dimension, for the live dashboard."""
+    rows = feed.where(on_dates("ts", day, day)).select(
+        slot_start().alias("slot"), "user_id", "action", *[dimension_text(d).alias(d) for d in dimensions]
+    )
+    long = rows.unpivot(["slot", "user_id", "action"], dimensions, "dimension", "dimension_value")
+    return kpis_by(long, ["slot", "dimension", "dimension_value"]).select(
+        "slot", "dimension", "dimension_value", "active_users", "views", "likes", "ctr"
+    )
+
+
 def approx_dashboard_dau(feed: DataFrame, first=SPAN[0], last=SPAN[1], rsd: float = 0.01) -> DataFrame:
     """Approximate distinct feed users per date and os (HyperLogLog++, relative error ``rsd``)."""
     return (
@@ -96,6 +109,10 @@ def run_dashboard_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard_slices(feed_at(spark, data_dir))
 
 
+def run_dashboard_slices_today(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard_slices_today(feed_at(spark, data_dir))
+
+
 def run_approx_dashboard_dau(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_dashboard_dau(feed_at(spark, data_dir))
 
@@ -135,3 +152,17 @@ SELECT dt, dimension, dimension_value,
        count_if(action = 'like') / nullif(count_if(action = 'view'), 0) AS ctr
 FROM l GROUP BY dt, dimension, dimension_value
 """
+
+DASHBOARD_SLICES_TODAY_SQL = """
+WITH r AS (SELECT time_bucket(INTERVAL 15 MINUTE, ts) AS slot, user_id, action, os, source, CAST(gender AS VARCHAR) AS gender
+           FROM feed_actions WHERE CAST(ts AS DATE) = DATE '2025-04-30'),
+     l AS (SELECT slot, user_id, action, 'os' AS dimension, os AS dimension_value FROM r
+           UNION ALL SELECT slot, user_id, action, 'source', source FROM r
+           UNION ALL SELECT slot, user_id, action, 'gender', gender FROM r)
+SELECT slot, dimension, dimension_value,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS active_users,
+       CAST(count_if(action = 'view') AS BIGINT) AS views,
+       CAST(count_if(action = 'like') AS BIGINT) AS likes,
+       count_if(action = 'like') / nullif(count_if(action = 'view'), 0) AS ctr
+FROM l GROUP BY slot, dimension, dimension_value
+"""

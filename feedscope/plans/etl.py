@@ -211,13 +211,15 @@ def backfill_daily_slices(
     table: str,
     first=SPAN[0],
     last=SPAN[1],
-    chunk_days: int = 7,
+    chunk_days: int = 31,
     max_chunks: int | None = None,
 ) -> DataFrame:
     """Load every date of ``first..last``, resuming after a stop.
 
-    Dates are loaded ``chunk_days`` at a time, one Spark job per chunk with a
-    dynamic partition overwrite, and each finished chunk is recorded in the
+    Dates are loaded ``chunk_days`` at a time (about a month by default: one
+    scan of that month's row groups per job, so the fixed cost of a job is
+    paid a few times rather than once per date), one Spark job per chunk with
+    a dynamic partition overwrite, and each finished chunk is recorded in the
     table's ``_progress`` folder.  A later run skips recorded dates.
     ``max_chunks`` stops after that many chunks, as an interrupted run would.
     Returns the whole table.

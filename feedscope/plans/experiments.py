@@ -117,6 +117,42 @@ def ab_test_report(feed: DataFrame, plan: DataFrame, experiment_id: int | None =
     )
 
 
+SLICE_DIMENSIONS = ["os", "source"]
+
+
+def ab_test_by_slice(
+    feed: DataFrame, plan: DataFrame, experiment_id: int | None = None, dimensions: list[str] = SLICE_DIMENSIONS
+) -> DataFrame:
+    """Welch and Mann-Whitney on user CTR within each value of each dimension.
+
+    A user is placed in the slice of the attribute on their latest row of the
+    period, so each user counts once per dimension.  Shows whether an effect
+    is carried by one platform or traffic source.
+    """
+    p = one_plan(plan, "ab", experiment_id)
+    rows = feed.where(
+        on_dates("ts", p.date_from, p.date_to) & F.col("exp_group").isin(p.control_group, p.treatment_group)
+    )
+    users = (
+        rows.groupBy("exp_group", "user_id")
+        .agg(
+            count_likes().alias("likes"),
+            count_views().alias("views"),
+            F.max_by(F.struct(*[F.col(d).cast("string").alias(d) for d in dimensions]), "ts").alias("a"),
+        )
+        .withColumn("ctr", ctr())
+        .select("exp_group", "user_id", "ctr", *[F.col(f"a.{d}").alias(d) for d in dimensions])
+    )
+    long = flagged(
+        materialized(users.unpivot(["exp_group", "user_id", "ctr"], dimensions, "dimension", "dimension_value")),
+        p.control_group,
+    )
+    keys = ["dimension", "dimension_value"]
+    return TS.welch_t_test(long, keys, "ctr").unionByName(TS.mann_whitney_u(long, keys, "ctr")).select(
+        *keys, *TS.RESULT
+    )
+
+
 def pre_period_comparison(
     feed: DataFrame, plan: DataFrame, experiment_id: int | None = None, shift_days: int = 7
 ) -> DataFrame:
@@ -299,6 +335,10 @@ def run_ab_test_report(spark: SparkSession, data_dir: str, experiment_id: int |
     return ab_test_report(feed_at(spark, data_dir), plan_at(spark, data_dir), experiment_id)
 
 
+def run_ab_test_by_slice(spark: SparkSession, data_dir: str, experiment_id: int | None = None) -> DataFrame:
+    return ab_test_by_slice(feed_at(spark, data_dir), plan_at(spark, data_dir), experiment_id)
+
+
 def run_metric_histogram(spark: SparkSession, data_dir: str, experiment_id: int | None = None) -> DataFrame:
     return metric_histogram(feed_at(spark, data_dir), plan_at(spark, data_dir), experiment_id)
 

@@ -83,3 +83,17 @@ def materialized(df: DataFrame) -> DataFrame:
     path = os.path.join(shared_root(spark), "feedscope", "staging", uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def register_table(spark: SparkSession, name: str, table: str, schema: T.StructType, partition_by: list[str]) -> None:
+    """Make a partitioned Parquet folder queryable by name in the session catalog.
+
+    Creates the catalog entry if absent (the data stays where it is) and picks
+    up partitions written by the path-based loads.
+    """
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = ", ".join(f"`{c}`" for c in partition_by)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY ({parts}) LOCATION '{table}'"
+    )
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")

@@ -28,3 +28,7 @@ def test_flow_law_and_day0(spark, sf001):
         assert r.new_users + r.retained_users + r.returned_users == n
     ret = U.retention_by_source(feed)
     assert ret.where("day_number = 0 AND retention != 1.0").count() == 0
+
+
+def test_weekly_retention_matches_sql(spark, sf001):
+    assert_same(U.run_retention_by_source_weekly(spark, sf001), sf001, U.RETENTION_BY_SOURCE_WEEKLY_SQL)

@@ -74,3 +74,19 @@ def test_full_report_latest_values(spark, sf001, scratch_dir):
 def test_bround_half_even_on_decimal_form(spark):
     row = spark.range(1).select(F.bround(F.lit(2.675), 2).alias("a"), F.bround(F.lit(0.125), 2).alias("b")).first()
     assert row.a == 2.68 and row.b == 0.12
+
+
+def test_dashboard_slices_today(spark, sf001):
+    assert_same(D.run_dashboard_slices_today(spark, sf001), sf001, D.DASHBOARD_SLICES_TODAY_SQL)
+
+
+def test_register_slice_table(spark, sf001, scratch_dir):
+    from feedscope.plans import etl as E
+    from feedscope.sources.schemas import SLICE_SCHEMA
+    from feedscope.sources.sinks import register_table
+    table = f"{scratch_dir}/slices"
+    E.run_daily_slices_etl(spark, sf001, table=table).count()
+    register_table(spark, "slices_test", table, SLICE_SCHEMA, ["event_date"])
+    n = spark.sql("SELECT count(*) FROM slices_test WHERE event_date = DATE'2025-04-30'").first()[0]
+    assert n == spark.read.parquet(table).count() > 0
+    spark.sql("DROP TABLE slices_test")

@@ -50,9 +50,9 @@ def test_backfill_resumes(spark, sf001, scratch_dir):
     feed, msgs = feed_at(spark, sf001), messages_at(spark, sf001)
     whole = E.backfill_daily_slices(spark, feed, msgs, f"{scratch_dir}/a", "2025-04-01", "2025-04-20")
     t = f"{scratch_dir}/b"
-    E.backfill_daily_slices(spark, feed, msgs, t, "2025-04-01", "2025-04-20", max_chunks=1)
+    E.backfill_daily_slices(spark, feed, msgs, t, "2025-04-01", "2025-04-20", chunk_days=7, max_chunks=1)
     assert len(E.finished_dates(spark, t)) == 7
-    resumed = E.backfill_daily_slices(spark, feed, msgs, t, "2025-04-01", "2025-04-20")
+    resumed = E.backfill_daily_slices(spark, feed, msgs, t, "2025-04-01", "2025-04-20", chunk_days=7)
     assert canon(resumed.collect()) == canon(whole.collect())
     one = E.daily_slices(feed, msgs, [dt.date(2025, 4, 9)]).collect()
     assert canon(one) == canon(resumed.where("event_date = '2025-04-09'").collect())

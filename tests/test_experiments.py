@@ -194,3 +194,21 @@ def test_pre_period_shape(spark, sf001):
     rows = X.run_pre_period_comparison(spark, sf001).collect()
     assert sorted({(r.period, r.level) for r in rows}) == [("experiment", "bucket"), ("experiment", "user"), ("pre", "bucket"), ("pre", "user")]
     assert len(rows) == 8
+
+
+def test_ab_by_slice_matches_filtered_tests(spark, sf001):
+    feed, plan = X.feed_at(spark, sf001), X.plan_at(spark, sf001)
+    got = {(r.dimension, r.dimension_value, r.method): r for r in X.ab_test_by_slice(feed, plan).collect()}
+    assert {k[2] for k in got} == {"welch", "mann_whitney"}
+    p = X.one_plan(plan, "ab")
+    for (dim, val, method), r in got.items():
+        if method != "welch":
+            continue
+        users = (feed.where(X.on_dates("ts", p.date_from, p.date_to) & F.col("exp_group").isin(1, 2))
+                 .groupBy("exp_group", "user_id")
+                 .agg(F.max_by(F.col(dim).cast("string"), "ts").alias("d"), X.count_likes().alias("likes"), X.count_views().alias("views"))
+                 .where(F.col("d").eqNullSafe(F.lit(val)))
+                 .withColumn("ctr", X.ctr()))
+        want = TS.welch_t_test(X.flagged(users, 1), [], "ctr").first()
+        assert (r.n_control, r.n_treat) == (want.n_control, want.n_treat)
+        assert (r.statistic is None and want.statistic is None) or r.statistic == pytest.approx(want.statistic)
