@@ -463,3 +463,81 @@ SELECT grid.exp_group, grid.bin, lo + grid.bin * (hi - lo) / 30 AS lower, lo + g
 FROM grid CROSS JOIN r LEFT JOIN b ON grid.exp_group = b.exp_group AND grid.bin = b.bin
 GROUP BY grid.exp_group, grid.bin, lo, hi
 """
+
+
+# XXH64 (seed 0) of an id's 8 little-endian bytes, in DuckDB SQL, for the
+# bucket queries' reference SQL.  DuckDB has no XXH64, so the hash is spelled
+# out in 128-bit integer arithmetic modulo 2^64.
+# The five XXH64 primes, PRIME64_1 to PRIME64_5, as published with the algorithm:
+XXH64_PRIMES = [11400714785074694791, 14029467366897019727, 1609587929392839161, 9650029242287828579, 2870177450012600261]
+
+_M = "CAST('18446744073709551616' AS HUGEINT)"
+_W = "CAST(4294967296 AS HUGEINT)"
+
+
+def _mul(a: str, b: int) -> str:
+    lo, hi = b % 4294967296, b // 4294967296
+    return f"(((({a}) % {_W}) * {lo} + (((({a}) // {_W}) * {lo} + (({a}) % {_W}) * {hi}) % {_W}) * {_W}) % {_M})"
+
+
+def _rotl(x: str, r: int) -> str:
+    return f"(((({x}) * CAST({2 ** r} AS HUGEINT)) % {_M}) + (({x}) // CAST({2 ** (64 - r)} AS HUGEINT)))"
+
+
+def _xxh64_ctes(source: str, id_col: str) -> tuple[str, str]:
+    """CTEs adding column ``x`` = XXH64(seed 0) of ``id_col`` to ``source``; returns (ctes, last cte)."""
+    p1, p2, p3, p4, p5 = XXH64_PRIMES
+    steps = [
+        _mul(f"((CAST({id_col} AS HUGEINT) + {_M}) % {_M})", p2),
+        _rotl("x", 31),
+        _mul("x", p1),
+        f"xor(x, CAST({(p5 + 8) % 2 ** 64} AS HUGEINT))",
+        _rotl("x", 27),
+        f"({_mul('x', p1)} + {p4}) % {_M}",
+        f"xor(x, x // CAST({2 ** 33} AS HUGEINT))",
+        _mul("x", p2),
+        f"xor(x, x // CAST({2 ** 29} AS HUGEINT))",
+        _mul("x", p3),
+        f"xor(x, x // CAST({2 ** 32} AS HUGEINT))",
+    ]
+    ctes = [f"h0 AS (SELECT *, {steps[0]} AS x FROM {source})"]
+    for i, e in enumerate(steps[1:], start=1):
+        ctes.append(f"h{i} AS (SELECT * REPLACE ({e} AS x) FROM h{i - 1})")
+    return ",\n".join(ctes), f"h{len(steps) - 1}"
+
+
+_HASH_CTES, _HASH_LAST = _xxh64_ctes("u", "user_id")
+
+HASH_BUCKETS_SQL = _USERS_SQL.format(kind="ab") + ", " + _HASH_CTES + f"""
+SELECT exp_group, user_id,
+       CAST(x % (SELECT num_buckets FROM experiment_plan WHERE kind = 'ab') AS INTEGER) AS bucket_id,
+       likes, views, ctr
+FROM {_HASH_LAST}
+"""
+
+BUCKET_MEDIAN_CTR_SQL = _USERS_SQL.format(kind="ab") + ", " + _HASH_CTES + f"""
+SELECT exp_group, CAST(x % (SELECT num_buckets FROM experiment_plan WHERE kind = 'ab') AS INTEGER) AS bucket_id,
+       median(ctr) AS ctr
+FROM {_HASH_LAST} GROUP BY 1, 2
+"""
+
+_PRE_CTES, _PRE_LAST = _xxh64_ctes("pu", "user_id")
+
+PRE_PERIOD_COMPARISON_SQL = """
+WITH p AS (SELECT * FROM experiment_plan WHERE kind = 'ab'),
+     r AS (SELECT f.*, CASE WHEN CAST(f.ts AS DATE) BETWEEN p.date_from AND p.date_to THEN 'experiment'
+                            ELSE 'pre' END AS period
+           FROM feed_actions f, p
+           WHERE f.exp_group IN (p.control_group, p.treatment_group)
+             AND (CAST(f.ts AS DATE) BETWEEN p.date_from AND p.date_to
+                  OR CAST(f.ts AS DATE) BETWEEN p.date_from - 7 AND p.date_to - 7)),
+     pu AS (SELECT period, exp_group, user_id,
+                   count_if(action = 'like') / nullif(count_if(action = 'view'), 0) AS ctr
+            FROM r GROUP BY ALL), """ + _PRE_CTES + f""",
+     b AS (SELECT period, exp_group, x % (SELECT num_buckets FROM p) AS bucket_id, median(ctr) AS ctr
+           FROM {_PRE_LAST} GROUP BY ALL),
+     units AS (SELECT period, exp_group, 'user' AS level, ctr FROM pu
+               UNION ALL SELECT period, exp_group, 'bucket', ctr FROM b)
+SELECT period, exp_group, level, CAST(count(*) AS BIGINT) AS n_units, avg(ctr) AS mean_ctr, median(ctr) AS median_ctr
+FROM units WHERE ctr IS NOT NULL GROUP BY ALL
+"""

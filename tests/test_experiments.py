@@ -212,3 +212,12 @@ def test_ab_by_slice_matches_filtered_tests(spark, sf001):
         want = TS.welch_t_test(X.flagged(users, 1), [], "ctr").first()
         assert (r.n_control, r.n_treat) == (want.n_control, want.n_treat)
         assert (r.statistic is None and want.statistic is None) or r.statistic == pytest.approx(want.statistic)
+
+
+@pytest.mark.parametrize("run,sql", [
+    (X.run_hash_buckets, X.HASH_BUCKETS_SQL),
+    (X.run_bucket_median_ctr, X.BUCKET_MEDIAN_CTR_SQL),
+    (X.run_pre_period_comparison, X.PRE_PERIOD_COMPARISON_SQL),
+], ids=["hash_buckets", "bucket_median", "pre_period"])
+def test_bucket_queries_match_sql(spark, sf001, run, sql):
+    assert_same(run(spark, sf001), sf001, sql)
