@@ -541,3 +541,114 @@ WITH p AS (SELECT * FROM experiment_plan WHERE kind = 'ab'),
 SELECT period, exp_group, level, CAST(count(*) AS BIGINT) AS n_units, avg(ctr) AS mean_ctr, median(ctr) AS median_ctr
 FROM units WHERE ctr IS NOT NULL GROUP BY ALL
 """
+
+
+# Two-sample tests in DuckDB SQL.  DuckDB has lgamma but no incomplete beta
+# or erf, so p-values integrate the t or normal density with Simpson's rule.
+_SIMPSON_N = 20000
+
+
+def _simpson(limit: str, density: str) -> str:
+    """SQL for the integral of ``density`` (in x) from 0 to ``limit``, over a grid g(i)."""
+    x = f"({limit}) * i / {_SIMPSON_N}"
+    w = f"CASE WHEN i = 0 OR i = {_SIMPSON_N} THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END"
+    return f"(({limit}) / {_SIMPSON_N} / 3) * sum({w} * {density.replace('{x}', x)})"
+
+
+def _with_p(src: str, keys: list[str], normal: bool) -> str:
+    cols = ", ".join([*keys, "method", "n_control", "n_treat", "statistic", "df"])
+    if normal:
+        dens = "exp(-0.5 * power({x}, 2)) / sqrt(2 * pi())"
+        p = f"CASE WHEN z IS NULL THEN NULL WHEN z <= 0 THEN 1.0 ELSE least(1.0, 1 - 2 * {_simpson('z', dens)}) END"
+        group = cols + ", z"
+    else:
+        dens = ("exp(lgamma((df + 1) / 2) - lgamma(df / 2)) / sqrt(df * pi())"
+                " * power(1 + power({x}, 2) / df, -(df + 1) / 2)")
+        p = (f"CASE WHEN statistic IS NULL OR df IS NULL THEN NULL "
+             f"ELSE least(1.0, greatest(0.0, 1 - 2 * {_simpson('abs(statistic)', dens)})) END")
+        group = cols
+    return f"SELECT {cols}, {p} AS p_value FROM ({src}) s, range(0, {_SIMPSON_N} + 1) g(i) GROUP BY {group}"
+
+
+def _moments_sql(units: str, keys: list[str]) -> str:
+    k = ", ".join(keys)
+    return f"""SELECT {k + ',' if keys else ''}
+        count(v) FILTER (WHERE is_control) AS n1, avg(v) FILTER (WHERE is_control) AS m1,
+        var_samp(v) FILTER (WHERE is_control) AS v1,
+        count(v) FILTER (WHERE NOT is_control) AS n2, avg(v) FILTER (WHERE NOT is_control) AS m2,
+        var_samp(v) FILTER (WHERE NOT is_control) AS v2
+      FROM {units} WHERE v IS NOT NULL {'GROUP BY ' + k if keys else ''}"""
+
+
+def student_sql(units: str, keys: list[str]) -> str:
+    """Pooled-variance t-test per ``keys`` over ``units`` (columns is_control, v)."""
+    kk = "".join(f"{c}, " for c in keys)
+    src = f"""SELECT {kk}'student' AS method, CAST(n1 AS BIGINT) AS n_control, CAST(n2 AS BIGINT) AS n_treat,
+        CASE WHEN n1 >= 2 AND n2 >= 2 AND s2 > 0 THEN (m1 - m2) / sqrt(s2 * (1.0 / n1 + 1.0 / n2)) END AS statistic,
+        CASE WHEN n1 >= 2 AND n2 >= 2 AND s2 > 0 THEN CAST(n1 + n2 - 2 AS DOUBLE) END AS df
+      FROM (SELECT *, ((n1 - 1) * v1 + (n2 - 1) * v2) / (n1 + n2 - 2) AS s2 FROM ({_moments_sql(units, keys)}))"""
+    return _with_p(src, keys, normal=False)
+
+
+def welch_sql(units: str, keys: list[str]) -> str:
+    """Welch t-test per ``keys`` over ``units`` (columns is_control, v)."""
+    kk = "".join(f"{c}, " for c in keys)
+    src = f"""SELECT {kk}'welch' AS method, CAST(n1 AS BIGINT) AS n_control, CAST(n2 AS BIGINT) AS n_treat,
+        CASE WHEN n1 >= 2 AND n2 >= 2 AND a + b > 0 THEN (m1 - m2) / sqrt(a + b) END AS statistic,
+        CASE WHEN n1 >= 2 AND n2 >= 2 AND a + b > 0
+             THEN power(a + b, 2) / (power(a, 2) / (n1 - 1) + power(b, 2) / (n2 - 1)) END AS df
+      FROM (SELECT *, v1 / n1 AS a, v2 / n2 AS b FROM ({_moments_sql(units, keys)}))"""
+    return _with_p(src, keys, normal=False)
+
+
+def mann_whitney_sql(units: str, keys: list[str]) -> str:
+    """Mann-Whitney U per ``keys`` over ``units`` (columns is_control, v)."""
+    k = ", ".join(keys)
+    kk = "".join(f"{c}, " for c in keys)
+    part = f"PARTITION BY {k}" if keys else ""
+    src = f"""SELECT {kk}'mann_whitney' AS method, CAST(n1 AS BIGINT) AS n_control, CAST(n2 AS BIGINT) AS n_treat,
+        u AS statistic, CAST(NULL AS DOUBLE) AS df,
+        CASE WHEN n1 > 0 AND n2 > 0 AND sigma > 0 THEN (abs(u - n1 * n2 / 2.0) - 0.5) / sigma END AS z
+      FROM (SELECT *, sqrt(n1 * n2 / 12.0 * (n1 + n2 + 1 - ties / ((n1 + n2) * (n1 + n2 - 1.0)))) AS sigma
+            FROM (SELECT {kk}sum(c1 * (below + c2 / 2.0)) AS u, sum(power(c1 + c2, 3) - (c1 + c2)) AS ties,
+                         sum(c1) AS n1, sum(c2) AS n2
+                  FROM (SELECT *, coalesce(sum(c2) OVER ({part} ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING
+                                                          AND 1 PRECEDING), 0) AS below
+                        FROM (SELECT {kk}v, count_if(is_control) AS c1, count_if(NOT is_control) AS c2
+                              FROM {units} WHERE v IS NOT NULL GROUP BY {kk}v))
+                  {'GROUP BY ' + k if keys else ''}))"""
+    return _with_p(src, keys, normal=True)
+
+
+_UNITS = ", units AS (SELECT is_control, ctr AS v FROM u)\n"
+
+STUDENT_T_TEST_SQL = _USERS_SQL.format(kind="aa") + _UNITS + student_sql("units", [])
+WELCH_T_TEST_SQL = _USERS_SQL.format(kind="ab") + _UNITS + welch_sql("units", [])
+MANN_WHITNEY_U_SQL = _USERS_SQL.format(kind="ab") + _UNITS + mann_whitney_sql("units", [])
+
+AB_TEST_REPORT_SQL = _USERS_SQL.format(kind="ab") + ", " + _HASH_CTES + f"""
+, hb AS (SELECT is_control, exp_group, ctr,
+                x % (SELECT num_buckets FROM experiment_plan WHERE kind = 'ab') AS bucket_id FROM {_HASH_LAST}),
+  units AS (SELECT 'user' AS level, is_control, ctr AS v FROM hb
+            UNION ALL
+            SELECT 'bucket', any_value(is_control), median(ctr) FROM hb GROUP BY exp_group, bucket_id)
+{welch_sql("units", ["level"])}
+UNION ALL
+{mann_whitney_sql("units", ["level"])}
+"""
+
+LINEARIZATION_REPORT_SQL = """
+WITH p AS (SELECT * FROM experiment_plan WHERE kind = 'linearization'),
+     u AS (SELECT p.experiment_id, f.exp_group = p.control_group AS is_control, f.user_id, f.exp_group,
+                  count_if(f.action = 'like') AS likes, count_if(f.action = 'view') AS views
+           FROM p JOIN feed_actions f
+             ON f.exp_group IN (p.control_group, p.treatment_group)
+            AND CAST(f.ts AS DATE) BETWEEN p.date_from AND p.date_to
+           GROUP BY ALL),
+     c AS (SELECT experiment_id, sum(likes) / nullif(sum(views), 0) AS control_ctr FROM u WHERE is_control GROUP BY 1),
+     units AS (SELECT experiment_id, 'ctr' AS metric, is_control, likes / nullif(views, 0) AS v FROM u
+               UNION ALL
+               SELECT u.experiment_id, 'linearized_likes', is_control, likes - control_ctr * views
+               FROM u JOIN c USING (experiment_id))
+SELECT experiment_id, metric, n_control, n_treat, statistic, df, p_value
+FROM (""" + welch_sql("units", ["experiment_id", "metric"]) + ")"

@@ -221,3 +221,25 @@ def test_ab_by_slice_matches_filtered_tests(spark, sf001):
 ], ids=["hash_buckets", "bucket_median", "pre_period"])
 def test_bucket_queries_match_sql(spark, sf001, run, sql):
     assert_same(run(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("run,sql", [
+    (X.run_student_t_test, X.STUDENT_T_TEST_SQL),
+    (X.run_welch_t_test, X.WELCH_T_TEST_SQL),
+    (X.run_mann_whitney_u, X.MANN_WHITNEY_U_SQL),
+    (X.run_ab_test_report, X.AB_TEST_REPORT_SQL),
+    (X.run_linearization_report, X.LINEARIZATION_REPORT_SQL),
+], ids=["student", "welch", "mann_whitney", "ab_report", "linearization"])
+def test_tests_with_pvalues_match_sql(spark, sf001, run, sql):
+    assert_same(run(spark, sf001), sf001, sql)
+
+
+def test_sql_pvalues_known_answer(spark):
+    import duckdb
+    con = duckdb.connect()
+    con.execute("CREATE TABLE units AS SELECT * FROM (VALUES " + ",".join(
+        [f"(true, {v})" for v in [0.1, 0.2, 0.2, 0.3, 0.4]] + [f"(false, {v})" for v in [0.2, 0.4, 0.5, 0.5, 0.7, 0.9]]
+    ) + ") t(is_control, v)")
+    assert con.execute(X.student_sql("units", [])).fetchall()[0][-1] == pytest.approx(0.035394, abs=1e-6)
+    assert con.execute(X.welch_sql("units", [])).fetchall()[0][-1] == pytest.approx(0.032114, abs=1e-6)
+    assert con.execute(X.mann_whitney_sql("units", [])).fetchall()[0][-1] == pytest.approx(0.041723, abs=1e-6)
