@@ -1,5 +1,7 @@
 """Hand-built logs with the awkward cases: user 0, likes without views, boundary
-timestamps, a sender in two groups, NULL attributes and repeated rows."""
+timestamps, a sender in two groups, NULL attributes and repeated rows.
+
+All users, posts and events here are made up for the tests."""
 
 import datetime as dt
 
