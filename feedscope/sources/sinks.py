@@ -37,8 +37,16 @@ def replace_partition(df: DataFrame, table: str, column: str, value: str) -> Non
     df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{column}={value}")
 
 
-def replace_partitions(df: DataFrame, table: str, columns: list[str]) -> None:
-    """Write ``df`` partitioned by ``columns``, replacing only the partitions it holds."""
+def replace_partitions(df: DataFrame, table: str, columns: list[str], one_file_per_partition: bool = True) -> None:
+    """Write ``df`` partitioned by ``columns``, replacing only the partitions it holds.
+
+    The tables written this way are aggregates (slices, slot metrics, alerts)
+    whose partitions are small, so by default each partition's rows are
+    brought to one task and written as one file instead of one file per input
+    task.  Pass ``one_file_per_partition=False`` for large partitions.
+    """
+    if one_file_per_partition:
+        df = df.repartition(*columns)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
