@@ -154,8 +154,9 @@ def message_user_daily_by_receiver(messages: DataFrame, day=RUN_DATE, lookback_d
     """Messenger counters per user key, received messages keyed by the receiver's own attributes.
 
     A receiver's attributes are those on the latest message row they sent up
-    to the end of ``day`` (within ``lookback_days``); receivers never seen as
-    senders get NULL attributes.  The received side is aggregated to one row
+    to the end of ``day`` (within ``lookback_days``; rows at the same time are
+    ordered by their attributes, so the choice is deterministic); receivers
+    never seen as senders get NULL attributes.  The received side is aggregated to one row
     per receiver before it meets the attribute table, so a receiver with a
     large share of all messages is not a hot join key.
     """
@@ -170,7 +171,7 @@ def message_user_daily_by_receiver(messages: DataFrame, day=RUN_DATE, lookback_d
     attrs = (
         messages.where(in_time_range("ts", as_datetime(d - dt.timedelta(days=lookback_days)), as_datetime(d + dt.timedelta(days=1))))
         .groupBy("user_id")
-        .agg(F.max_by(F.struct("gender", "age", "os"), "ts").alias("a"))
+        .agg(F.max(F.struct("ts", "gender", "age", "os")).alias("a"))
         .select("user_id", "a.gender", "a.age", "a.os")
     )
     received_keyed = received.join(attrs, "user_id", "left")

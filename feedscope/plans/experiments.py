@@ -138,7 +138,7 @@ def ab_test_by_slice(
         .agg(
             count_likes().alias("likes"),
             count_views().alias("views"),
-            F.max_by(F.struct(*[F.col(d).cast("string").alias(d) for d in dimensions]), "ts").alias("a"),
+            F.max(F.struct("ts", *[F.col(d).cast("string").alias(d) for d in dimensions])).alias("a"),
         )
         .withColumn("ctr", ctr())
         .select("exp_group", "user_id", "ctr", *[F.col(f"a.{d}").alias(d) for d in dimensions])

@@ -142,3 +142,8 @@ def test_min_points(spark):
     base = dt.datetime(2025, 1, 1, 19, 45)
     df = spark.createDataFrame([(0, base, 1.0), (0, base + dt.timedelta(days=1), 100.0)], "k int, slot timestamp_ntz, value double")
     assert score_latest(df, ["k"], min_points=3).first().is_anomaly is False
+
+
+def test_alert_values_match_sql(spark, sf001, scratch_dir):
+    got = A.run_anomaly_alert_run(spark, sf001, table=f"{scratch_dir}/alerts").drop("text")
+    assert_same(got, sf001, A.ANOMALY_ALERT_VALUES_SQL)

@@ -82,3 +82,21 @@ def test_by_receiver_counts(spark, sf001):
 
 def test_backfill_matches_sql(spark, sf001, scratch_dir):
     assert_same(E.run_daily_slices_backfill(spark, sf001, table=f"{scratch_dir}/bf"), sf001, E.DAILY_SLICES_BACKFILL_SQL)
+
+
+def test_by_receiver_brute_force(spark, sf001):
+    import pandas as pd
+    m = spark.read.parquet(f"{sf001}/message_actions.parquet").toPandas()
+    day = m[(m.ts >= "2025-04-30") & (m.ts < "2025-05-01") & m.receiver_id.notna()]
+    hist = m[(m.ts >= "2025-03-31") & (m.ts < "2025-05-01")].sort_values("ts")
+    attrs = hist.groupby("user_id").tail(1).set_index("user_id")[["gender", "age", "os"]]
+    rec = day.groupby("receiver_id").agg(messages_received=("user_id", "size"), users_received=("user_id", "nunique"))
+    got = E.run_message_user_daily_by_receiver(spark, sf001).toPandas()
+    for rid, r in rec.iterrows():
+        a = attrs.loc[rid] if rid in attrs.index else pd.Series({"gender": None, "age": None, "os": None})
+        rows = got[(got.user_id == rid) & (got.messages_received > 0)]
+        assert len(rows) == 1
+        row = rows.iloc[0]
+        assert row.messages_received == r.messages_received and row.users_received == r.users_received
+        for c in ("gender", "age", "os"):
+            assert (pd.isna(row[c]) and pd.isna(a[c])) or row[c] == a[c]

@@ -206,8 +206,9 @@ def test_ab_by_slice_matches_filtered_tests(spark, sf001):
             continue
         users = (feed.where(X.on_dates("ts", p.date_from, p.date_to) & F.col("exp_group").isin(1, 2))
                  .groupBy("exp_group", "user_id")
-                 .agg(F.max_by(F.col(dim).cast("string"), "ts").alias("d"), X.count_likes().alias("likes"), X.count_views().alias("views"))
-                 .where(F.col("d").eqNullSafe(F.lit(val)))
+                 .agg(F.max(F.struct("ts", *[F.col(x).cast("string").alias(x) for x in X.SLICE_DIMENSIONS])).alias("a"),
+                      X.count_likes().alias("likes"), X.count_views().alias("views"))
+                 .where(F.col(f"a.{dim}").eqNullSafe(F.lit(val)))
                  .withColumn("ctr", X.ctr()))
         want = TS.welch_t_test(X.flagged(users, 1), [], "ctr").first()
         assert (r.n_control, r.n_treat) == (want.n_control, want.n_treat)
@@ -243,3 +244,22 @@ def test_sql_pvalues_known_answer(spark):
     assert con.execute(X.student_sql("units", [])).fetchall()[0][-1] == pytest.approx(0.035394, abs=1e-6)
     assert con.execute(X.welch_sql("units", [])).fetchall()[0][-1] == pytest.approx(0.032114, abs=1e-6)
     assert con.execute(X.mann_whitney_sql("units", [])).fetchall()[0][-1] == pytest.approx(0.041723, abs=1e-6)
+
+
+def test_qq_points_brute_force(spark, sf001):
+    from statistics import NormalDist
+    lin = X.run_linearized_likes(spark, sf001).where("experiment_id = 3").toPandas()
+    users = X.linearization_users(X.feed_at(spark, sf001), X.plan_at(spark, sf001)).where("experiment_id = 3").toPandas()
+    got = X.run_qq_points(spark, sf001).toPandas()
+    nd = NormalDist()
+    for (g, metric), sub in got.groupby(["exp_group", "metric"]):
+        col = "ctr" if metric == "ctr" else "linearized_likes"
+        vals = sorted(users[(users.exp_group == g)][col].dropna().tolist())
+        n = len(vals)
+        sub = sub.sort_values("position")
+        assert sub["position"].tolist() == list(range(1, n + 1))
+        assert sub["value"].tolist() == pytest.approx(vals)
+        mn = 0.5 ** (1 / n)
+        m = [1 - mn] + [(i - 0.3175) / (n + 0.365) for i in range(2, n)] + [mn] if n > 1 else [mn]
+        assert sub["theoretical"].tolist() == pytest.approx([nd.inv_cdf(x) for x in m], abs=1e-9)
+    assert len(lin) == len(users)
