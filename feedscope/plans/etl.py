@@ -38,7 +38,7 @@ from feedscope.functions.columns import (
 )
 from feedscope.sources.readers import feed_at, messages_at, new_output_dir
 from feedscope.sources.schemas import COUNTERS, SLICE_SCHEMA
-from feedscope.sources.sinks import read_table, replace_partition, replace_partitions, table_exists
+from feedscope.sources.sinks import materialized, read_table, replace_partition, replace_partitions, table_exists
 
 KEY = ["user_id", "gender", "age", "os"]
 SLICE_DIMENSIONS = ["gender", "age", "os"]
@@ -269,7 +269,8 @@ def refresh_late_slices(
     """
     r = as_datetime(refresh_time)
     first, last = as_date(first), as_date(last)
-    late = (
+    # One row per date: computed once, then used for the dates to reload and as the result.
+    late = materialized(
         _late_rows(feed, first, last, r, load_hour)
         .unionByName(_late_rows(messages, first, last, r, load_hour))
         .groupBy("event_date")
