@@ -17,7 +17,9 @@ row numbers for resampling are all built on it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.sources.sinks import materialized
@@ -25,6 +27,20 @@ from feedscope.sources.sinks import materialized
 DEFAULT_RANGES = 128
 
 
+def with_range(df: DataFrame, v: Column, cuts: str, levels: int, out: str = "_range") -> DataFrame:
+    """Add ``out``: how many of the ``2**levels - 1`` sorted cut points lie below ``v``.
+
+    A binary search of ``levels`` steps, one projection per step: each step
+    compares one array element, inside generated code, and the optimizer
+    keeps the steps apart because each reads the previous one several times.
+    """
+    df = df.withColumn(out, F.lit(0))
+    for step in (2 ** k for k in range(levels - 1, -1, -1)):
+        probe = F.col(out) + step
+        df = df.withColumn(out, F.when(F.element_at(cuts, probe) < v, probe).otherwise(F.col(out)))
+    return df
+
+
 def with_counts_below(
     df: DataFrame,
     by: list[str],
@@ -42,15 +58,15 @@ def with_counts_below(
     """
     if materialize:
         df = materialized(df)
+    levels = max(1, math.ceil(math.log2(max(2, num_ranges))))
+    num_ranges = 2 ** levels
     fractions = [i / num_ranges for i in range(1, num_ranges)]
     cuts = df.groupBy(*by).agg(
         F.percentile_approx(F.col(value).cast("double"), fractions, accuracy).alias("_cuts")
     )
-    # One row per group holding at most num_ranges - 1 cut points.
+    # One row per group holding num_ranges - 1 sorted cut points.
     with_cuts = df.join(F.broadcast(cuts), by) if by else df.crossJoin(F.broadcast(cuts))
-    ranged = with_cuts.withColumn(
-        "_range", F.size(F.filter("_cuts", lambda c: c < F.col(value).cast("double")))
-    ).drop("_cuts")
+    ranged = with_range(with_cuts, F.col(value).cast("double"), "_cuts", levels).drop("_cuts")
     totals = ranged.groupBy(*by, "_range").agg(*[F.sum(w).alias(w) for w in weights])
     before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
