@@ -171,3 +171,37 @@ FROM (
   WHERE ts BETWEEN TIMESTAMP '2025-04-21 00:00:00' AND TIMESTAMP '2025-04-30 00:00:00'
   GROUP BY post_id ORDER BY views DESC, post_id LIMIT 15)
 """
+
+
+def _bround_sql(expr: str, places: int) -> str:
+    """DuckDB rounding half to even on the value's decimal text, as Spark's bround does."""
+    return f"CAST(round_even(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 18)), {places}) AS DOUBLE)"
+
+
+FEED_REPORT_SQL = (
+    "WITH s AS (" + R.FEED_DAILY_KPIS_SQL + "), l AS (SELECT * FROM s ORDER BY dt DESC LIMIT 1), "
+    "r AS (SELECT dt, dau, views, likes, " + _bround_sql("ctr", 2) + " AS ctr FROM l) "
+    "SELECT dt, dau, views, likes, ctr, "
+    "format('Feed on {}: {} active users, {} views, {} likes, CTR {}', strftime(dt, '%Y-%m-%d'), dau, views, likes, "
+    "coalesce(CAST(ctr AS VARCHAR), 'n/a')) AS text FROM r"
+)
+
+FULL_REPORT_SQL = f"""
+WITH dau AS ({R.DAU_BY_SERVICE_SQL}), ctr AS ({R.CTR_BY_SERVICE_SQL}),
+     act AS ({R.ACTIONS_PER_USER_SQL}), msg AS ({R.MESSAGES_PER_USER_SQL}), st AS ({R.STICKINESS_SQL}),
+     long AS (
+       SELECT 'DAU' AS section, 'only_feed' AS metric, dt, CAST(only_feed AS DOUBLE) AS value FROM dau
+       UNION ALL SELECT 'DAU', 'only_message', dt, CAST(only_message AS DOUBLE) FROM dau
+       UNION ALL SELECT 'DAU', 'feed_message', dt, CAST(feed_message AS DOUBLE) FROM dau
+       UNION ALL SELECT 'CTR', 'only_feed', dt, only_feed FROM ctr
+       UNION ALL SELECT 'CTR', 'feed_message', dt, feed_message FROM ctr
+       UNION ALL SELECT 'Feed actions/AU', 'num_actions_per_user', dt, num_actions_per_user FROM act
+       UNION ALL SELECT 'Messages/AU', 'num_messages_per_user', dt, num_messages_per_user FROM msg
+       UNION ALL SELECT 'Stickiness', 'dau_mau', dt, dau_mau FROM st),
+     latest AS (SELECT section, metric, max(dt) AS dt, {_bround_sql("arg_max_null(value, dt)", 3)} AS value
+                FROM long GROUP BY section, metric)
+SELECT section, metric, dt, value,
+       format('{{}}, {{}} on {{}}: {{}}', section, replace(metric, '_', ' '), strftime(dt, '%Y-%m-%d'),
+              coalesce(CAST(value AS VARCHAR), 'n/a')) AS text
+FROM latest
+"""

@@ -147,3 +147,7 @@ def test_min_points(spark):
 def test_alert_values_match_sql(spark, sf001, scratch_dir):
     got = A.run_anomaly_alert_run(spark, sf001, table=f"{scratch_dir}/alerts").drop("text")
     assert_same(got, sf001, A.ANOMALY_ALERT_VALUES_SQL)
+
+
+def test_alert_run_sql(spark, sf001, scratch_dir):
+    assert_same(A.run_anomaly_alert_run(spark, sf001, table=f"{scratch_dir}/alerts"), sf001, A.ANOMALY_ALERT_RUN_SQL)

@@ -90,3 +90,11 @@ def test_register_slice_table(spark, sf001, scratch_dir):
     n = spark.sql("SELECT count(*) FROM slices_test WHERE event_date = DATE'2025-04-30'").first()[0]
     assert n == spark.read.parquet(table).count() > 0
     spark.sql("DROP TABLE slices_test")
+
+
+def test_feed_report_sql(spark, sf001):
+    assert_same(G.run_feed_report(spark, sf001), sf001, G.FEED_REPORT_SQL)
+
+
+def test_full_report_sql(spark, sf001, scratch_dir):
+    assert_same(G.run_full_report(spark, sf001, report_dir=scratch_dir), sf001, G.FULL_REPORT_SQL)
