@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.stats import normal_quantile
-from feedscope.operators.ranks import with_counts_below
+from feedscope.operators.ranks import join_on_keys, with_counts_below
 from feedscope.sources.sinks import materialized
 
 
@@ -84,7 +84,7 @@ def qq_points(df: DataFrame, by: list[str], value: str) -> DataFrame:
     ranked = with_counts_below(counts, by, "value", ["c"], materialize=False)
     sizes = counts.groupBy(*by).agg(F.sum("c").alias("n"))
     # one row per group: a small table
-    pos = ranked.join(F.broadcast(sizes), by).select(
+    pos = join_on_keys(ranked, sizes, by).select(
         *by, "value", "n",
         F.explode(F.sequence(F.col("c_below") + 1, F.col("c_below") + F.col("c"))).alias("position"),
     )

@@ -18,6 +18,7 @@ row numbers for resampling are all built on it.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,17 @@ from feedscope.sources.sinks import materialized
 DEFAULT_RANGES = 128
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], broadcast: bool = True) -> DataFrame:
+    """Inner join on ``keys`` where NULL matches NULL; ``right`` is a small per-group table."""
+    if not keys:
+        return left.crossJoin(F.broadcast(right) if broadcast else right)
+    renamed = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    if broadcast:
+        renamed = F.broadcast(renamed)
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys])
+    return left.join(renamed, cond).drop(*[f"_k_{k}" for k in keys])
+
+
 def with_range(df: DataFrame, v: Column, cuts: str, levels: int, out: str = "_range") -> DataFrame:
     """Add ``out``: how many of the ``2**levels - 1`` sorted cut points lie below ``v``.
 
@@ -65,7 +77,7 @@ def with_counts_below(
         F.percentile_approx(F.col(value).cast("double"), fractions, accuracy).alias("_cuts")
     )
     # One row per group holding num_ranges - 1 sorted cut points.
-    with_cuts = df.join(F.broadcast(cuts), by) if by else df.crossJoin(F.broadcast(cuts))
+    with_cuts = join_on_keys(df, cuts, by)
     ranged = with_range(with_cuts, F.col(value).cast("double"), "_cuts", levels).drop("_cuts")
     totals = ranged.groupBy(*by, "_range").agg(*[F.sum(w).alias(w) for w in weights])
     before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -73,7 +85,8 @@ def with_counts_below(
         *by, "_range", *[F.coalesce(F.sum(w).over(before), F.lit(0)).alias(f"_{w}_off") for w in weights]
     )
     inside = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    out = ranged.join(F.broadcast(offsets), [*by, "_range"]).select(
+    # One row per (group, range).
+    out = join_on_keys(ranged, offsets, [*by, "_range"]).select(
         *[c for c in df.columns],
         *[
             (F.col(f"_{w}_off") + F.coalesce(F.sum(w).over(inside), F.lit(0))).alias(f"{w}_below")

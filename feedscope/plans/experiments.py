@@ -652,3 +652,18 @@ WITH p AS (SELECT * FROM experiment_plan WHERE kind = 'linearization'),
                FROM u JOIN c USING (experiment_id))
 SELECT experiment_id, metric, n_control, n_treat, statistic, df, p_value
 FROM (""" + welch_sql("units", ["experiment_id", "metric"]) + ")"
+
+AB_TEST_BY_SLICE_SQL = """
+WITH p AS (SELECT * FROM experiment_plan WHERE kind = 'ab'),
+     u AS (SELECT f.exp_group, f.user_id, f.exp_group = any_value(p.control_group) AS is_control,
+                  count_if(f.action = 'like') / nullif(count_if(f.action = 'view'), 0) AS ctr,
+                  max({'ts': f.ts, 'os': f.os, 'source': f.source}) AS a
+           FROM feed_actions f, p
+           WHERE CAST(f.ts AS DATE) BETWEEN p.date_from AND p.date_to
+             AND f.exp_group IN (p.control_group, p.treatment_group)
+           GROUP BY f.exp_group, f.user_id),
+     units AS (SELECT 'os' AS dimension, a.os AS dimension_value, is_control, ctr AS v FROM u
+               UNION ALL SELECT 'source', a.source, is_control, ctr FROM u)
+""" + welch_sql("units", ["dimension", "dimension_value"]) + "\nUNION ALL\n" + mann_whitney_sql(
+    "units", ["dimension", "dimension_value"]
+)

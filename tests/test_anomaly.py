@@ -151,3 +151,14 @@ def test_alert_values_match_sql(spark, sf001, scratch_dir):
 
 def test_alert_run_sql(spark, sf001, scratch_dir):
     assert_same(A.run_anomaly_alert_run(spark, sf001, table=f"{scratch_dir}/alerts"), sf001, A.ANOMALY_ALERT_RUN_SQL)
+
+
+def test_filled_keeps_null_os_slice(spark):
+    from feedscope.sources.schemas import FEED_SCHEMA
+    base = dt.datetime(2025, 4, 5, 19, 46)
+    # made-up rows: one user with no os on several history days
+    rows = [(1, 1, "view", base - dt.timedelta(days=i), 1, 30, None, None, None, "ads", 1, base - dt.timedelta(days=i))
+            for i in range(5)]
+    got = {(r.os, r.metric): r for r in A.iqr_anomalies_filled(spark.createDataFrame(rows, FEED_SCHEMA)).collect()}
+    assert got[(None, "views")].value == 1.0 and got[(None, "views")].n_points == 31
+    assert got[(None, "ctr")].n_points == 5

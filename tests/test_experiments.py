@@ -263,3 +263,15 @@ def test_qq_points_brute_force(spark, sf001):
         m = [1 - mn] + [(i - 0.3175) / (n + 0.365) for i in range(2, n)] + [mn] if n > 1 else [mn]
         assert sub["theoretical"].tolist() == pytest.approx([nd.inv_cdf(x) for x in m], abs=1e-9)
     assert len(lin) == len(users)
+
+
+def test_ab_by_slice_sql(spark, sf001):
+    assert_same(X.run_ab_test_by_slice(spark, sf001), sf001, X.AB_TEST_BY_SLICE_SQL)
+
+
+def test_rank_groups_with_null_keys(spark):
+    rows = [(None, float(v)) for v in range(50)] + [("a", float(v)) for v in range(30)]
+    df = spark.createDataFrame(rows, "g string, v double").groupBy("g", "v").agg(F.count(F.lit(1)).alias("w"))
+    got = {(r.g, r.v): r.w_below for r in with_counts_below(df, ["g"], "v", ["w"], num_ranges=8).collect()}
+    assert len(got) == 80
+    assert got[(None, 49.0)] == 49 and got[("a", 29.0)] == 29
