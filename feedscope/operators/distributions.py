@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.stats import normal_quantile
-from feedscope.operators.ranks import join_on_keys, with_counts_below
+from feedscope.operators.ranks import attach, with_counts_below
 from feedscope.sources.sinks import materialized
 
 
@@ -23,26 +23,20 @@ def shared_histogram(df: DataFrame, group: str, value: str, bins: int, count_nam
     lower = upper = that value.  Empty bins are kept with count 0.
     """
     vals = materialized(df.where(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_v")))
-    rng = vals.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi")).where(F.col("lo").isNotNull())
-    width = (F.col("hi") - F.col("lo")) / bins
-    binned = vals.crossJoin(F.broadcast(rng)).select(
+    # The range is two numbers over all groups: scalar subqueries.
+    lo, hi = vals.agg(F.min("_v")).scalar(), vals.agg(F.max("_v")).scalar()
+    spread = hi > lo
+    width = (hi - lo) / bins
+    binned = vals.select(
         group,
-        F.when(F.col("hi") > F.col("lo"), F.least(F.floor((F.col("_v") - F.col("lo")) / width), F.lit(bins - 1)))
-        .otherwise(F.lit(0))
-        .cast("int")
-        .alias("bin"),
+        F.when(spread, F.least(F.floor((F.col("_v") - lo) / width), F.lit(bins - 1))).otherwise(F.lit(0)).cast("int").alias("bin"),
     )
     counts = binned.groupBy(group, "bin").agg(F.count(F.lit(1)).alias(count_name))
-    grid = (
-        vals.select(group).distinct()
-        .crossJoin(F.broadcast(rng))
-        .select(
-            group, "lo", "hi",
-            F.explode(F.sequence(F.lit(0), F.when(F.col("hi") > F.col("lo"), F.lit(bins - 1)).otherwise(F.lit(0)))).alias("bin"),
-        )
+    grid = vals.select(group).distinct().select(
+        group, F.explode(F.sequence(F.lit(0), F.when(spread, F.lit(bins - 1)).otherwise(F.lit(0)))).alias("bin")
     )
-    lower = F.col("lo") + F.col("bin") * (F.col("hi") - F.col("lo")) / bins
-    upper = F.when(F.col("hi") > F.col("lo"), lower + (F.col("hi") - F.col("lo")) / bins).otherwise(F.col("lo"))
+    lower = lo + F.col("bin") * width
+    upper = F.when(spread, lower + width).otherwise(lo)
     return grid.join(counts, [group, "bin"], "left").select(
         group, "bin", lower.alias("lower"), upper.alias("upper"),
         F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name),
@@ -84,7 +78,7 @@ def qq_points(df: DataFrame, by: list[str], value: str) -> DataFrame:
     ranked = with_counts_below(counts, by, "value", ["c"], materialize=False)
     sizes = counts.groupBy(*by).agg(F.sum("c").alias("n"))
     # one row per group: a small table
-    pos = join_on_keys(ranked, sizes, by).select(
+    pos = attach(ranked, sizes, by).select(
         *by, "value", "n",
         F.explode(F.sequence(F.col("c_below") + 1, F.col("c_below") + F.col("c"))).alias("position"),
     )

@@ -28,15 +28,18 @@ from feedscope.sources.sinks import materialized
 DEFAULT_RANGES = 128
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], broadcast: bool = True) -> DataFrame:
-    """Inner join on ``keys`` where NULL matches NULL; ``right`` is a small per-group table."""
+def attach(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``right``'s columns to ``left``, matching on ``keys`` with NULL equal to NULL.
+
+    ``right`` is a small per-group table (one row per key), so it is
+    broadcast.  Without keys it must be a single row, and its columns become
+    scalar subqueries.
+    """
     if not keys:
-        return left.crossJoin(F.broadcast(right) if broadcast else right)
+        return left.withColumns({c: right.select(c).scalar() for c in right.columns})
     renamed = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    if broadcast:
-        renamed = F.broadcast(renamed)
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys])
-    return left.join(renamed, cond).drop(*[f"_k_{k}" for k in keys])
+    return left.join(F.broadcast(renamed), cond).drop(*[f"_k_{k}" for k in keys])
 
 
 def with_range(df: DataFrame, v: Column, cuts: str, levels: int, out: str = "_range") -> DataFrame:
@@ -77,7 +80,7 @@ def with_counts_below(
         F.percentile_approx(F.col(value).cast("double"), fractions, accuracy).alias("_cuts")
     )
     # One row per group holding num_ranges - 1 sorted cut points.
-    with_cuts = join_on_keys(df, cuts, by)
+    with_cuts = attach(df, cuts, by)
     ranged = with_range(with_cuts, F.col(value).cast("double"), "_cuts", levels).drop("_cuts")
     totals = ranged.groupBy(*by, "_range").agg(*[F.sum(w).alias(w) for w in weights])
     before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -86,7 +89,7 @@ def with_counts_below(
     )
     inside = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     # One row per (group, range).
-    out = join_on_keys(ranged, offsets, [*by, "_range"]).select(
+    out = attach(ranged, offsets, [*by, "_range"]).select(
         *[c for c in df.columns],
         *[
             (F.col(f"_{w}_off") + F.coalesce(F.sum(w).over(inside), F.lit(0))).alias(f"{w}_below")

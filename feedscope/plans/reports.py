@@ -210,15 +210,14 @@ def stickiness(
 
 
 def stickiness_from(user_days: DataFrame, first, last, month_first, month_last) -> DataFrame:
-    # The monthly audience is a single row; joining it to every date is a
-    # broadcast of one row, not a cross product of data.
+    # The monthly audience is one number: a scalar subquery.
     mau = user_days.where(F.col("dt").between(F.lit(month_first), F.lit(month_last))).agg(
         F.count_distinct("user_id").alias("mau")
     )
     dau = user_days.where(F.col("dt").between(F.lit(first), F.lit(last))).groupBy("dt").agg(
         F.count(F.lit(1)).alias("dau")
     )
-    return dau.crossJoin(F.broadcast(mau)).select("dt", ratio("dau", "mau").alias("dau_mau"))
+    return dau.select("dt", ratio("dau", mau.scalar()).alias("dau_mau"))
 
 
 def stickiness_rolling(
