@@ -42,9 +42,15 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
 
 
 def read_validated(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema`` after checking the stored schema."""
-    check_schema(spark.read.parquet(path).schema, schema, what)
-    return spark.read.schema(schema).parquet(path)
+    """Read Parquet at ``path`` as ``schema`` after checking the stored schema.
+
+    One relation serves both: its files are listed once, the check uses the
+    schema Spark read from the Parquet footer, and the declared columns are
+    selected from it, so pruning and filter pushdown work as usual.
+    """
+    df = spark.read.parquet(path)
+    check_schema(df.schema, schema, what)
+    return df.select(*schema.fieldNames())
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
