@@ -28,6 +28,8 @@ from feedscope.sources.readers import feed_at, plan_at
 from feedscope.sources.sinks import materialized
 
 MAX_PLANS = 10_000
+# Seed of the A/A resampling draws: the same seed gives the same trials.
+AA_SEED = 20250409
 
 
 def plan_rows(plan: DataFrame, kind: str | None = None, experiment_id: int | None = None) -> list[Row]:
@@ -210,7 +212,7 @@ class AAResult:
 
 
 def aa_resample(
-    spark: SparkSession, feed: DataFrame, plan: DataFrame, experiment_id: int | None = None, seed: int = 20250409
+    spark: SparkSession, feed: DataFrame, plan: DataFrame, experiment_id: int | None = None, seed: int = AA_SEED
 ) -> AAResult:
     """Resampled A/A t-tests, the share significant at alpha, and the p-value histogram."""
     p = one_plan(plan, "aa", experiment_id)
@@ -548,26 +550,26 @@ FROM units WHERE ctr IS NOT NULL GROUP BY ALL
 _SIMPSON_N = 20000
 
 
-def _simpson(limit: str, density: str) -> str:
-    """SQL for the integral of ``density`` (in x) from 0 to ``limit``, over a grid g(i)."""
-    x = f"({limit}) * i / {_SIMPSON_N}"
-    w = f"CASE WHEN i = 0 OR i = {_SIMPSON_N} THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END"
-    return f"(({limit}) / {_SIMPSON_N} / 3) * sum({w} * {density.replace('{x}', x)})"
+def _simpson(limit: str, density: str, grid: int = _SIMPSON_N) -> str:
+    """SQL for the integral of ``density`` (in x) from 0 to ``limit``, over a grid g(i) of ``grid`` steps."""
+    x = f"({limit}) * i / {grid}"
+    w = f"CASE WHEN i = 0 OR i = {grid} THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END"
+    return f"(({limit}) / {grid} / 3) * sum({w} * {density.replace('{x}', x)})"
 
 
-def _with_p(src: str, keys: list[str], normal: bool) -> str:
+def _with_p(src: str, keys: list[str], normal: bool, grid: int = _SIMPSON_N) -> str:
     cols = ", ".join([*keys, "method", "n_control", "n_treat", "statistic", "df"])
     if normal:
         dens = "exp(-0.5 * power({x}, 2)) / sqrt(2 * pi())"
-        p = f"CASE WHEN z IS NULL THEN NULL WHEN z <= 0 THEN 1.0 ELSE least(1.0, 1 - 2 * {_simpson('z', dens)}) END"
+        p = f"CASE WHEN z IS NULL THEN NULL WHEN z <= 0 THEN 1.0 ELSE least(1.0, 1 - 2 * {_simpson('z', dens, grid)}) END"
         group = cols + ", z"
     else:
         dens = ("exp(lgamma((df + 1) / 2) - lgamma(df / 2)) / sqrt(df * pi())"
                 " * power(1 + power({x}, 2) / df, -(df + 1) / 2)")
         p = (f"CASE WHEN statistic IS NULL OR df IS NULL THEN NULL "
-             f"ELSE least(1.0, greatest(0.0, 1 - 2 * {_simpson('abs(statistic)', dens)})) END")
+             f"ELSE least(1.0, greatest(0.0, 1 - 2 * {_simpson('abs(statistic)', dens, grid)})) END")
         group = cols
-    return f"SELECT {cols}, {p} AS p_value FROM ({src}) s, range(0, {_SIMPSON_N} + 1) g(i) GROUP BY {group}"
+    return f"SELECT {cols}, {p} AS p_value FROM ({src}) s, range(0, {grid} + 1) g(i) GROUP BY {group}"
 
 
 def _moments_sql(units: str, keys: list[str]) -> str:
@@ -580,14 +582,14 @@ def _moments_sql(units: str, keys: list[str]) -> str:
       FROM {units} WHERE v IS NOT NULL {'GROUP BY ' + k if keys else ''}"""
 
 
-def student_sql(units: str, keys: list[str]) -> str:
+def student_sql(units: str, keys: list[str], grid: int = _SIMPSON_N) -> str:
     """Pooled-variance t-test per ``keys`` over ``units`` (columns is_control, v)."""
     kk = "".join(f"{c}, " for c in keys)
     src = f"""SELECT {kk}'student' AS method, CAST(n1 AS BIGINT) AS n_control, CAST(n2 AS BIGINT) AS n_treat,
         CASE WHEN n1 >= 2 AND n2 >= 2 AND s2 > 0 THEN (m1 - m2) / sqrt(s2 * (1.0 / n1 + 1.0 / n2)) END AS statistic,
         CASE WHEN n1 >= 2 AND n2 >= 2 AND s2 > 0 THEN CAST(n1 + n2 - 2 AS DOUBLE) END AS df
       FROM (SELECT *, ((n1 - 1) * v1 + (n2 - 1) * v2) / (n1 + n2 - 2) AS s2 FROM ({_moments_sql(units, keys)}))"""
-    return _with_p(src, keys, normal=False)
+    return _with_p(src, keys, normal=False, grid=grid)
 
 
 def welch_sql(units: str, keys: list[str]) -> str:
@@ -667,3 +669,58 @@ WITH p AS (SELECT * FROM experiment_plan WHERE kind = 'ab'),
 """ + welch_sql("units", ["dimension", "dimension_value"]) + "\nUNION ALL\n" + mann_whitney_sql(
     "units", ["dimension", "dimension_value"]
 )
+
+
+def _spark_xxhash64_ctes(source: str, columns: list[tuple[str, int]], prefix: str, seed: int = 42) -> tuple[str, str]:
+    """CTEs adding ``hh``: Spark's ``xxhash64`` of ``columns`` (name, byte width 4 or 8), as unsigned 64-bit.
+
+    Spark hashes each column's little-endian bytes with XXH64, each result
+    seeding the next, starting from ``seed``.
+    """
+    p1, p2, p3, p4, p5 = XXH64_PRIMES
+    steps: list[dict[str, str]] = []
+    for name, width in columns:
+        if width == 8:
+            v = f"((CAST({name} AS HUGEINT) + {_M}) % {_M})"
+            steps += [{"hk": _mul(v, p2)}, {"hk": _rotl("hk", 31)}, {"hk": _mul("hk", p1)},
+                      {"hh": f"xor((hh + {p5 + 8}) % {_M}, hk)"}, {"hh": _rotl("hh", 27)},
+                      {"hh": f"({_mul('hh', p1)} + {p4}) % {_M}"}]
+        else:
+            v = f"((CAST({name} AS HUGEINT) + {_M}) % {_W})"
+            steps += [{"hk": _mul(v, p1)}, {"hh": f"xor((hh + {p5 + 4}) % {_M}, hk)"}, {"hh": _rotl("hh", 23)},
+                      {"hh": f"({_mul('hh', p2)} + {p3}) % {_M}"}]
+        steps += [{"hh": f"xor(hh, hh // CAST({2 ** 33} AS HUGEINT))"}, {"hh": _mul("hh", p2)},
+                  {"hh": f"xor(hh, hh // CAST({2 ** 29} AS HUGEINT))"}, {"hh": _mul("hh", p3)},
+                  {"hh": f"xor(hh, hh // CAST({2 ** 32} AS HUGEINT))"}]
+    ctes = [f"{prefix}0 AS (SELECT *, CAST({seed} AS HUGEINT) AS hh, CAST(0 AS HUGEINT) AS hk FROM {source})"]
+    for i, assign in enumerate(steps, start=1):
+        body = ", ".join(f"{e} AS {c}" for c, e in assign.items())
+        ctes.append(f"{prefix}{i} AS (SELECT * REPLACE ({body}) FROM {prefix}{i - 1})")
+    return ",\n".join(ctes), f"{prefix}{len(steps)}"
+
+
+_DRAW_CTES, _DRAW_LAST = _spark_xxhash64_ctes("d", [("seed", 4), ("trial", 8), ("side", 4), ("k", 8)], "dh")
+
+def aa_replay_sql(sample_size: str = "sample_size", trials: str = "num_trials", seed: int = AA_SEED) -> str:
+    """DuckDB SQL replaying the resampled A/A t-tests draw by draw: one row per trial.
+
+    ``sample_size`` and ``trials`` are SQL expressions over the 'aa' plan row.
+    Exact, but every draw goes through the hash in 128-bit arithmetic, so it
+    is meant for small resamplings.
+    """
+    return _USERS_SQL.format(kind="aa") + f"""
+, m AS (SELECT CASE WHEN is_control THEN 0 ELSE 1 END AS side, user_id, ctr AS v FROM u WHERE ctr IS NOT NULL),
+  ix AS (SELECT side, v, row_number() OVER (PARTITION BY side ORDER BY user_id) - 1 AS position FROM m),
+  sz AS (SELECT side, count(*) AS n FROM m GROUP BY side),
+  d AS (SELECT CAST({seed} AS INTEGER) AS seed, id // (2 * s) AS trial, CAST((id // s) % 2 AS INTEGER) AS side,
+               id % s AS k
+        FROM (SELECT {sample_size} AS s, {trials} AS t FROM p) pp, LATERAL range(0, pp.t * 2 * pp.s) r(id)),
+  {_DRAW_CTES},
+  pos AS (SELECT trial, h.side,
+                 (((CASE WHEN hh >= CAST('9223372036854775808' AS HUGEINT) THEN hh - {_M} ELSE hh END) % n) + n) % n
+                   AS position
+          FROM {_DRAW_LAST} h JOIN sz USING (side)),
+  units AS (SELECT trial, side = 0 AS is_control, v FROM pos JOIN ix USING (side, position))
+SELECT (SELECT experiment_id FROM p) AS experiment_id, trial, method, n_control, n_treat, statistic, df, p_value
+FROM ({student_sql("units", ["trial"], grid=2000)})
+"""

@@ -275,3 +275,13 @@ def test_rank_groups_with_null_keys(spark):
     got = {(r.g, r.v): r.w_below for r in with_counts_below(df, ["g"], "v", ["w"], num_ranges=8).collect()}
     assert len(got) == 80
     assert got[(None, 49.0)] == 49 and got[("a", 29.0)] == 29
+
+
+def test_aa_draws_replay_in_sql(spark, sf001):
+    """A small resampling replayed draw by draw in SQL gives the same trials."""
+    from feedscope.operators.resample import resampled_t_tests
+    p = X.one_plan(X.plan_at(spark, sf001), "aa")
+    users = X.flagged(X.plan_user_ctr(X.feed_at(spark, sf001), p), p.control_group)
+    got = resampled_t_tests(spark, users, "ctr", 20, 50, seed=X.AA_SEED).select(
+        F.lit(p.experiment_id).cast("long").alias("experiment_id"), "trial", *TS.RESULT)
+    assert_same(got, sf001, X.aa_replay_sql("20", "50"))
