@@ -114,6 +114,9 @@ def test_slot_history_feed_part(spark, sf001, scratch_dir):
 
 def test_late_repair(spark, sf001, scratch_dir):
     table = f"{scratch_dir}/slots"
+    feed = feed_at(spark, sf001)
+    A.build_slot_table(spark, feed, table)
+    on_time = canon(spark.read.parquet(table).collect())
     repaired = A.run_slot_metrics_late_repair(spark, sf001, table=table)
     assert_same(repaired, sf001, A.SLOT_METRICS_LATE_REPAIR_SQL)
     snap = canon(spark.read.parquet(table).collect())
@@ -124,6 +127,7 @@ def test_late_repair(spark, sf001, scratch_dir):
         "BETWEEN DATE '2025-03-01' AND DATE '2025-04-30'",
         "BETWEEN DATE '2025-03-01' AND DATE '2025-04-30' AND loaded_at < TIMESTAMP '2025-05-03 00:00:00'"))
     assert spark.read.parquet(table).count() == len(full)
+    assert canon(spark.read.parquet(table).collect()) != on_time
 
 
 @pytest.mark.parametrize("run,sql", [
