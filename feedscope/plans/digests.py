@@ -25,7 +25,6 @@ from feedscope.sources.sinks import materialized, read_csv, write_single_csv
 class Report:
     digest: DataFrame
     series: dict[str, DataFrame] = field(default_factory=dict)
-    files: dict[str, str] = field(default_factory=dict)
 
 
 def feed_report(feed: DataFrame, as_of: dt.date | str = R.AS_OF, days: int = 7, decimal_sep: str = ".") -> Report:
