@@ -11,7 +11,8 @@ Both hand their micro-batches to ``foreachBatch``, which writes them to a
 per-batch log under the slot table's folder, replacing the batch's folder if a
 batch is replayed after a failure.  The slot table is those logs resolved:
 the latest count per slot plus the number of first appearances, so a late row
-updates its window, and state never holds a set of users per slot.  Progress
+updates its window, and state never holds a set of users per slot; after a
+run the resolved table is published as date-partitioned Parquet.  Progress
 and state live in the checkpoint folders, so a restarted run resumes where it
 stopped, with no lost or doubled rows.
 
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from feedscope.functions.columns import count_likes, count_views, ctr, on_dates, slot_start
 from feedscope.sources.readers import new_output_dir, table_path
 from feedscope.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
-from feedscope.sources.sinks import table_exists
+from feedscope.sources.sinks import replace_partitions, table_exists
 
 SPAN = (dt.date(2025, 3, 1), dt.date(2025, 4, 30))
 LATENESS = "3 days 15 minutes"
@@ -86,6 +87,10 @@ class SlotStream:
     def users(self) -> str:
         return os.path.join(self.root, "users")
 
+    @property
+    def published(self) -> str:
+        return os.path.join(self.root, "table")
+
     def checkpoint(self, name: str) -> str:
         return os.path.join(self.root, "_checkpoints", name)
 
@@ -169,13 +174,24 @@ def read_slot_table(spark: SparkSession, table: SlotStream, dims: list[str] = ["
     return out.select("slot", *dims, "message_au", "num_messages")
 
 
+def publish_slot_table(spark: SparkSession, table: SlotStream, dims: list[str] = ["os"]) -> DataFrame:
+    """Write the resolved slot table under ``table.published``, partitioned by date, and read it back.
+
+    Only the dates present in the logs are replaced, so publishing after
+    every run keeps the table current while readers see plain Parquet.
+    """
+    resolved = read_slot_table(spark, table, dims).withColumn("dt", F.to_date("slot"))
+    replace_partitions(resolved, table.published, ["dt"])
+    return spark.read.parquet(table.published).select(*[c for c in resolved.columns if c != "dt"])
+
+
 def run_slot_stream(spark: SparkSession, log_path: str, source: str, root: str) -> DataFrame:
-    """Stream everything available from ``log_path`` into the slot table at ``root``, then read it."""
+    """Stream everything available from ``log_path`` into the slot logs at ``root``, then publish the table."""
     schema = FEED_SCHEMA if source == "feed" else MESSAGE_SCHEMA
     table = SlotStream(root, source)
     for q in start_slot_stream(spark, read_log_stream(spark, log_path, schema), table):
         q.awaitTermination()
-    return read_slot_table(spark, table)
+    return publish_slot_table(spark, table)
 
 
 def run_stream_slot_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
