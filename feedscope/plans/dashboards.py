@@ -45,14 +45,31 @@ def kpis_by(rows: DataFrame, keys: list[str], user_col: str = "user_id") -> Data
     )
 
 
+GRAINS = {"day": 0, "hour": 60, "15 minutes": 15}
+
+
+def feed_dashboard(feed: DataFrame, grain: str = "day", first=SPAN[0], last=SPAN[1]) -> DataFrame:
+    """Active users, views, likes and CTR per period of ``grain`` over dates first..last.
+
+    ``grain`` is ``day`` (column ``dt``), ``hour`` or ``15 minutes`` (column
+    ``slot``, the period's start).
+    """
+    if grain not in GRAINS:
+        raise ValueError(f"unknown grain {grain!r}; expected one of {sorted(GRAINS)}")
+    rows = feed.where(on_dates("ts", first, last))
+    key = "dt" if grain == "day" else "slot"
+    period = event_date("ts") if grain == "day" else slot_start("ts", GRAINS[grain])
+    return kpis_by(rows.withColumn(key, period), [key]).select(key, "active_users", "views", "likes", "ctr")
+
+
 def dashboard_kpis(feed: DataFrame, first=SPAN[0], last=SPAN[1]) -> DataFrame:
-    rows = feed.where(on_dates("ts", first, last)).withColumn("dt", event_date("ts"))
-    return kpis_by(rows, ["dt"]).select("dt", "active_users", "views", "likes", "ctr")
+    """The daily dashboard over the span."""
+    return feed_dashboard(feed, "day", first, last)
 
 
 def dashboard_today(feed: DataFrame, day: dt.date | str = dt.date(2025, 4, 30)) -> DataFrame:
-    rows = feed.where(on_dates("ts", day, day)).withColumn("slot", slot_start("ts"))
-    return kpis_by(rows, ["slot"]).select("slot", "active_users", "views", "likes", "ctr")
+    """The intraday dashboard of one day, per 15-minute slot."""
+    return feed_dashboard(feed, "15 minutes", day, day)
 
 
 DASHBOARD_DIMENSIONS = ["os", "source", "gender"]

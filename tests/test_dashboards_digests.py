@@ -98,3 +98,20 @@ def test_feed_report_sql(spark, sf001):
 
 def test_full_report_sql(spark, sf001, scratch_dir):
     assert_same(G.run_full_report(spark, sf001, report_dir=scratch_dir), sf001, G.FULL_REPORT_SQL)
+
+
+def test_hourly_grain_adds_up_to_daily(spark, sf001):
+    from feedscope.sources.readers import feed_at
+    feed = feed_at(spark, sf001)
+    hourly = D.feed_dashboard(feed, "hour", "2025-04-30", "2025-04-30").collect()
+    daily = D.feed_dashboard(feed, "day", "2025-04-30", "2025-04-30").first()
+    assert len(hourly) <= 24
+    assert sum(r.views for r in hourly) == daily.views and sum(r.likes for r in hourly) == daily.likes
+    assert max(r.active_users for r in hourly) <= daily.active_users
+
+
+def test_unknown_grain_rejected(spark, sf001):
+    import pytest
+    from feedscope.sources.readers import feed_at
+    with pytest.raises(ValueError):
+        D.feed_dashboard(feed_at(spark, sf001), "week")
