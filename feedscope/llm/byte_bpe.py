@@ -10,8 +10,10 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import pickle
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -105,6 +107,13 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
+def coder_for(ranks: bytes) -> ByteBpe:
+    """One coder per Python worker, made from a pickled token list, so its words stay known from task to task."""
+    tokens = pickle.loads(ranks)
+    return ByteBpe(tokens, sentencepiece_model(tokens))
+
+
 def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     """Encode and decode every text: number of ids, digest of the ids, digest of the decoded bytes.
 
@@ -112,11 +121,10 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     ids; every row is returned, repeated and NULL ids too; extra columns are
     ignored; an empty table gives an empty result.
     """
-    tokens = read_ranks(ranks)
-    shared = docs.sparkSession.sparkContext.broadcast((tokens, sentencepiece_model(tokens)))
+    shared = docs.sparkSession.sparkContext.broadcast(pickle.dumps(read_ranks(ranks)))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = ByteBpe(*shared.value)
+        coder = coder_for(shared.value)
         for batch in batches:
             rows = []
             for text in batch["text"]:

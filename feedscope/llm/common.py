@@ -62,3 +62,25 @@ def numbered(df: DataFrame, key: str, part: str, out: str) -> DataFrame:
         .withColumn(out, F.col("_before") + F.col("_at"))
         .drop("_before", "_at", part)
     )
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int, rows: int) -> DataFrame:
+    """Texts with a 0/1 label for training: (doc_id, text, label), at most ``rows`` labelled ids.
+
+    Ids are taken in hash order from those outside the held-out fold.  An id
+    with several labels counts with the largest.
+    """
+    ids = (
+        labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
+        .where(fold(F.col("doc_id"), folds) != held_out)
+        .groupBy("doc_id")
+        .agg(F.max(label).cast("double").alias("label"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(rows)
+    )
+    return docs.select("doc_id", text_of(docs).alias("text")).join(F.broadcast(ids), "doc_id")
+
+
+def fold(doc_id: Column, folds: int) -> Column:
+    """Fold of a document, from its id alone; a NULL id hashes as empty text."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds

@@ -10,9 +10,11 @@ pieces then find their places by their number among the pieces of their length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,39 +26,69 @@ from feedscope.llm.common import documents_at, numbered, stored, text_of
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 GRID = 64
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
+CACHED_STEMS = 600_000
+#: A word and the punctuation after it, which the tokenizer always separates.
+STEM_AND_MARKS = re.compile(r"([^\W\d_]+)([.,;:!?#$%&*|]*)")
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PLACED = PIECES + ", sequence_id bigint, offset bigint"
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
-    """Cut each document's ids, closed by an end mark, into pieces of at most ``capacity``.
+class WordTokenizer:
+    """Token ids of texts, encoding each distinct word once.
 
-    The tokenizer must split at spaces and drop them, so words are encoded
-    once and looked up afterwards.
+    The tokenizer must lower-case, split at spaces and drop them, and separate
+    letters from the punctuation after them.
     """
-    with open(tokenizer, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        model = Tokenizer.from_str(definition.value)
-        known: dict[str, bytes] = {}
+        self.model = Tokenizer.from_str(definition)
+        self.words: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids as little-endian unsigned 32-bit integers."""
+        words = text.replace("\n", " ").split(" ")
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        if len(self.stems) > CACHED_STEMS:
+            self.stems.clear()
+        parts = {}
+        for word in {w for w in words if w not in self.words}:
+            found = STEM_AND_MARKS.fullmatch(word)
+            lower = found[1].lower() if found else ""
+            parts[word] = (lower, found[2]) if found and len(lower) == len(found[1]) else (word, "")
+        stems = list({p for pair in parts.values() for p in pair if p not in self.stems})
+        for i in range(0, len(stems), 1000):
+            some = stems[i : i + 1000]
+            for stem, found in zip(some, self.model.encode_batch_fast(some, add_special_tokens=False)):
+                self.stems[stem] = np.array(found.ids, "<u4").tobytes()
+        for word, (stem, marks) in parts.items():
+            self.words[word] = self.stems[stem] + self.stems[marks]
+        return b"".join([self.words[w] for w in words])
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer per Python worker, so its words stay known from task to task."""
+    return WordTokenizer(definition)
+
+
+def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
+    """Cut each document's ids, closed by an end mark, into pieces of at most ``capacity``."""
+    with open(tokenizer, encoding="utf-8") as file:
+        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = word_tokenizer(definition.value)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = text.replace("\n", " ").split(" ")
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                new = list({w for w in words if w not in known})
-                for i in range(0, len(new), 1000):
-                    some = new[i : i + 1000]
-                    for word, found in zip(some, model.encode_batch(some, add_special_tokens=False)):
-                        known[word] = np.array(found.ids, "<u4").tobytes()
-                ids = b"".join([known[w] for w in words]) + end
+            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
+                ids = model.encode(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
@@ -171,6 +203,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch["doc_id"] = batch["doc_id"].astype("Int64")
             rank = batch.pop("rank").to_numpy(np.int64)
             at = np.searchsorted(keys, (batch["length"].to_numpy(np.int64) << 48) + rank, "right") - 1
             yield batch.assign(sequence_id=table[at, 2] + rank - table[at, 1], offset=table[at, 3])
