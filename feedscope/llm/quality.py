@@ -7,10 +7,14 @@ keeps few rules, and those are compiled into one Spark column expression.
 
 from __future__ import annotations
 
+import math
+import operator
+import re
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,40 +25,35 @@ TRAINING_ROWS = 12_000
 FOLDS, HELD_OUT = 3, 1
 TREES, DEPTH = 24, 3
 PENALTY = 0.0005
-SYMBOLS = "#$%&*+<=>@\\^_`{|}~"
+#: Groups of characters whose share of a text is measured.
+MARKS = [UPPER.encode(), b"#$%&*+<=>@\\^_`{|}~", b"|", b"!", b".,;:", b"0123456789", b"\n"]
+LINE_ENDS = re.compile(r"[.!?\n]+")
 #: A condition: feature position, threshold, and whether the value lies above it.
 Rule = tuple[tuple[int, float, bool], ...]
 
 
-def text_statistics(text: Column) -> Column:
-    """The statistics that rules may use, as an array of doubles."""
-
-    def measured(words: Column) -> Column:
-        n = F.greatest(F.char_length(text), F.lit(1))
-        count = F.size(words)
-        lines = F.split(text, r"[.!?\n]+")
-        share = lambda characters: (n - F.char_length(F.translate(text, characters, ""))) / n
-        return F.array(
-            F.log1p(F.char_length(text)),
-            share(UPPER),
-            share(SYMBOLS),
-            share("|"),
-            share("!"),
-            share(".,;:"),
-            share("0123456789"),
-            share("\n"),
-            n / count,
-            F.size(F.array_distinct(words)) / count,
-            F.size(F.filter(F.arrays_zip(words.alias("a"), F.slice(words, 2, count).alias("b")), lambda p: p["a"] == p["b"])) / count,
-            F.size(F.array_distinct(lines)) / F.size(lines),
-        )
-
-    return F.element_at(F.transform(F.array(F.split(text, r"\s+")), measured), 1)
+def text_statistics(text: str) -> list[float]:
+    """The statistics that rules may use; they read the whole text."""
+    body, words, lines = text.encode(), text.split(), LINE_ENDS.split(text)
+    n, count = max(1, len(body)), max(1, len(words))
+    return [
+        math.log1p(len(text)),
+        *[(len(body) - len(body.translate(None, marks))) / n for marks in MARKS],
+        len(text) / count,
+        len(set(words)) / count,
+        sum(map(operator.eq, words, words[1:])) / count,
+        len(set(lines)) / len(lines),
+    ]
+
+
+@F.pandas_udf("array<double>")
+def statistics_of(texts: pd.Series) -> pd.Series:
+    return texts.map(text_statistics)
 
 
 def with_statistics(df: DataFrame, name: str) -> DataFrame:
     """Add the statistics as a generated column, which is computed once however many rules read it."""
-    return df.select("*", F.explode(F.array(text_statistics(text_of(df)))).alias(name))
+    return df.select("*", F.explode(F.array(statistics_of(text_of(df)))).alias(name))
 
 
 def grow(x: np.ndarray, residual: np.ndarray, depth: int, path: Rule = ()) -> list[Rule]:
