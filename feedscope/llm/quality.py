@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedscope.llm.common import UPPER, documents_at, fold, labelled_sample, labels_at, text_of
 
@@ -46,7 +47,7 @@ def text_statistics(text: str) -> list[float]:
     ]
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def statistics_of(texts: pd.Series) -> pd.Series:
     return texts.map(text_statistics)
 
