@@ -25,7 +25,7 @@ from feedscope.llm.common import documents_at, numbered, stored, text_of
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
-GRID = 64
+GRID = 16
 CACHED_WORDS = 300_000
 CACHED_STEMS = 600_000
 #: A word and the punctuation after it, which the tokenizer always separates.
