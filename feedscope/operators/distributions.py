@@ -46,20 +46,18 @@ def shared_histogram(df: DataFrame, group: str, value: str, bins: int, count_nam
 def fixed_histogram(df: DataFrame, value: str, lo: float, hi: float, bins: int, count_name: str) -> DataFrame:
     """Counts of non-NULL values on ``bins`` equal bins of [lo, hi]; hi falls in the last bin.
 
-    The grid of bins is derived from the data's own aggregate, so every bin
-    appears even when empty.
+    Every bin appears, even when empty, and ``df`` is read once.
     """
-    w = (hi - lo) / bins
     v = F.col(value).cast("double")
     binned = df.where(F.col(value).isNotNull()).select(
-        F.least(F.greatest(F.floor((v - lo) / w), F.lit(0)), F.lit(bins - 1)).cast("int").alias("bin")
+        F.least(F.greatest(F.floor((v - lo) * bins / (hi - lo)), F.lit(0)), F.lit(bins - 1)).cast("int").alias("bin")
     )
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("_n"))
-    grid = df.agg(F.count(F.lit(1)).alias("_rows")).select(F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    grid = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
     return grid.join(counts, "bin", "left").select(
         "bin",
-        (F.lit(lo) + F.col("bin") * w).alias("lower"),
-        (F.lit(lo) + (F.col("bin") + 1) * w).alias("upper"),
+        (F.lit(lo) + F.col("bin") * (hi - lo) / bins).alias("lower"),
+        (F.lit(lo) + (F.col("bin") + 1) * (hi - lo) / bins).alias("upper"),
         F.coalesce("_n", F.lit(0)).cast("long").alias(count_name),
     )
 

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.columns import as_date, dimension_text, event_date, on_dates, ratio
+from feedscope.operators.ranks import with_counts_below
 from feedscope.sources.readers import feed_at
+from feedscope.sources.sinks import materialized
 
 SPAN = (dt.date(2025, 3, 1), dt.date(2025, 4, 30))
 
@@ -41,8 +43,8 @@ def retention_by_source(
     """Share of each (source, first-seen period) cohort active in each of the next ``max_day`` periods.
 
     ``period`` is ``day`` (columns cohort_date, day_number) or ``week``
-    (Monday-based; columns cohort_week, week_number).  Only periods that end
-    inside the span are reported.
+    (Monday-based; columns cohort_week, week_number).  Only periods that lie
+    whole inside the span are reported.
     """
     first, last = as_date(first), as_date(last)
     step = 7 if period == "week" else 1
@@ -53,14 +55,16 @@ def retention_by_source(
             F.to_date(F.date_trunc("week", "dt")).alias("dt"),
             F.to_date(F.date_trunc("week", "cohort_date")).alias("cohort_date"),
         ).distinct()
-        last_start = last - dt.timedelta(days=last.weekday())
+        first_start = first + dt.timedelta(days=-first.weekday() % 7)
+        last_start = last - dt.timedelta(days=(last.weekday() + 1) % 7 + 6)
     else:
-        last_start = last
+        first_start, last_start = first, last
     ud = ud.withColumn("n", (F.datediff("dt", "cohort_date") / step).cast("int"))
     retained = ud.where(F.col("n").between(0, max_day)).groupBy("source", "cohort_date", "n").agg(
         F.count(F.lit(1)).alias("retained")
     )
-    cohorts = ud.where(F.col("n") == 0).groupBy("source", "cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
+    whole = F.col("cohort_date").between(F.lit(first_start), F.lit(last_start))
+    cohorts = ud.where((F.col("n") == 0) & whole).groupBy("source", "cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
     grid = cohorts.select(
         "source", "cohort_date", "cohort_size",
         F.explode(
@@ -118,7 +122,10 @@ def audience_drop_segments(
     feed: DataFrame, day: dt.date | str = dt.date(2025, 4, 5), baseline_days: int = 7,
     dimensions: list[str] = DROP_DIMENSIONS,
 ) -> DataFrame:
-    """Segments ranked by daily users lost on ``day`` against their mean of the days before."""
+    """Segments ranked by daily users lost on ``day`` against their mean of the days before.
+
+    Ranks compare whole user-days, so segments with equal losses share a rank.
+    """
     d = as_date(day)
     lo = d - dt.timedelta(days=baseline_days)
     rows = feed.where(on_dates("ts", lo, d)).select(
@@ -128,11 +135,15 @@ def audience_drop_segments(
     present = long.groupBy("dimension", "dimension_value", "dt", "user_id").agg(F.lit(1).alias("one"))
     seg = present.groupBy("dimension", "dimension_value").agg(
         F.count_if(F.col("dt") == F.lit(d)).cast("long").alias("dau"),
-        (F.count_if(F.col("dt") < F.lit(d)) / float(baseline_days)).alias("baseline"),
-    ).withColumn("lost", F.col("baseline") - F.col("dau"))
-    # One row per segment (distinct slice values), not per user.
-    return seg.withColumn("drop_rank", F.rank().over(Window.orderBy(F.col("lost").desc())).cast("int")).select(
-        "dimension", "dimension_value", "dau", "baseline", "lost", "drop_rank"
+        F.count_if(F.col("dt") < F.lit(d)).alias("before"),
+    )
+    # The larger the loss, the smaller the gain.
+    seg = materialized(seg.withColumn("gain", F.col("dau") * baseline_days - F.col("before")))
+    gains = with_counts_below(seg.groupBy("gain").agg(F.count(F.lit(1)).alias("n")), [], "gain", ["n"])
+    baseline = F.col("before") / float(baseline_days)
+    return seg.join(gains, "gain").select(
+        "dimension", "dimension_value", "dau", baseline.alias("baseline"), (baseline - F.col("dau")).alias("lost"),
+        (F.col("n_below") + 1).cast("int").alias("drop_rank"),
     )
 
 
@@ -242,10 +253,10 @@ WITH r AS (SELECT CAST(ts AS DATE) AS dt, user_id, os, source, country, city, CA
              UNION ALL SELECT dt, user_id, 'city', city FROM r
              UNION ALL SELECT dt, user_id, 'gender', gender FROM r)),
      s AS (SELECT dimension, dimension_value, CAST(count_if(dt = DATE '2025-04-05') AS BIGINT) AS dau,
-                  count_if(dt < DATE '2025-04-05') / 7.0 AS baseline
+                  count_if(dt < DATE '2025-04-05') AS user_days, user_days / 7.0 AS baseline
            FROM l GROUP BY ALL)
 SELECT dimension, dimension_value, dau, baseline, baseline - dau AS lost,
-       CAST(rank() OVER (ORDER BY baseline - dau DESC) AS INTEGER) AS drop_rank
+       CAST(rank() OVER (ORDER BY user_days - 7 * dau DESC) AS INTEGER) AS drop_rank
 FROM s
 """
 
@@ -277,7 +288,7 @@ WITH r AS (SELECT user_id, ts, source, CAST(date_trunc('week', CAST(ts AS DATE))
                   arg_min(source, (ts, source)) AS source FROM r GROUP BY user_id),
      c AS (SELECT source, cohort_week, count(*) AS cohort_size FROM f GROUP BY ALL),
      g AS (SELECT c.*, CAST(n AS INTEGER) AS week_number FROM c, range(9) t(n)
-           WHERE cohort_week + 7 * CAST(n AS INTEGER) <= DATE '2025-04-28'),
+           WHERE cohort_week >= DATE '2025-03-03' AND cohort_week + 7 * CAST(n AS INTEGER) <= DATE '2025-04-21'),
      a AS (SELECT DISTINCT user_id, wk FROM r)
 SELECT g.source, g.cohort_week, g.week_number, CAST(g.cohort_size AS BIGINT) AS cohort_size,
        CAST(count(a.user_id) AS BIGINT) AS retained, count(a.user_id) / g.cohort_size AS retention

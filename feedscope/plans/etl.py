@@ -150,12 +150,11 @@ def dimension_slices(feed: DataFrame, messages: DataFrame, day=RUN_DATE) -> Data
     return daily_slices(feed, messages, [as_date(day)]).drop("event_date")
 
 
-def message_user_daily_by_receiver(messages: DataFrame, day=RUN_DATE, lookback_days: int = 30) -> DataFrame:
+def message_user_daily_by_receiver(messages: DataFrame, day=RUN_DATE) -> DataFrame:
     """Messenger counters per user key, received messages keyed by the receiver's own attributes.
 
     A receiver's attributes are those on the latest message row they sent up
-    to the end of ``day`` (within ``lookback_days``; rows at the same time are
-    ordered by their attributes, so the choice is deterministic); receivers
+    to the end of ``day``, however long ago (rows at the same time are ordered by their attributes, so the choice is deterministic); receivers
     never seen as senders get NULL attributes.  The received side is aggregated to one row
     per receiver before it meets the attribute table, so a receiver with a
     large share of all messages is not a hot join key.
@@ -169,7 +168,7 @@ def message_user_daily_by_receiver(messages: DataFrame, day=RUN_DATE, lookback_d
         F.count(F.lit(1)).alias("messages_received"), F.count_distinct("user_id").alias("users_received")
     )
     attrs = (
-        messages.where(in_time_range("ts", as_datetime(d - dt.timedelta(days=lookback_days)), as_datetime(d + dt.timedelta(days=1))))
+        messages.where(F.col("ts") < ntz(as_datetime(d + dt.timedelta(days=1))))
         .groupBy("user_id")
         .agg(F.max(F.struct("ts", "gender", "age", "os")).alias("a"))
         .select("user_id", "a.gender", "a.age", "a.os")
@@ -231,7 +230,7 @@ def backfill_daily_slices(
         if max_chunks is not None and i // chunk_days >= max_chunks:
             break
         chunk = todo[i : i + chunk_days]
-        replace_partitions(daily_slices(feed, messages, chunk), table, ["event_date"])
+        replace_partitions(daily_slices(feed, messages, chunk), table, ["event_date"], covered=chunk)
         spark.createDataFrame([(d,) for d in chunk], "event_date date").write.mode("append").parquet(
             f"{table.rstrip('/')}/_progress"
         )
@@ -280,18 +279,7 @@ def refresh_late_slices(
     if dates:
         seen = F.col("loaded_at") < ntz(r)
         rebuilt = daily_slices(feed.where(seen), messages.where(seen), dates)
-        replace_partitions(rebuilt, table, ["event_date"])
-        written = {
-            x.event_date
-            for x in read_table(spark, table, SLICE_SCHEMA)
-            .where(F.col("event_date").isin(dates))
-            .select("event_date")
-            .distinct()
-            .collect()
-        }
-        for d in dates:
-            if d not in written:
-                replace_partition(rebuilt.limit(0).drop("event_date"), table, "event_date", d.isoformat())
+        replace_partitions(rebuilt, table, ["event_date"], covered=dates)
     return late
 
 

@@ -27,28 +27,29 @@ from feedscope.operators.resample import resampled_t_tests
 from feedscope.sources.readers import feed_at, plan_at
 from feedscope.sources.sinks import materialized
 
-MAX_PLANS = 10_000
 # Seed of the A/A resampling draws: the same seed gives the same trials.
 AA_SEED = 20250409
 
 
 def plan_rows(plan: DataFrame, kind: str | None = None, experiment_id: int | None = None) -> list[Row]:
-    """Plan records of a kind or id, in experiment_id order (a bounded register)."""
+    """Plan records of a kind or id, in experiment_id order (one row per experiment)."""
     q = plan
     if kind is not None:
         q = q.where(F.col("kind") == kind)
     if experiment_id is not None:
         q = q.where(F.col("experiment_id") == experiment_id)
-    rows = q.orderBy("experiment_id").limit(MAX_PLANS + 1).collect()
-    if len(rows) > MAX_PLANS:
-        raise ValueError("experiment register larger than expected")
+    rows = q.orderBy("experiment_id").collect()
     if not rows:
         raise ValueError(f"no experiment of kind={kind!r} id={experiment_id!r}")
     return rows
 
 
 def one_plan(plan: DataFrame, kind: str, experiment_id: int | None = None) -> Row:
-    return plan_rows(plan, kind, experiment_id)[0]
+    """The experiment of a kind; where the register holds several, its id must be given."""
+    rows = plan_rows(plan, kind, experiment_id)
+    if len(rows) > 1:
+        raise ValueError(f"{len(rows)} experiments of kind={kind!r}: give an experiment_id")
+    return rows[0]
 
 
 def user_ctr(feed: DataFrame, groups: list[int], first: dt.date, last: dt.date) -> DataFrame:

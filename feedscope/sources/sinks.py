@@ -7,6 +7,7 @@ table, and a run never touches partitions outside its own keys.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -37,14 +38,27 @@ def replace_partition(df: DataFrame, table: str, column: str, value: str) -> Non
     df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{column}={value}")
 
 
-def replace_partitions(df: DataFrame, table: str, columns: list[str], one_file_per_partition: bool = True) -> None:
+def replace_partitions(
+    df: DataFrame, table: str, columns: list[str], one_file_per_partition: bool = True,
+    covered: list[dt.date] | None = None,
+) -> None:
     """Write ``df`` partitioned by ``columns``, replacing only the partitions it holds.
 
+    ``covered`` lists the dates a load answers for, where the table has one
+    date column as its partition: those without rows in ``df`` are emptied.
+
     The tables written this way are aggregates (slices, slot metrics, alerts)
     whose partitions are small, so by default each partition's rows are
     brought to one task and written as one file instead of one file per input
     task.  Pass ``one_file_per_partition=False`` for large partitions.
     """
+    if covered is not None:
+        df = materialized(df)
+        (column,) = columns
+        held = {r[0] for r in df.select(column).distinct().collect()}
+        for day in covered:
+            if day not in held and table_exists(df.sparkSession, f"{table.rstrip('/')}/{column}={day.isoformat()}"):
+                replace_partition(df.limit(0).drop(column), table, column, day.isoformat())
     if one_file_per_partition:
         df = df.repartition(*columns)
     (

@@ -88,7 +88,7 @@ def test_by_receiver_brute_force(spark, sf001):
     import pandas as pd
     m = spark.read.parquet(f"{sf001}/message_actions.parquet").toPandas()
     day = m[(m.ts >= "2025-04-30") & (m.ts < "2025-05-01") & m.receiver_id.notna()]
-    hist = m[(m.ts >= "2025-03-31") & (m.ts < "2025-05-01")].sort_values("ts")
+    hist = m[m.ts < "2025-05-01"].sort_values("ts")
     attrs = hist.groupby("user_id").tail(1).set_index("user_id")[["gender", "age", "os"]]
     rec = day.groupby("receiver_id").agg(messages_received=("user_id", "size"), users_received=("user_id", "nunique"))
     got = E.run_message_user_daily_by_receiver(spark, sf001).toPandas()
