@@ -11,7 +11,6 @@ import math
 import operator
 import re
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -108,11 +107,18 @@ class RuleEnsemble:
     def score(self, statistics: Column) -> Column:
         """Probability of label 1 as a column expression."""
 
-        def term(rule: Rule, weight: float) -> Column:
-            tests = [statistics[j] > cut if side else statistics[j] <= cut for j, cut, side in rule]
-            return F.when(reduce(lambda a, b: a & b, tests), weight).otherwise(0.0)
+        def row(rule: Rule, weight: float) -> Column:
+            tests = [F.struct(F.lit(j).alias("at"), F.lit(cut).alias("cut"), F.lit(side).alias("side")) for j, cut, side in rule]
+            return F.struct(F.lit(weight).alias("weight"), F.array(*tests).alias("tests"))
 
-        total = reduce(lambda a, b: a + b, [term(*r) for r in self.rules], F.lit(self.intercept))
+        def add(total: Column, rule: Column) -> Column:
+            held = F.forall(rule["tests"], lambda t: (F.get(statistics, t["at"]) > t["cut"]) == t["side"])
+            return total + F.when(held, rule["weight"]).otherwise(0.0)
+
+        # The rules are one constant array: spelled out, they outgrow what the JVM takes as one method.
+        total = F.lit(self.intercept)
+        if self.rules:
+            total = F.aggregate(F.array(*[row(*r) for r in self.rules]), total, add)
         return 1 / (1 + F.exp(-total))
 
 

@@ -151,3 +151,10 @@ def test_scores_cover_odd_and_empty_tables(docs, labels):
         assert score(docs.limit(0), labels).count() == 0
     for job in (fingerprints.fingerprint_edits, simhash.near_duplicates, pii.find_personal_data, exact_dedup.exact_groups):
         assert job(docs.limit(0)).count() == 0
+
+
+def test_compiled_rules_score_as_counted_by_hand(spark):
+    rules = [(((0, 1.0, True), (1, 5.0, False)), 2.0), (((1, 5.0, True),), -3.0)]
+    rows = spark.createDataFrame([([2.0, 5.0],), ([1.0, 5.0],), ([2.0, 6.0],)], "x array<double>")
+    found = [r[0] for r in rows.select(quality.RuleEnsemble(0.5, rules).score(F.col("x"))).collect()]
+    assert np.allclose(found, 1 / (1 + np.exp(-np.array([2.5, 0.5, -2.5]))))
