@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.llm.common import documents_at, fold, labelled_sample, labels_at, text_of
-from feedscope.llm.quality import lasso_logistic
 
 #: At most this many labelled documents train the lexicon and the weights.
 TRAINING_ROWS = 20_000
@@ -35,6 +34,10 @@ REPORTS = {"said", "says", "called", "calls", "wrote", "quoted", "claimed"}
 NEGATION_REACH = 3
 CLAUSE = re.compile(r"[.;:!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
+#: Log odds of a text without matches, and of one with a plain or aimed match, before any label is seen.
+PRIOR_CLEAN, PRIOR_MATCH = -2.0, 1.0
+#: What a negated or reported match adds before any label is seen.
+PRIOR_EXCUSED = 0.5
 PATTERNS = ["insult", "aimed insult", "negated insult", "reported insult", "threat", "aimed threat", "negated threat", "reported threat"]
 
 
@@ -77,6 +80,37 @@ def learned_insults(sample: DataFrame) -> set[str]:
     return INSULTS | {r["word"] for r in found.select("word").collect()}
 
 
+def weights_near_prior(x: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> tuple[float, np.ndarray]:
+    """Intercept and pattern weights from ``n`` texts of each row of ``x``, ``toxic`` of them toxic.
+
+    Weights have a normal prior, so a pattern that no text holds keeps its
+    prior weight: a plain or aimed match alone reaches PRIOR_MATCH however
+    rare toxic texts are.
+    """
+    clean = ~x.any(axis=1)
+    share = (toxic[clean].sum() + 1 / (1 + np.exp(-PRIOR_CLEAN))) / (n[clean].sum() + 1)
+    base = np.log(share / (1 - share))
+    match = max(PRIOR_MATCH - base, PRIOR_EXCUSED)
+    prior = np.array([base, *[match, match, PRIOR_EXCUSED, PRIOR_EXCUSED] * 2])
+    z = np.column_stack([np.ones(len(x)), x])
+
+    def loss(weights: np.ndarray) -> float:
+        total = z @ weights
+        return float((n * np.logaddexp(0, total) - toxic * total).sum() + ((weights - prior) ** 2).sum() / 2)
+
+    weights = prior
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-z @ weights))
+        slope = z.T @ (n * p - toxic) + weights - prior
+        step = np.linalg.solve(z.T @ (z * (n * p * (1 - p))[:, None]) + np.eye(len(prior)), slope)
+        while loss(weights - step) > loss(weights) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        weights = weights - step
+        if np.abs(step).max() <= 1e-9:
+            break
+    return float(weights[0]), weights[1:]
+
+
 def train_grammar(sample: DataFrame) -> tuple[set[str], float, np.ndarray]:
     """Lexicon, intercept and pattern weights from (text, label) rows of a bounded sample."""
     insults = learned_insults(sample)
@@ -87,12 +121,9 @@ def train_grammar(sample: DataFrame) -> tuple[set[str], float, np.ndarray]:
             yield pd.DataFrame({"x": found, "label": batch["label"]})
 
     rows = sample.select("text", "label").mapInPandas(count, "x array<int>, label double")
-    rows = rows.groupBy("x", "label").count().orderBy("x", "label").collect()
-    if not rows:
-        return insults, -2.0, np.array([3.0, 3.0, 0.5, 0.5] * 2)
-    x = np.repeat([r["x"] for r in rows], [r["count"] for r in rows], axis=0).astype(float)
-    y = np.repeat([r["label"] for r in rows], [r["count"] for r in rows])
-    return insults, *lasso_logistic(x, y, 0.0001, steps=1500)
+    rows = rows.groupBy("x").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).orderBy("x").collect()
+    x = np.array([r["x"] for r in rows], float).reshape(-1, len(PATTERNS))
+    return insults, *weights_near_prior(x, np.array([r["toxic"] for r in rows], float), np.array([r["n"] for r in rows], float))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -144,6 +144,16 @@ def test_negated_and_reported_insults_are_told_apart():
     assert [toxicity.clause_matches(c.split(), toxicity.INSULTS) for c in clauses] == [[1], [0], [2], [3]]
 
 
+def test_patterns_without_labelled_texts_keep_their_prior_weight():
+    x = np.zeros((2, 8))
+    x[1, 1] = 1
+    intercept, weights = toxicity.weights_near_prior(x, np.array([40.0, 300.0]), np.array([3500.0, 300.0]))
+    assert intercept < -4 and intercept + weights[1] > 3
+    assert np.allclose(intercept + weights[[0, 4, 5]], 1, atol=0.1) and np.allclose(weights[[2, 3, 6, 7]], 0.5)
+    empty = toxicity.weights_near_prior(np.zeros((0, 8)), np.zeros(0), np.zeros(0))
+    assert np.allclose([empty[0], *empty[1]], [-2, 3, 3, 0.5, 0.5, 3, 3, 0.5, 0.5])
+
+
 def test_scores_cover_odd_and_empty_tables(docs, labels):
     for score in (quality.score_quality, toxicity.score_toxicity):
         rows = score(docs, labels).collect()
