@@ -64,8 +64,8 @@ def numbered(df: DataFrame, key: str, part: str, out: str) -> DataFrame:
     )
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int, rows: int) -> DataFrame:
-    """Texts with a 0/1 label for training: (doc_id, text, label), at most ``rows`` labelled ids.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int, rows: int | None = None) -> DataFrame:
+    """Texts with a 0/1 label for training: (doc_id, text, label), at most ``rows`` labelled ids if given.
 
     Ids are taken in hash order from those outside the held-out fold.  An id
     with several labels counts with the largest.
@@ -75,10 +75,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int,
         .where(fold(F.col("doc_id"), folds) != held_out)
         .groupBy("doc_id")
         .agg(F.max(label).cast("double").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(rows)
     )
-    return docs.select("doc_id", text_of(docs).alias("text")).join(F.broadcast(ids), "doc_id")
+    if rows is not None:
+        ids = F.broadcast(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    return docs.select("doc_id", text_of(docs).alias("text")).join(ids, "doc_id")
 
 
 def fold(doc_id: Column, folds: int) -> Column:

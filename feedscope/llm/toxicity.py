@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,13 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.llm.common import documents_at, fold, labelled_sample, labels_at, text_of
+from feedscope.llm.common import documents_at, fold, labelled_sample, labels_at, stored, text_of
 
-#: At most this many labelled documents train the lexicon and the weights.
+#: At most this many labelled documents train the pattern weights; the lexicon is learned from all.
 TRAINING_ROWS = 20_000
 FOLDS, HELD_OUT = 5, 0
-#: A learned insult occurs in this many toxic texts at least, and in this share of texts that are toxic.
-LEAST_TEXTS, LEAST_SHARE = 8, 0.7
+#: At least this share of a learned insult's texts is toxic, after adding PRIOR_TEXTS texts with the share of all texts.
+LEAST_SHARE, PRIOR_TEXTS = 0.8, 1
 INSULTS = {"idiot", "idiots", "stupid", "moron", "morons", "scum", "loser", "losers", "pathetic", "worthless"}
 THREATS = {"kill", "hurt", "destroy", "beat", "strangle", "shoot"}
 TARGETS = {"you", "your", "youre", "he", "she", "they", "them", "him", "her", "these", "those"}
@@ -71,12 +72,28 @@ def text_matches(text: str, insults: set[str]) -> list[int]:
     return counts
 
 
-def learned_insults(sample: DataFrame) -> set[str]:
+def learned_insults(labelled: DataFrame) -> set[str]:
     """Words whose texts are mostly toxic, besides the seed list."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
-    counts = sample.select("label", F.explode(words).alias("word")).groupBy("word")
-    counts = counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
-    found = counts.where((F.col("toxic") >= LEAST_TEXTS) & (F.col("toxic") >= LEAST_SHARE * F.col("n")))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts, toxic = Counter(), Counter()
+            for text, label in zip(batch["text"], batch["label"]):
+                words = set(WORD.findall(text.lower()))
+                texts.update(words)
+                if label:
+                    toxic.update(words)
+            # The empty word stands for all texts.
+            texts[""], toxic[""] = len(batch), int(batch["label"].sum())
+            yield pd.DataFrame({"word": list(texts), "toxic": [toxic[w] for w in texts], "n": list(texts.values())})
+
+    counts = labelled.select("text", "label").mapInPandas(count, "word string, toxic bigint, n bigint")
+    counts = stored(counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).where("toxic > 0"))
+    every = counts.where("word = ''").first()
+    if every is None:
+        return INSULTS
+    share = (F.col("toxic") + PRIOR_TEXTS * every["toxic"] / every["n"]) / (F.col("n") + PRIOR_TEXTS)
+    found = counts.where((F.col("word") != "") & (share >= LEAST_SHARE))
     return INSULTS | {r["word"] for r in found.select("word").collect()}
 
 
@@ -111,9 +128,8 @@ def weights_near_prior(x: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> tuple
     return float(weights[0]), weights[1:]
 
 
-def train_grammar(sample: DataFrame) -> tuple[set[str], float, np.ndarray]:
-    """Lexicon, intercept and pattern weights from (text, label) rows of a bounded sample."""
-    insults = learned_insults(sample)
+def train_grammar(sample: DataFrame, insults: set[str]) -> tuple[float, np.ndarray]:
+    """Intercept and pattern weights from (text, label) rows of a bounded sample."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -123,7 +139,7 @@ def train_grammar(sample: DataFrame) -> tuple[set[str], float, np.ndarray]:
     rows = sample.select("text", "label").mapInPandas(count, "x array<int>, label double")
     rows = rows.groupBy("x").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).orderBy("x").collect()
     x = np.array([r["x"] for r in rows], float).reshape(-1, len(PATTERNS))
-    return insults, *weights_near_prior(x, np.array([r["toxic"] for r in rows], float), np.array([r["n"] for r in rows], float))
+    return weights_near_prior(x, np.array([r["toxic"] for r in rows], float), np.array([r["n"] for r in rows], float))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -134,7 +150,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     score of a text without matches; repeated rows are all returned; extra
     columns are ignored; an empty table gives an empty result.
     """
-    insults, intercept, weights = train_grammar(labelled_sample(docs, labels, "toxic", FOLDS, HELD_OUT, TRAINING_ROWS))
+    insults = learned_insults(labelled_sample(docs, labels, "toxic", FOLDS, HELD_OUT))
+    intercept, weights = train_grammar(labelled_sample(docs, labels, "toxic", FOLDS, HELD_OUT, TRAINING_ROWS), insults)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

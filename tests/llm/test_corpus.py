@@ -154,6 +154,13 @@ def test_patterns_without_labelled_texts_keep_their_prior_weight():
     assert np.allclose([empty[0], *empty[1]], [-2, 3, 3, 0.5, 0.5, 3, 3, 0.5, 0.5])
 
 
+def test_rare_insults_are_learned(spark):
+    # Invented words; "zorgel" is in four toxic texts only, "common" in toxic and clean ones alike.
+    rows = [(f"common zorgel a{'b' * i}", 1.0) for i in range(4)] + [(f"common c{'d' * i}", 0.0) for i in range(36)]
+    labelled = spark.createDataFrame(rows, "text string, label double")
+    assert toxicity.learned_insults(labelled) == toxicity.INSULTS | {"zorgel"}
+
+
 def test_scores_cover_odd_and_empty_tables(docs, labels):
     for score in (quality.score_quality, toxicity.score_toxicity):
         rows = score(docs, labels).collect()
