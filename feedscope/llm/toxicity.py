@@ -29,12 +29,16 @@ LEAST_SHARE, PRIOR_TEXTS = 0.8, 1
 INSULTS = {"idiot", "idiots", "stupid", "moron", "morons", "scum", "loser", "losers", "pathetic", "worthless"}
 THREATS = {"kill", "hurt", "destroy", "beat", "strangle", "shoot"}
 TARGETS = {"you", "your", "youre", "he", "she", "they", "them", "him", "her", "these", "those"}
-NEGATIONS = {"not", "never", "no", "isnt", "arent", "dont", "nobody"}
+NEGATIONS = {"not", "never", "no", "nobody", "cannot", "aint", "arent", "cant", "couldnt", "didnt", "doesnt", "dont", "hadnt", "hasnt"}
+NEGATIONS |= {"havent", "isnt", "mustnt", "neednt", "shouldnt", "wasnt", "werent", "wont", "wouldnt"}
 REPORTS = {"said", "says", "called", "calls", "wrote", "quoted", "claimed"}
 #: Words after which a negation no longer reaches.
 NEGATION_REACH = 3
-CLAUSE = re.compile(r"[.;:!?\n]+")
+#: Ends of clauses; what follows a colon is still reported if the clause before it was.
+CLAUSE = re.compile(r"([.;:!?\n]+)")
 WORD = re.compile(r"[^\W\d_]+")
+#: Only negations are joined: "l'idiot" and "you're" are two words each.
+CONTRACTION = re.compile(r"(?<=n)['\u2019]t\b")
 #: Log odds of a text without matches, and of one with a plain or aimed match, before any label is seen.
 PRIOR_CLEAN, PRIOR_MATCH = -2.0, 1.0
 #: What a negated or reported match adds before any label is seen.
@@ -42,12 +46,13 @@ PRIOR_EXCUSED = 0.5
 PATTERNS = ["insult", "aimed insult", "negated insult", "reported insult", "threat", "aimed threat", "negated threat", "reported threat"]
 
 
-def clause_matches(words: list[str], insults: set[str]) -> list[int]:
+def clause_matches(words: list[str], insults: set[str], reported: bool = False) -> list[int]:
     """Patterns matched in one clause, one for each insult or threat.
 
-    The state is (words the negation still reaches, reported, target seen).
+    The state is (words the negation still reaches, reported, target seen);
+    ``reported`` says whether the clause opens as reported speech.
     """
-    negated, reported, aimed, found = 0, False, any(w in TARGETS for w in words), []
+    negated, aimed, found = 0, any(w in TARGETS for w in words), []
     for word in words:
         if word in insults or word in THREATS:
             kind = 3 if reported else 2 if negated else 1 if aimed else 0
@@ -57,18 +62,26 @@ def clause_matches(words: list[str], insults: set[str]) -> list[int]:
     return found
 
 
+def lowered(text: str) -> str:
+    """Lower-case text with "isn't" written as "isnt"."""
+    return CONTRACTION.sub("t", text.lower())
+
+
 def text_matches(text: str, insults: set[str]) -> list[int]:
     """How often each pattern matches in the whole text."""
     counts = [0] * len(PATTERNS)
-    lower = text.lower()
+    lower = lowered(text)
     wanted = insults | THREATS
     if wanted.isdisjoint(WORD.findall(lower)):
         return counts
-    for clause in CLAUSE.split(lower):
+    parts, reported = CLAUSE.split(lower), False
+    for clause, end in zip(parts[::2], [*parts[1::2], ""]):
         words = WORD.findall(clause)
         if not wanted.isdisjoint(words):
-            for pattern in clause_matches(words, insults):
+            for pattern in clause_matches(words, insults, reported):
                 counts[pattern] += 1
+        if words or ":" in end:
+            reported = ":" in end and (reported or not REPORTS.isdisjoint(words))
     return counts
 
 
@@ -79,7 +92,7 @@ def learned_insults(labelled: DataFrame) -> set[str]:
         for batch in batches:
             texts, toxic = Counter(), Counter()
             for text, label in zip(batch["text"], batch["label"]):
-                words = set(WORD.findall(text.lower()))
+                words = set(WORD.findall(lowered(text)))
                 texts.update(words)
                 if label:
                     toxic.update(words)

@@ -144,6 +144,21 @@ def test_negated_and_reported_insults_are_told_apart():
     assert [toxicity.clause_matches(c.split(), toxicity.INSULTS) for c in clauses] == [[1], [0], [2], [3]]
 
 
+def test_contractions_negate_and_colons_keep_reported_speech():
+    # Sentences made up for the test.
+    expected = {
+        "He isn't an idiot": "negated insult",
+        "I don\u2019t want to hurt anybody": "negated threat",
+        'She said: "you idiot"': "reported insult",
+        "She said:\n you idiot": "reported insult",
+        "She said hello. Listen: you idiot": "aimed insult",
+        "You're an idiot": "aimed insult",
+    }
+    for text, pattern in expected.items():
+        counts = toxicity.text_matches(text, toxicity.INSULTS)
+        assert [p for p, n in zip(toxicity.PATTERNS, counts) if n] == [pattern], text
+
+
 def test_patterns_without_labelled_texts_keep_their_prior_weight():
     x = np.zeros((2, 8))
     x[1, 1] = 1
