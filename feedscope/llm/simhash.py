@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.llm.common import documents_at, stored, text_of
@@ -181,34 +181,58 @@ def components(links: DataFrame) -> DataFrame:
         seen = now
 
 
-def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, limit: int = MAX_BITS) -> DataFrame:
-    """One row per document: its fingerprint and the smallest doc_id linked to it, directly or through others.
+def row_key(docs: DataFrame) -> Column:
+    """Digest of id and text; ids may repeat with different texts."""
+    return F.md5(F.concat(F.coalesce(docs["doc_id"].cast("long").cast("string"), F.lit("")), F.lit(":"), text_of(docs)))
 
-    Texts without words (NULL ones too) have fingerprint zero and link like any
-    other.  Repeated rows are all returned.  Rows with a NULL id take part
-    only through equal fingerprints.  Extra columns are ignored; an empty
-    table gives an empty result.
+
+def linked_rows(docs: DataFrame, words: int, limit: int) -> DataFrame:
+    """(doc_id, code, row, first) for each document; ``first`` is the first row of its near-duplicate group.
+
+    Fingerprints are the nodes that links join.  Rows are ordered by doc_id,
+    NULL last, then by fingerprint and key.
     """
 
     def prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             codes = np.array([simhash(t, words) for t in batch["text"]], np.uint64).view(np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "code": codes})
-
-    texts = docs.select(F.col("doc_id").cast("long"), text_of(docs).alias("text"))
-    rows = stored(texts.mapInPandas(prints, "doc_id bigint, code bigint"))
-    codes = rows.groupBy("code").agg(F.min("doc_id").alias("id"))
-    found = components(block_links(codes.where("id IS NOT NULL"), limit))
-    classes = codes.join(found, "id", "left").select("code", F.coalesce("component_id", "id").alias("component_id"))
-    return rows.join(classes, "code").select(
-        "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id"
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "code": codes, "row": batch["row"]})
+
+    texts = docs.select(F.col("doc_id").cast("long"), text_of(docs).alias("text"), row_key(docs).alias("row"))
+    rows = stored(texts.mapInPandas(prints, "doc_id bigint, code bigint, row string"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "code", "row")
+    codes = rows.groupBy("code").agg(F.min(order).alias("first"))
+    found = components(block_links(codes.select(F.col("code").alias("id"), "code"), limit))
+    classes = codes.join(found.withColumnRenamed("id", "code"), "code", "left")
+    classes = classes.select("code", "first", F.coalesce("component_id", "code").alias("component"))
+    firsts = classes.groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(classes.select("code", "component").join(firsts, "component").drop("component"), "code")
+
+
+def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, limit: int = MAX_BITS) -> DataFrame:
+    """One row per document: its fingerprint and the smallest doc_id linked to it, directly or through others.
+
+    Texts without words (NULL ones too) have fingerprint zero and link like any
+    other.  Repeated rows are all returned.  Rows with a NULL id link like any
+    other; a group without any id has a NULL component_id.  Extra columns are
+    ignored; an empty table gives an empty result.
+    """
+    return linked_rows(docs, words, limit).select(
+        "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id")
     )
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id."""
-    gone = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each near-duplicate group, the one with the smallest id; NULL ids come last."""
+    rows = stored(linked_rows(docs, SHINGLE_WORDS, MAX_BITS).select("row", (F.col("row") != F.col("first.row")).alias("gone")))
+    gone = rows.where("gone").select("row").distinct()
+    kept = docs.join(gone, row_key(docs) == gone["row"], "left_anti")
+    repeated = rows.where("NOT gone").groupBy("row").count().where("count > 1").select("row")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, row_key(kept) == repeated["row"], "left_anti")
+    again = kept.withColumn("_row", row_key(kept)).join(repeated.withColumnRenamed("row", "_row"), "_row", "left_semi")
+    return once.unionByName(again.dropDuplicates(["_row"]).drop("_row"))
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

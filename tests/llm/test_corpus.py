@@ -89,6 +89,14 @@ def test_near_duplicates_group_equal_texts_and_keep_columns(docs):
     assert simhash.drop_near_copies(docs).columns == docs.columns
 
 
+def test_near_copies_leave_one_row_of_each_group_where_ids_repeat_or_lack(spark):
+    a, b, c = ("alpha beta gamma delta " * 9, "one two three four five " * 9, "red green blue white " * 9)
+    rows = [(7, a), (7, b), (3, b.upper()), (None, b + " "), (None, c), (None, c.upper()), (5, "x y"), (5, "x y")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [(r.doc_id, r.text.lower()) for r in simhash.drop_near_copies(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(7, a), (3, b), (None, c), (5, "x y")], key=str)
+
+
 @pytest.mark.parametrize("weak", [False, True])
 def test_exact_groups_survive_hash_collisions(docs, weak):
     def one_hash(text):
