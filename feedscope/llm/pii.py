@@ -1,8 +1,8 @@
-"""Personal data in texts: fixed patterns, and credentials found by weak supervision.
+"""Personal data in texts: fixed patterns, and what weak supervision finds.
 
 E-mail addresses, IP addresses, card and phone numbers follow fixed patterns
-with checks.  For credentials no labels exist, so a regex, a gazetteer and
-context labelers vote on candidate spans.  Expectation-maximisation over the
+with checks.  For credentials, names, postal addresses and national ids no
+labels exist, so regex, gazetteer and context labelers vote on candidate spans.  Expectation-maximisation over the
 counts of all vote patterns estimates how reliable each labeler is, and its
 posteriors train the span classifier that decides.
 """
@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.llm.common import documents_at, text_of
+from feedscope.llm.pii_candidates import address_votes, id_votes, name_votes
 
-KINDS = ["email", "ip", "card", "phone", "secret"]
+KINDS = ["email", "ip", "card", "phone", "secret", "name", "address", "id"]
 #: A run of characters is taken whole, so a long text is read once.
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
 IP = re.compile(r"([0-9]++)(?:\.([0-9]++)\.([0-9]++)\.([0-9]++))?")
@@ -31,6 +32,8 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+
 KEY_OPENINGS = ("AKIA", "ASIA", "ghp_", "gho_", "sk-", "sk_", "pk_", "xox", "eyJ", "AIza")
 KEY_WORDS = re.compile(r"(?:key|token|secret|passw(?:or)?d|credential|auth)\W{0,6}$", re.I)
 ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
+#: Any value given to a key word, however short.
+KEYED = re.compile(r"(?<![A-Za-z])(?:api[_-]?key|key|token|secret|passw(?:or)?d|passwort|credentials?)[\"']?\s{0,3}([=:])\s{0,3}([\"']?)([^\s\"'<>,;]{4,})", re.I)
 
 
 def luhn(digits: str) -> bool:
@@ -64,23 +67,48 @@ def secret_votes(text: str) -> list[tuple[int, int, int]]:
         mixed = len(re.findall(r"[A-Za-z][0-9]|[0-9][A-Za-z]", value)) >= 4
         votes = (mixed, value.startswith(KEY_OPENINGS), bool(KEY_WORDS.search(before)), bool(ASSIGNED.search(before)))
         found.append((sum(v << i for i, v in enumerate(votes)), *m.span()))
-    return found
+    taken = {start for _, start, _ in found}
+    lower = text.lower()
+    for m in KEYED.finditer(text) if any(w in lower for w in ("key", "token", "secret", "passw", "credential")) else ():
+        value = m[3].rstrip(".!?)")
+        if m.start(3) not in taken and len(value) >= 4:
+            mixed = re.search("[0-9]", value) is not None and re.search("[A-Za-z]", value) is not None
+            # After a colon, a plain word may be prose.
+            assigned = m[1] == "=" or m[2] != "" or mixed
+            found.append((mixed | value.startswith(KEY_OPENINGS) << 1 | 4 | assigned << 3, m.start(3), m.start(3) + len(value)))
+    return sorted(found, key=lambda f: f[1])
 
 
 LABELERS = 4
+#: Labelers of names, addresses and ids; two of them must agree, as each alone errs often.
+OTHER_LABELERS, LEAST_VOTES = 3, 2
+
+
+def candidate_votes(text: str) -> list[tuple[int, int, int]]:
+    """(votes, start, end) of all candidates, by kind; the votes' bits from LABELERS on tell the kind, 0 for credentials."""
+    others = [name_votes(text), address_votes(text), id_votes(text)]
+    return secret_votes(text) + [(k << LABELERS | v, a, b) for k, found in enumerate(others, 1) for v, a, b in found]
 
 
 def classifier_from_votes(counts: dict[int, int], rounds: int = 200) -> set[int]:
-    """Vote patterns that the trained span classifier accepts.
+    """Vote patterns that the trained span classifiers accept, one classifier for each kind.
 
     ``counts`` says how often each pattern occurs over the whole corpus.
     """
-    if not counts:
-        return set()
+    accepted = set()
+    for kind in {p >> LABELERS for p in counts}:
+        own = {p & (1 << LABELERS) - 1: n for p, n in counts.items() if p >> LABELERS == kind}
+        found = kind_from_votes(own, OTHER_LABELERS if kind else LABELERS, rounds)
+        accepted |= {kind << LABELERS | p for p in found if not kind or p.bit_count() >= LEAST_VOTES}
+    return accepted
+
+
+def kind_from_votes(counts: dict[int, int], labelers: int, rounds: int) -> set[int]:
+    """Accepted vote patterns of one kind."""
     patterns = np.array(sorted(counts))
-    votes = (patterns[:, None] >> np.arange(LABELERS) & 1).astype(float)
+    votes = (patterns[:, None] >> np.arange(labelers) & 1).astype(float)
     n = np.array([counts[p] for p in sorted(counts)], float)
-    share, hit, false = 0.5, np.full(LABELERS, 0.8), np.full(LABELERS, 0.1)
+    share, hit, false = 0.5, np.full(labelers, 0.8), np.full(labelers, 0.1)
     for _ in range(rounds):
         yes = share * np.prod(np.where(votes == 1, hit, 1 - hit), axis=1)
         no = (1 - share) * np.prod(np.where(votes == 1, false, 1 - false), axis=1)
@@ -89,18 +117,18 @@ def classifier_from_votes(counts: dict[int, int], rounds: int = 200) -> set[int]
         share = ((n * posterior).sum() + 1) / (n.sum() + 2)
         hit = ((n * posterior) @ votes + 8) / ((n * posterior).sum() + 10)
         false = ((n * (1 - posterior)) @ votes + 1) / ((n * (1 - posterior)).sum() + 10)
-    x, weights = np.column_stack([np.ones(len(votes)), votes]), np.zeros(LABELERS + 1)
+    x, weights = np.column_stack([np.ones(len(votes)), votes]), np.zeros(labelers + 1)
     for _ in range(2000):
         weights -= 0.5 * (x.T @ (n * (1 / (1 + np.exp(-x @ weights)) - posterior)) / n.sum() + 1e-4 * weights)
     return {int(p) for p, z in zip(patterns, x @ weights) if z > 0 and p}
 
 
 def accepted_votes(docs: DataFrame) -> set[int]:
-    """Train the span classifier on the candidates of all texts; at most 16 counts reach the driver."""
+    """Train the span classifier on the candidates of all texts; at most 16 counts a kind reach the driver."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            votes = pd.Series([v for t in batch["text"] for v, _, _ in secret_votes(t)], dtype="int64")
+            votes = pd.Series([v for t in batch["text"] for v, _, _ in candidate_votes(t)], dtype="int64")
             found = votes.value_counts()
             yield pd.DataFrame({"votes": found.index, "n": found.to_numpy()})
 
@@ -109,8 +137,8 @@ def accepted_votes(docs: DataFrame) -> set[int]:
 
 
 def all_spans(text: str, accepted: set[int]) -> list[tuple[int, int, int]]:
-    """The fixed patterns' spans and the accepted credentials, by kind and then start."""
-    return base_spans(text) + [(4, a, b) for votes, a, b in secret_votes(text) if votes in accepted]
+    """The fixed patterns' spans and the accepted candidates, by kind and then start."""
+    return base_spans(text) + [(4 + (votes >> LABELERS), a, b) for votes, a, b in candidate_votes(text) if votes in accepted]
 
 
 def written(spans: list[tuple[int, int, int]]) -> str:

@@ -140,6 +140,20 @@ def test_personal_data_is_found_and_masked():
     assert pii.masked(text, accepted) == 'Call <phone>, <email>, 300.1.1.1, <card>; token = "<secret>"'
 
 
+def test_names_addresses_ids_and_short_passwords_are_masked(spark):
+    # People, addresses, numbers and passwords are made up for the test.
+    texts = {
+        'The password = "hunter2" is old.': 'The password = "<secret>" is old.',
+        "Yesterday Anna Schmidt called Mr. Miller.": "Yesterday <name> called Mr. <name>.",
+        "Send it to 12 Green Hill Road today.": "Send it to <address> today.",
+        "Er wohnt Lindenstra\u00dfe 5.": "Er wohnt <address>.",
+        "My SSN is 123-45-6789, DNI 12345678Z.": "My SSN is <id>, DNI <id>.",
+        "The Green Door and the monkey: banana.": "The Green Door and the monkey: banana.",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.text for r in pii.mask_personal_data(docs).collect()} == dict(enumerate(texts.values()))
+
+
 def test_url_lists_apply_as_of_the_fetch(spark):
     captures = spark.sql("SELECT 'http://a.bad.example/x' url, explode(array(timestamp'2024-01-05', timestamp'2024-03-05', timestamp'2024-05-05', NULL)) fetched_at")
     entries = spark.sql("SELECT * FROM VALUES ('bad.example', true, timestamp'2024-02-01'), ('bad.example', false, timestamp'2024-05-05') t(host, listed, since)")
