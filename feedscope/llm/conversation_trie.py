@@ -24,7 +24,7 @@ from feedscope.llm.common import stored
 #: Bytes of a turn id: the text's length in code points, then a digest of role and text.
 LENGTH_BYTES, TURN_BYTES = 4, 20
 #: A container with more rows than this bursts.
-CONTAINER_ROWS = 20_000
+CONTAINER_ROWS = 500
 #: Equal conversations are listed in rows of at most 2 ** ID_BITS ids.
 ID_BITS = 12
 NODE = "conv_id bigint, depth bigint, parent_conv_id bigint, n_convs bigint, n_children bigint, n_leaves bigint, saved_tokens bigint, ends_sha256 string"

@@ -42,7 +42,7 @@ def table(spark, conversations):
     return spark.createDataFrame(rows, SCHEMA), ids
 
 
-@pytest.mark.parametrize("container_rows", [3, 20_000])
+@pytest.mark.parametrize("container_rows", [3, 500])
 def test_equals_plain_trie(spark, container_rows):
     rng = random.Random(7)
     said = [("user", "hi"), ("assistant", "hi"), ("user", ""), ("user", "漢字 ok"), ("user", "a longer turn")]
