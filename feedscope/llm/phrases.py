@@ -4,15 +4,16 @@ Each task counts phrases in a trie of word ids whose lower parts are hash
 containers.  A full trie is written out subtree by subtree, each a run sorted
 by phrase, and Spark merges the runs in the partition of their first two words.
 
-Words and word pairs are counted first.  A longer phrase cannot be frequent
-unless all its pairs are, so the second count skips the others.  The frequent
-pairs reach the tasks as one bitmap of fixed size; pairs that share a bit only
-cause some phrases to be counted in vain.
+A phrase cannot be frequent unless all its word pairs are.  So a first pass
+adds up all pairs in a table of hash buckets, of fixed size, and the trie takes
+only phrases whose pairs fall in full buckets.  Rare pairs in one bucket may
+fill it together; then they are counted in vain, and the exact counts drop them.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,37 +28,55 @@ LONGEST = 4
 TRIE_PHRASES = 600_000
 #: A container with more phrases than this bursts into one for each next word.
 CONTAINER_PHRASES = 2_000
-#: Bits of the bitmap of frequent pairs, a power of two: 16 MB.
-PAIR_BITS = 1 << 27
-#: Bits that one bitmap of Spark's aggregate holds.
-BITMAP = 32_768
-#: Ends of pieces become line breaks and tabs become spaces; both are ASCII, so UTF-8 bytes can be mapped.
-BYTES = bytes.maketrans((UPPER + "\t.,;:!?\r\x0b\x0c").encode(), (LOWER + " " + "\n" * 9).encode())
 #: Phrases in one batch of a run on its way to Spark.
 BATCH_ROWS = 50_000
+#: Buckets of word pairs, in blocks that travel as one row; a bucket counts up to 255.
+BUCKET_BITS, BLOCK_BITS, FULL = 24, 16, 255
+#: A task adds pairs to its buckets at this many.
+PAIRS_AT_ONCE = 1_000_000
+#: Odd factors that spread pairs over the buckets.
+FIRST, SECOND, LANGUAGE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
+#: Ends of pieces become line breaks and tabs become spaces; all are ASCII, so UTF-8 bytes can be mapped.
+BYTES = bytes.maketrans((UPPER + "\t.,;:!?\r\x0b\x0c").encode(), (LOWER + " " + "\n" * 9).encode())
 
 
 class WordIds(dict):
-    """Ids of a task's words, given when a word is first seen; ``words`` lists the words by id."""
+    """Ids of a task's words, given when a word is first seen; id 0 is the end of a piece."""
 
     def __init__(self) -> None:
-        self.words = []
+        self.words, self.hashes = [b"\n"], np.zeros(1, np.uint64)
+        self[b"\n"] = 0
 
     def __missing__(self, word: bytes) -> int:
         self[word] = at = len(self)
         self.words.append(word)
         return at
 
+    def of(self, text: bytes) -> list[int]:
+        """Ids of a text's words, with the ends of its pieces."""
+        ids = list(map(self.__getitem__, filter(None, text.translate(BYTES).replace(b"\n", b" \n ").split(b" "))))
+        new = self.words[len(self.hashes) :]
+        if new:
+            self.hashes = np.append(self.hashes, np.array([zlib.crc32(w) for w in new], np.uint64))
+        return ids
+
+    def pairs(self, lang: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each word and its successor: whether they are in one piece, and their bucket."""
+        hashes = self.hashes[ids]
+        mixed = hashes[:-1] * FIRST + hashes[1:] * SECOND + np.uint64(zlib.crc32(lang.encode())) * LANGUAGE
+        mixed ^= mixed >> np.uint64(29)
+        return (ids[:-1] > 0) & (ids[1:] > 0), (mixed * FIRST >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
 
 class Burst(dict):
     """Trie node: next word id to a node or container; None to the count of the phrase that ends here."""
 
 
 class PhraseTrie:
-    """Counts of phrases, given as tuples of word ids."""
+    """Counts of words, and of phrases given as tuples of word ids."""
 
     def __init__(self) -> None:
-        self.root, self.size = Burst(), 0
+        self.words, self.root, self.size = Counter(), Burst(), 0
 
     def add(self, phrase: tuple[int, ...]) -> None:
         node = self.root
@@ -91,9 +110,9 @@ class PhraseTrie:
         return node
 
     def runs(self, words: list[bytes]) -> Iterator[list[tuple[bytes, int]]]:
-        """Each first word's phrases and counts, sorted by phrase."""
-        for first, subtree in self.root.items():
-            found, open_nodes = [], [(words[first], subtree)]
+        """Each first word and its phrases with their counts, sorted by phrase."""
+        for first, n in self.words.items():
+            found, open_nodes = [(words[first], n)], [(words[first], self.root.get(first, {}))]
             while open_nodes:
                 start, node = open_nodes.pop()
                 for key, n in node.items():
@@ -107,56 +126,68 @@ class PhraseTrie:
             yield found
 
 
-class ShortPhrases:
-    """Words and word pairs of a piece."""
-
-    def of(self, lang: str, ids: tuple[int, ...], words: list[bytes]) -> Iterator[tuple[int, ...]]:
-        yield from zip(ids)
-        yield from zip(ids, ids[1:])
+def rows_of(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_of(docs).cast("binary").alias("text"))
 
-    def forget(self) -> None:
-        """Called when word ids change their meaning."""
 
+def full_buckets(docs: DataFrame, least: int) -> bytes:
+    """A bit for each bucket, set if at least ``least`` pairs of the corpus fall in it."""
 
-class LongPhrases:
-    """Phrases of three and more words of a piece whose pairs are all marked in a bitmap."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, table, waiting, n = WordIds(), np.zeros(1 << BUCKET_BITS, np.uint8), [], 0
 
-    def __init__(self, bitmap: bytes) -> None:
-        self.bitmap, self.known = bitmap, {}
+        def add() -> None:
+            at, times = np.unique(np.concatenate(waiting), return_counts=True)
+            table[at] = np.minimum(table[at] + times, FULL)
 
-    def marked(self, lang: str, first: bytes, second: bytes) -> bool:
-        bit = zlib.crc32(b" ".join([lang.encode(), first, second])) % PAIR_BITS
-        return bool(self.bitmap[bit >> 3] >> (bit & 7) & 1)
+        for batch in batches:
+            for lang, text in zip(batch["lang"], batch["text"]):
+                inside, buckets = ids.pairs(lang, np.array(ids.of(text), np.int64))
+                waiting.append(buckets[inside])
+                n += len(buckets)
+                if n > PAIRS_AT_ONCE:
+                    add()
+                    waiting, n = [], 0
+                if len(ids) > TRIE_PHRASES:
+                    ids = WordIds()
+        if waiting:
+            add()
+        for block, counts in enumerate(table.reshape(-1, 1 << BLOCK_BITS)):
+            at = np.flatnonzero(counts)
+            if len(at):
+                yield pd.DataFrame({"block": [block], "at": [at.astype(np.uint16).tobytes()], "n": [counts[at].tobytes()]})
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = {}
+        for batch in batches:
+            for block, at, n in zip(batch["block"], batch["at"], batch["n"]):
+                total = totals.setdefault(block, np.zeros(1 << BLOCK_BITS, np.int64))
+                total[np.frombuffer(at, np.uint16)] += np.frombuffer(n, np.uint8)
+        for block, total in totals.items():
+            yield pd.DataFrame({"block": [block], "bits": [np.packbits(total >= min(least, FULL)).tobytes()]})
 
-    def of(self, lang: str, ids: tuple[int, ...], words: list[bytes]) -> Iterator[tuple[int, ...]]:
-        if len(ids) < 3:
-            return
-        known, run = self.known.setdefault(lang, {}), 1
-        for end, pair in enumerate(zip(ids, ids[1:]), 2):
-            if pair not in known:
-                if len(known) > TRIE_PHRASES:
-                    known.clear()
-                known[pair] = self.marked(lang, words[pair[0]], words[pair[1]])
-            run = run + 1 if known[pair] else 1
-            for length in range(3, min(run, LONGEST) + 1):
-                yield ids[end - length : end]
+    parts = rows_of(docs).mapInPandas(count, "block int, at binary, n binary").repartition("block")
+    bits = np.zeros((1 << BUCKET_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
+    for part in parts.mapInPandas(merge, "block int, bits binary").toLocalIterator():
+        bits[part["block"]] = np.frombuffer(part["bits"], np.uint8)
+    return bits.tobytes()
 
-    def forget(self) -> None:
-        self.known.clear()
 
+def counted(docs: DataFrame, full: bytes) -> DataFrame:
+    """Occurrences of words, and of phrases whose pairs all fall in ``full`` buckets: (lang, phrase, n).
 
-def counted(docs: DataFrame, kind: ShortPhrases | LongPhrases) -> DataFrame:
-    """Occurrences of phrases by language: (lang, phrase, n); the empty phrase stands for all words."""
+    The empty phrase stands for all words of a language.
+    """
 
     def written(lang: str, rows: list[tuple[bytes, int]]) -> pd.DataFrame:
         return pd.DataFrame({"lang": lang, "phrase": [p for p, _ in rows], "n": [n for _, n in rows]})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, tries, totals = WordIds(), {}, {}
+        ids, tries, bits = WordIds(), {}, np.unpackbits(np.frombuffer(full, np.uint8)).view(bool)
 
         def spilled() -> Iterator[pd.DataFrame]:
             for lang, trie in tries.items():
-                rows = []
+                rows = [(b"", trie.words.total())]
                 for run in trie.runs(ids.words):
                     rows += run
                     if len(rows) > BATCH_ROWS:
@@ -167,50 +198,27 @@ def counted(docs: DataFrame, kind: ShortPhrases | LongPhrases) -> DataFrame:
 
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                for piece in text.translate(BYTES).split(b"\n"):
-                    piece_ids = tuple(map(ids.__getitem__, filter(None, piece.split(b" "))))
-                    if lang not in tries:
-                        tries[lang] = PhraseTrie()
-                    trie = tries[lang]
-                    totals[lang] = totals.get(lang, 0) + len(piece_ids)
-                    for phrase in kind.of(lang, piece_ids, ids.words):
-                        trie.add(phrase)
-                    if trie.size > TRIE_PHRASES:
-                        yield from spilled()
-                if len(ids) > TRIE_PHRASES:
+                words = ids.of(text)
+                inside, buckets = ids.pairs(lang, np.array(words, np.int64))
+                if lang not in tries:
+                    tries[lang] = PhraseTrie()
+                trie, usable = tries[lang], inside & bits[buckets]
+                trie.words.update(filter(None, words))
+                starts = usable
+                for length in range(2, LONGEST + 1):
+                    for start in np.flatnonzero(starts).tolist():
+                        trie.add(tuple(words[start : start + length]))
+                    starts = starts[:-1] & usable[length - 1 :]
+                if sum(t.size for t in tries.values()) > TRIE_PHRASES or len(ids) > TRIE_PHRASES:
                     yield from spilled()
                     ids = WordIds()
-                    kind.forget()
         yield from spilled()
-        for lang, n in totals.items():
-            yield written(lang, [(b"", n)])
 
-    rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_of(docs).cast("binary").alias("text"))
-    runs = rows.mapInPandas(count, "lang string, phrase binary, n bigint").withColumn("phrase", F.col("phrase").cast("string"))
+    runs = rows_of(docs).mapInPandas(count, "lang string, phrase binary, n bigint").withColumn("phrase", F.col("phrase").cast("string"))
     runs = runs.withColumn("prefix", F.substring_index("phrase", " ", 2)).repartition("lang", "prefix")
     return runs.groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n")).drop("prefix")
 
 
-def pair_bitmap(pairs: DataFrame) -> bytes:
-    """Bitmap of (lang, phrase) rows; its size does not depend on them."""
-    bit = F.crc32(F.concat_ws(" ", "lang", "phrase").cast("binary")) % PAIR_BITS
-    parts = pairs.groupBy(F.floor(bit / BITMAP).alias("at")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit % BITMAP + 1)).alias("bits")
-    )
-    bitmap = np.zeros((PAIR_BITS // BITMAP, BITMAP // 8), np.uint8)
-    for part in parts.toLocalIterator():
-        bitmap[part["at"]] = np.frombuffer(part["bits"], np.uint8)
-    return bitmap.tobytes()
-
-
-def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
-    """All phrases of up to LONGEST words with at least ``least`` occurrences, and the empty phrase."""
-    short = stored(counted(docs, ShortPhrases()).where((F.col("n") >= least) | (F.col("phrase") == "")))
-    pairs = short.where(F.instr("phrase", " ") > 0)
-    long = counted(docs, LongPhrases(pair_bitmap(pairs))).where((F.col("n") >= least) & (F.col("phrase") != ""))
-    return stored(short.unionByName(long))
-
-
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000) -> DataFrame:
     """Each language's ``top`` phrases of 2 to LONGEST words by how much they exceed their parts.
 
@@ -223,7 +231,8 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000) -> DataFrame
     ``und``; repeated rows all count; extra columns are ignored; an empty
     table gives an empty result.
     """
-    counts = frequent_phrases(docs, least)
+    counts = counted(docs, full_buckets(docs, least))
+    counts = stored(counts.where((F.col("n") >= least) | (F.col("phrase") == "")))
     words = F.split("phrase", " ", -1)
     phrases = counts.where(F.instr("phrase", " ") > 0).select("lang", "phrase", F.col("n").alias("a"), words.alias("words"))
     size = F.size("words")
