@@ -5,9 +5,10 @@ containers.  A full trie is written out subtree by subtree, each a run sorted
 by phrase, and Spark merges the runs in the partition of their first two words.
 
 A phrase cannot be frequent unless all its word pairs are.  So a first pass
-adds up all pairs in a table of hash buckets, of fixed size, and the trie takes
-only phrases whose pairs fall in full buckets.  Rare pairs in one bucket may
-fill it together; then they are counted in vain, and the exact counts drop them.
+counts the hashes of all pairs, and the trie takes only phrases whose pairs are
+marked in a bitmap of the frequent ones.  The bitmap has a fixed size.  Rare
+pairs that share a bit with a frequent one are counted in vain, and the exact
+counts drop them; for very large corpora, raise the least count with the size.
 """
 
 from __future__ import annotations
@@ -30,11 +31,11 @@ TRIE_PHRASES = 600_000
 CONTAINER_PHRASES = 2_000
 #: Phrases in one batch of a run on its way to Spark.
 BATCH_ROWS = 50_000
-#: Buckets of word pairs, in blocks that travel as one row; a bucket counts up to 255.
-BUCKET_BITS, BLOCK_BITS, FULL = 24, 16, 255
-#: A task adds pairs to its buckets at this many.
-PAIRS_AT_ONCE = 1_000_000
-#: Odd factors that spread pairs over the buckets.
+#: Word pairs that a task adds up before it sends them on.
+PAIRS_AT_ONCE = 4_000_000
+#: Bits of a pair's hash, of the bitmap's index, and of the part of it that one bitmap of Spark's aggregate holds.
+HASH_BITS, INDEX_BITS, PART_BITS = 63, 27, 15
+#: Odd factors that spread pairs over all hashes.
 FIRST, SECOND, LANGUAGE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
 #: Ends of pieces become line breaks and tabs become spaces; all are ASCII, so UTF-8 bytes can be mapped.
 BYTES = bytes.maketrans((UPPER + "\t.,;:!?\r\x0b\x0c").encode(), (LOWER + " " + "\n" * 9).encode())
@@ -61,11 +62,11 @@ class WordIds(dict):
         return ids
 
     def pairs(self, lang: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each word and its successor: whether they are in one piece, and their bucket."""
+        """For each word and its successor: whether they are in one piece, and their hash."""
         hashes = self.hashes[ids]
         mixed = hashes[:-1] * FIRST + hashes[1:] * SECOND + np.uint64(zlib.crc32(lang.encode())) * LANGUAGE
         mixed ^= mixed >> np.uint64(29)
-        return (ids[:-1] > 0) & (ids[1:] > 0), (mixed * FIRST >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+        return (ids[:-1] > 0) & (ids[1:] > 0), (mixed * FIRST >> np.uint64(64 - HASH_BITS)).astype(np.int64)
 
 
 class Burst(dict):
@@ -130,51 +131,42 @@ def rows_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_of(docs).cast("binary").alias("text"))
 
 
-def full_buckets(docs: DataFrame, least: int) -> bytes:
-    """A bit for each bucket, set if at least ``least`` pairs of the corpus fall in it."""
+def frequent_pairs(docs: DataFrame, least: int) -> bytes:
+    """Bitmap over the leading bits of the hashes that at least ``least`` pairs of the corpus have."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, table, waiting, n = WordIds(), np.zeros(1 << BUCKET_BITS, np.uint8), [], 0
+        ids, waiting, n = WordIds(), [], 0
 
-        def add() -> None:
-            at, times = np.unique(np.concatenate(waiting), return_counts=True)
-            table[at] = np.minimum(table[at] + times, FULL)
+        def added() -> pd.DataFrame:
+            pairs, times = np.unique(np.concatenate(waiting), return_counts=True)
+            return pd.DataFrame({"pair": pairs, "n": times})
 
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                inside, buckets = ids.pairs(lang, np.array(ids.of(text), np.int64))
-                waiting.append(buckets[inside])
-                n += len(buckets)
+                inside, pairs = ids.pairs(lang, np.array(ids.of(text), np.int64))
+                waiting.append(pairs[inside])
+                n += len(pairs)
                 if n > PAIRS_AT_ONCE:
-                    add()
+                    yield added()
                     waiting, n = [], 0
                 if len(ids) > TRIE_PHRASES:
                     ids = WordIds()
         if waiting:
-            add()
-        for block, counts in enumerate(table.reshape(-1, 1 << BLOCK_BITS)):
-            at = np.flatnonzero(counts)
-            if len(at):
-                yield pd.DataFrame({"block": [block], "at": [at.astype(np.uint16).tobytes()], "n": [counts[at].tobytes()]})
-
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = {}
-        for batch in batches:
-            for block, at, n in zip(batch["block"], batch["at"], batch["n"]):
-                total = totals.setdefault(block, np.zeros(1 << BLOCK_BITS, np.int64))
-                total[np.frombuffer(at, np.uint16)] += np.frombuffer(n, np.uint8)
-        for block, total in totals.items():
-            yield pd.DataFrame({"block": [block], "bits": [np.packbits(total >= min(least, FULL)).tobytes()]})
-
-    parts = rows_of(docs).mapInPandas(count, "block int, at binary, n binary").repartition("block")
-    bits = np.zeros((1 << BUCKET_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
-    for part in parts.mapInPandas(merge, "block int, bits binary").toLocalIterator():
-        bits[part["block"]] = np.frombuffer(part["bits"], np.uint8)
+            yield added()
+
+    # Each task has added up its pairs already, so they are dealt out before Spark groups them.
+    sums = rows_of(docs).mapInPandas(count, "pair bigint, n bigint").repartition("pair").groupBy("pair").agg(F.sum("n").alias("n"))
+    index = F.shiftright("pair", HASH_BITS - INDEX_BITS)
+    part = F.bitmap_construct_agg(F.bitmap_bit_position(index % (1 << PART_BITS) + 1))
+    parts = sums.where(F.col("n") >= least).groupBy(F.shiftright(index, PART_BITS).alias("at")).agg(part.alias("bits"))
+    bits = np.zeros((1 << INDEX_BITS - PART_BITS, 1 << PART_BITS - 3), np.uint8)
+    for row in parts.toLocalIterator():
+        bits[row["at"]] = np.frombuffer(row["bits"], np.uint8)
     return bits.tobytes()
 
 
-def counted(docs: DataFrame, full: bytes) -> DataFrame:
-    """Occurrences of words, and of phrases whose pairs all fall in ``full`` buckets: (lang, phrase, n).
+def counted(docs: DataFrame, frequent: bytes) -> DataFrame:
+    """Occurrences of words, and of phrases whose pairs are all marked as ``frequent``: (lang, phrase, n).
 
     The empty phrase stands for all words of a language.
     """
@@ -183,7 +175,7 @@ def counted(docs: DataFrame, full: bytes) -> DataFrame:
         return pd.DataFrame({"lang": lang, "phrase": [p for p, _ in rows], "n": [n for _, n in rows]})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, tries, bits = WordIds(), {}, np.unpackbits(np.frombuffer(full, np.uint8)).view(bool)
+        ids, tries, bits = WordIds(), {}, np.frombuffer(frequent, np.uint8)
 
         def spilled() -> Iterator[pd.DataFrame]:
             for lang, trie in tries.items():
@@ -199,12 +191,13 @@ def counted(docs: DataFrame, full: bytes) -> DataFrame:
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
                 words = ids.of(text)
-                inside, buckets = ids.pairs(lang, np.array(words, np.int64))
+                inside, pairs = ids.pairs(lang, np.array(words, np.int64))
+                index = pairs >> HASH_BITS - INDEX_BITS
+                usable = inside & (bits[index >> 3] >> (index & 7) & 1 == 1)
                 if lang not in tries:
                     tries[lang] = PhraseTrie()
-                trie, usable = tries[lang], inside & bits[buckets]
+                trie, starts = tries[lang], usable
                 trie.words.update(filter(None, words))
-                starts = usable
                 for length in range(2, LONGEST + 1):
                     for start in np.flatnonzero(starts).tolist():
                         trie.add(tuple(words[start : start + length]))
@@ -231,7 +224,7 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000) -> DataFrame
     ``und``; repeated rows all count; extra columns are ignored; an empty
     table gives an empty result.
     """
-    counts = counted(docs, full_buckets(docs, least))
+    counts = counted(docs, frequent_pairs(docs, least))
     counts = stored(counts.where((F.col("n") >= least) | (F.col("phrase") == "")))
     words = F.split("phrase", " ", -1)
     phrases = counts.where(F.instr("phrase", " ") > 0).select("lang", "phrase", F.col("n").alias("a"), words.alias("words"))
