@@ -4,11 +4,12 @@ Each task counts phrases in a trie of word ids whose lower parts are hash
 containers.  A full trie is written out subtree by subtree, each a run sorted
 by phrase, and Spark merges the runs in the partition of their first two words.
 
-A phrase cannot be frequent unless all its word pairs are.  So a first pass
-counts the hashes of all pairs, and the trie takes only phrases whose pairs are
-marked in a bitmap of the frequent ones.  The bitmap has a fixed size.  Rare
-pairs that share a bit with a frequent one are counted in vain, and the exact
-counts drop them; for very large corpora, raise the least count with the size.
+A phrase cannot be frequent unless all shorter ones inside it are.  So hashes
+of all word pairs are counted first, then those of triples whose pairs are
+frequent, and the trie takes only phrases made of frequent pairs and triples.
+These reach the tasks as one bitmap of fixed size.  A rare phrase that shares
+its bits with frequent ones is counted in vain, and the exact counts drop it;
+for very large corpora, raise the least count with the size.
 """
 
 from __future__ import annotations
@@ -25,48 +26,69 @@ from pyspark.sql import functions as F
 from feedscope.llm.common import LOWER, UPPER, documents_at, stored, text_of
 
 LONGEST = 4
-#: A task writes its trie out at this many phrases, and forgets its word ids at as many words.
+#: A task writes its trie out at this many phrases or different words.
 TRIE_PHRASES = 600_000
 #: A container with more phrases than this bursts into one for each next word.
 CONTAINER_PHRASES = 2_000
 #: Phrases in one batch of a run on its way to Spark.
 BATCH_ROWS = 50_000
-#: Word pairs that a task adds up before it sends them on.
-PAIRS_AT_ONCE = 4_000_000
-#: Bits of a pair's hash, of the bitmap's index, and of the part of it that one bitmap of Spark's aggregate holds.
+#: Texts are taken in blocks of about this many bytes, cut at the end of a piece.
+BLOCK_BYTES = 1 << 20
+#: Hashes that a task adds up before it sends them on.
+HASHES_AT_ONCE = 4_000_000
+#: Bits of a phrase's hash, of the bitmap's index, and of the part of it that one bitmap of Spark's aggregate holds.
 HASH_BITS, INDEX_BITS, PART_BITS = 63, 27, 15
-#: Odd factors that spread pairs over all hashes.
-FIRST, SECOND, LANGUAGE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
+#: Odd factors that spread words and phrases over all hashes; LETTER has an inverse modulo 2**64.
+FIRST, NEXT, LETTER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), 0x100000001B3
 #: Ends of pieces become line breaks and tabs become spaces; all are ASCII, so UTF-8 bytes can be mapped.
 BYTES = bytes.maketrans((UPPER + "\t.,;:!?\r\x0b\x0c").encode(), (LOWER + " " + "\n" * 9).encode())
 
 
-class WordIds(dict):
-    """Ids of a task's words, given when a word is first seen; id 0 is the end of a piece."""
+def blocks_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, bytes]]:
+    """(lang, block of lower-case text), with one line for each piece."""
+    for batch in batches:
+        for lang, texts in batch.groupby("lang")["text"]:
+            data, start = b"\n".join(texts).translate(BYTES), 0
+            while start < len(data):
+                end = data.find(b"\n", start + BLOCK_BYTES)
+                end = len(data) if end < 0 else end
+                yield lang, data[start:end]
+                start = end
+
+
+class PhraseHashes:
+    """Hashes of all phrases in a block, computed for all words at once."""
 
     def __init__(self) -> None:
-        self.words, self.hashes = [b"\n"], np.zeros(1, np.uint64)
-        self[b"\n"] = 0
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = at = len(self)
-        self.words.append(word)
-        return at
-
-    def of(self, text: bytes) -> list[int]:
-        """Ids of a text's words, with the ends of its pieces."""
-        ids = list(map(self.__getitem__, filter(None, text.translate(BYTES).replace(b"\n", b" \n ").split(b" "))))
-        new = self.words[len(self.hashes) :]
-        if new:
-            self.hashes = np.append(self.hashes, np.array([zlib.crc32(w) for w in new], np.uint64))
-        return ids
-
-    def pairs(self, lang: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each word and its successor: whether they are in one piece, and their hash."""
-        hashes = self.hashes[ids]
-        mixed = hashes[:-1] * FIRST + hashes[1:] * SECOND + np.uint64(zlib.crc32(lang.encode())) * LANGUAGE
-        mixed ^= mixed >> np.uint64(29)
-        return (ids[:-1] > 0) & (ids[1:] > 0), (mixed * FIRST >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+        self.powers = self.inverse = np.ones(1, np.uint64)
+
+    def of(self, lang: str, data: bytes, longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For 2 to ``longest`` words from each word on: whether they are in one piece, and their hash."""
+        chars = np.frombuffer(data, np.uint8)
+        if len(self.powers) < len(chars):
+            factors = np.full((2, len(chars)), LETTER, np.uint64)
+            factors[1], factors[:, 0] = pow(LETTER, -1, 1 << 64), 1
+            self.powers, self.inverse = np.cumprod(factors, axis=1, dtype=np.uint64)
+        ends = chars == 10
+        inside = (chars != 32) & ~ends
+        starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+        if not len(starts):
+            return [(np.zeros(0, bool), np.zeros(0, np.int64))] * (longest - 1)
+        words = np.add.reduceat(self.powers[: len(chars)] * (chars * inside), starts) * self.inverse[starts]
+        joined = ~np.logical_or.reduceat(ends, starts)[:-1]
+        found, together, hashes = [], np.ones(len(words), bool), words + np.uint64(zlib.crc32(lang.encode()))
+        for length in range(2, longest + 1):
+            hashes = hashes[:-1] * FIRST + words[length - 1 :] * NEXT
+            hashes ^= hashes >> np.uint64(29)
+            together = together[:-1] & joined[length - 2 :]
+            found.append((together, (hashes * FIRST >> np.uint64(64 - HASH_BITS)).astype(np.int64)))
+        return found
+
+
+def marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bit of each hash is set."""
+    index = hashes >> HASH_BITS - INDEX_BITS
+    return bits[index >> 3] >> (index & 7) & 1 == 1
 
 
 class Burst(dict):
@@ -74,10 +96,10 @@ class Burst(dict):
 
 
 class PhraseTrie:
-    """Counts of words, and of phrases given as tuples of word ids."""
+    """Counts of phrases, given as tuples of word ids."""
 
     def __init__(self) -> None:
-        self.words, self.root, self.size = Counter(), Burst(), 0
+        self.root, self.size = Burst(), 0
 
     def add(self, phrase: tuple[int, ...]) -> None:
         node = self.root
@@ -111,9 +133,9 @@ class PhraseTrie:
         return node
 
     def runs(self, words: list[bytes]) -> Iterator[list[tuple[bytes, int]]]:
-        """Each first word and its phrases with their counts, sorted by phrase."""
-        for first, n in self.words.items():
-            found, open_nodes = [(words[first], n)], [(words[first], self.root.get(first, {}))]
+        """Each first word's phrases and counts, sorted by phrase."""
+        for first, subtree in self.root.items():
+            found, open_nodes = [], [(words[first], subtree)]
             while open_nodes:
                 start, node = open_nodes.pop()
                 for key, n in node.items():
@@ -131,42 +153,45 @@ def rows_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_of(docs).cast("binary").alias("text"))
 
 
-def frequent_pairs(docs: DataFrame, least: int) -> bytes:
-    """Bitmap over the leading bits of the hashes that at least ``least`` pairs of the corpus have."""
+def frequent_hashes(docs: DataFrame, length: int, least: int, shorter: np.ndarray) -> np.ndarray:
+    """``shorter``, with the bits of phrases of ``length`` words added that occur ``least`` times.
+
+    Phrases of three words count only if their pairs are marked in ``shorter``.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, waiting, n = WordIds(), [], 0
+        hasher, waiting, n = PhraseHashes(), [], 0
 
         def added() -> pd.DataFrame:
-            pairs, times = np.unique(np.concatenate(waiting), return_counts=True)
-            return pd.DataFrame({"pair": pairs, "n": times})
-
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                inside, pairs = ids.pairs(lang, np.array(ids.of(text), np.int64))
-                waiting.append(pairs[inside])
-                n += len(pairs)
-                if n > PAIRS_AT_ONCE:
-                    yield added()
-                    waiting, n = [], 0
-                if len(ids) > TRIE_PHRASES:
-                    ids = WordIds()
+            hashes, times = np.unique(np.concatenate(waiting), return_counts=True)
+            return pd.DataFrame({"hash": hashes, "n": times})
+
+        for lang, data in blocks_of(batches):
+            *parts, (usable, hashes) = hasher.of(lang, data, length)
+            for together, part in parts:
+                fits = together & marked(shorter, part)
+                usable = usable & fits[:-1] & fits[1:]
+            waiting.append(hashes[usable])
+            n += len(waiting[-1])
+            if n > HASHES_AT_ONCE:
+                yield added()
+                waiting, n = [], 0
         if waiting:
             yield added()
 
-    # Each task has added up its pairs already, so they are dealt out before Spark groups them.
-    sums = rows_of(docs).mapInPandas(count, "pair bigint, n bigint").repartition("pair").groupBy("pair").agg(F.sum("n").alias("n"))
-    index = F.shiftright("pair", HASH_BITS - INDEX_BITS)
+    # Each task has added up its hashes already, so they are dealt out before Spark groups them.
+    sums = rows_of(docs).mapInPandas(count, "hash bigint, n bigint").repartition("hash").groupBy("hash").agg(F.sum("n").alias("n"))
+    index = F.shiftright("hash", HASH_BITS - INDEX_BITS)
     part = F.bitmap_construct_agg(F.bitmap_bit_position(index % (1 << PART_BITS) + 1))
     parts = sums.where(F.col("n") >= least).groupBy(F.shiftright(index, PART_BITS).alias("at")).agg(part.alias("bits"))
-    bits = np.zeros((1 << INDEX_BITS - PART_BITS, 1 << PART_BITS - 3), np.uint8)
+    bits = shorter.reshape(-1, 1 << PART_BITS - 3).copy()
     for row in parts.toLocalIterator():
-        bits[row["at"]] = np.frombuffer(row["bits"], np.uint8)
-    return bits.tobytes()
+        bits[row["at"]] |= np.frombuffer(row["bits"], np.uint8)
+    return bits.reshape(-1)
 
 
-def counted(docs: DataFrame, frequent: bytes) -> DataFrame:
-    """Occurrences of words, and of phrases whose pairs are all marked as ``frequent``: (lang, phrase, n).
+def counted(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Occurrences of words, and of phrases whose pairs and triples are marked as ``frequent``: (lang, phrase, n).
 
     The empty phrase stands for all words of a language.
     """
@@ -175,36 +200,31 @@ def counted(docs: DataFrame, frequent: bytes) -> DataFrame:
         return pd.DataFrame({"lang": lang, "phrase": [p for p, _ in rows], "n": [n for _, n in rows]})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, tries, bits = WordIds(), {}, np.frombuffer(frequent, np.uint8)
+        hasher, singles, tries, ids = PhraseHashes(), {}, {}, {}
 
         def spilled() -> Iterator[pd.DataFrame]:
-            for lang, trie in tries.items():
-                rows = [(b"", trie.words.total())]
-                for run in trie.runs(ids.words):
+            words = list(ids)
+            for lang, single in singles.items():
+                rows = [(b"", single.total()), *sorted(single.items())]
+                for run in tries[lang].runs(words):
                     rows += run
                     if len(rows) > BATCH_ROWS:
                         yield written(lang, rows)
                         rows = []
                 yield written(lang, rows)
-            tries.clear()
-
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                words = ids.of(text)
-                inside, pairs = ids.pairs(lang, np.array(words, np.int64))
-                index = pairs >> HASH_BITS - INDEX_BITS
-                usable = inside & (bits[index >> 3] >> (index & 7) & 1 == 1)
-                if lang not in tries:
-                    tries[lang] = PhraseTrie()
-                trie, starts = tries[lang], usable
-                trie.words.update(filter(None, words))
-                for length in range(2, LONGEST + 1):
-                    for start in np.flatnonzero(starts).tolist():
-                        trie.add(tuple(words[start : start + length]))
-                    starts = starts[:-1] & usable[length - 1 :]
-                if sum(t.size for t in tries.values()) > TRIE_PHRASES or len(ids) > TRIE_PHRASES:
-                    yield from spilled()
-                    ids = WordIds()
+            for held in (singles, tries, ids):
+                held.clear()
+
+        for lang, data in blocks_of(batches):
+            words = data.split()
+            singles.setdefault(lang, Counter()).update(words)
+            trie = tries.setdefault(lang, PhraseTrie())
+            pairs, triples = [together & marked(frequent, hashes) for together, hashes in hasher.of(lang, data, 3)]
+            for length, starts in ((2, pairs), (3, triples & pairs[:-1] & pairs[1:]), (4, triples[:-1] & triples[1:])):
+                for start in np.flatnonzero(starts).tolist():
+                    trie.add(tuple([ids.setdefault(w, len(ids)) for w in words[start : start + length]]))
+            if sum(len(singles[x]) + tries[x].size for x in singles) > TRIE_PHRASES:
+                yield from spilled()
         yield from spilled()
 
     runs = rows_of(docs).mapInPandas(count, "lang string, phrase binary, n bigint").withColumn("phrase", F.col("phrase").cast("string"))
@@ -212,6 +232,14 @@ def counted(docs: DataFrame, frequent: bytes) -> DataFrame:
     return runs.groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n")).drop("prefix")
 
 
+def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
+    """All phrases of up to LONGEST words that occur ``least`` times, and the empty phrase."""
+    bits = np.zeros(1 << INDEX_BITS - 3, np.uint8)
+    for length in range(2, LONGEST):
+        bits = frequent_hashes(docs, length, least, bits)
+    return stored(counted(docs, bits).where((F.col("n") >= least) | (F.col("phrase") == "")))
+
+
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000) -> DataFrame:
     """Each language's ``top`` phrases of 2 to LONGEST words by how much they exceed their parts.
 
@@ -224,8 +252,7 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000) -> DataFrame
     ``und``; repeated rows all count; extra columns are ignored; an empty
     table gives an empty result.
     """
-    counts = counted(docs, frequent_pairs(docs, least))
-    counts = stored(counts.where((F.col("n") >= least) | (F.col("phrase") == "")))
+    counts = frequent_phrases(docs, least)
     words = F.split("phrase", " ", -1)
     phrases = counts.where(F.instr("phrase", " ") > 0).select("lang", "phrase", F.col("n").alias("a"), words.alias("words"))
     size = F.size("words")

@@ -44,6 +44,7 @@ def made_up_texts() -> list[tuple]:
 def test_equals_plain_count(spark, monkeypatch, trie_phrases, container_phrases):
     monkeypatch.setattr(phrases, "TRIE_PHRASES", trie_phrases)
     monkeypatch.setattr(phrases, "CONTAINER_PHRASES", container_phrases)
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 20 * trie_phrases)
     docs = made_up_texts()
     table = spark.createDataFrame([(*d, 1, "clash") for d in docs], "text string, lang string, n bigint, phrase string")
     got = sorted(tuple(r) for r in phrases.collocations(table, least=12, top=50).collect())
@@ -56,13 +57,13 @@ def test_trie_bursts_and_keeps_counts(monkeypatch):
     rng, trie, plain = random.Random(5), phrases.PhraseTrie(), Counter()
     for _ in range(3000):
         phrase = tuple(rng.randrange(4) for _ in range(rng.randrange(1, 5)))
-        trie.add(phrase) if len(phrase) > 1 else trie.words.update(phrase)
+        trie.add(phrase)
         plain[phrase] += 1
     words = [b"a", b"b", b"c", b"d"]
     runs = list(trie.runs(words))
     assert all(run == sorted(run) for run in runs)
     assert {p: n for run in runs for p, n in run} == {b" ".join(words[i] for i in p): n for p, n in plain.items()}
-    assert trie.size == len(plain) - 4
+    assert trie.size == len(plain)
 
 
 def test_empty_table(spark):
