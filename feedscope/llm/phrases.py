@@ -5,7 +5,7 @@ containers.  A full trie is written out subtree by subtree, each a run sorted
 by phrase, and Spark merges the runs in the partition of their first two words.
 
 A phrase cannot be frequent unless all shorter ones inside it are.  So hashes
-of all word pairs are counted first, then those of triples whose pairs are
+of all words and pairs are counted first, then those of triples whose pairs are
 frequent, and the trie takes only phrases made of frequent pairs and triples.
 These reach the tasks as one bitmap of fixed size.  A rare phrase that shares
 its bits with frequent ones is counted in vain, and the exact counts drop it;
@@ -17,6 +17,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,6 @@ from pyspark.sql import functions as F
 
 from feedscope.llm.common import LOWER, UPPER, documents_at, stored, text_of
 
-LONGEST = 4
 #: A task writes its trie out at this many phrases or different words.
 TRIE_PHRASES = 600_000
 #: A container with more phrases than this bursts into one for each next word.
@@ -63,7 +63,7 @@ class PhraseHashes:
         self.powers = self.inverse = np.ones(1, np.uint64)
 
     def of(self, lang: str, data: bytes, longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For 2 to ``longest`` words from each word on: whether they are in one piece, and their hash."""
+        """For 1 to ``longest`` words from each word on: whether they are in one piece, and their hash."""
         chars = np.frombuffer(data, np.uint8)
         if len(self.powers) < len(chars):
             factors = np.full((2, len(chars)), LETTER, np.uint64)
@@ -73,14 +73,15 @@ class PhraseHashes:
         inside = (chars != 32) & ~ends
         starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
         if not len(starts):
-            return [(np.zeros(0, bool), np.zeros(0, np.int64))] * (longest - 1)
+            return [(np.zeros(0, bool), np.zeros(0, np.int64))] * longest
         words = np.add.reduceat(self.powers[: len(chars)] * (chars * inside), starts) * self.inverse[starts]
         joined = ~np.logical_or.reduceat(ends, starts)[:-1]
-        found, together, hashes = [], np.ones(len(words), bool), words + np.uint64(zlib.crc32(lang.encode()))
-        for length in range(2, longest + 1):
+        found, together, hashes = [], np.ones(len(words), bool), np.full(len(words) + 1, zlib.crc32(lang.encode()), np.uint64)
+        for length in range(1, longest + 1):
             hashes = hashes[:-1] * FIRST + words[length - 1 :] * NEXT
             hashes ^= hashes >> np.uint64(29)
-            together = together[:-1] & joined[length - 2 :]
+            if length > 1:
+                together = together[:-1] & joined[length - 2 :]
             found.append((together, (hashes * FIRST >> np.uint64(64 - HASH_BITS)).astype(np.int64)))
         return found
 
@@ -153,8 +154,8 @@ def rows_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_of(docs).cast("binary").alias("text"))
 
 
-def frequent_hashes(docs: DataFrame, length: int, least: int, shorter: np.ndarray) -> np.ndarray:
-    """``shorter``, with the bits of phrases of ``length`` words added that occur ``least`` times.
+def frequent_hashes(docs: DataFrame, lengths: tuple[int, ...], least: int, shorter: np.ndarray) -> np.ndarray:
+    """``shorter``, with the bits of phrases of these ``lengths`` added that occur ``least`` times.
 
     Phrases of three words count only if their pairs are marked in ``shorter``.
     """
@@ -167,12 +168,14 @@ def frequent_hashes(docs: DataFrame, length: int, least: int, shorter: np.ndarra
             return pd.DataFrame({"hash": hashes, "n": times})
 
         for lang, data in blocks_of(batches):
-            *parts, (usable, hashes) = hasher.of(lang, data, length)
-            for together, part in parts:
-                fits = together & marked(shorter, part)
-                usable = usable & fits[:-1] & fits[1:]
-            waiting.append(hashes[usable])
-            n += len(waiting[-1])
+            found = hasher.of(lang, data, max(lengths))
+            for length in lengths:
+                usable, hashes = found[length - 1]
+                if length > 2:
+                    fits = marked(shorter, found[length - 2][1])
+                    usable = usable & fits[:-1] & fits[1:]
+                waiting.append(hashes[usable])
+                n += len(waiting[-1])
             if n > HASHES_AT_ONCE:
                 yield added()
                 waiting, n = [], 0
@@ -191,7 +194,7 @@ def frequent_hashes(docs: DataFrame, length: int, least: int, shorter: np.ndarra
 
 
 def counted(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Occurrences of words, and of phrases whose pairs and triples are marked as ``frequent``: (lang, phrase, n).
+    """Occurrences of words and phrases that are, or whose parts are, marked as ``frequent``: (lang, phrase, n).
 
     The empty phrase stands for all words of a language.
     """
@@ -200,26 +203,27 @@ def counted(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         return pd.DataFrame({"lang": lang, "phrase": [p for p, _ in rows], "n": [n for _, n in rows]})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher, singles, tries, ids = PhraseHashes(), {}, {}, {}
+        hasher, totals, singles, tries, ids = PhraseHashes(), Counter(), {}, {}, {}
 
         def spilled() -> Iterator[pd.DataFrame]:
             words = list(ids)
             for lang, single in singles.items():
-                rows = [(b"", single.total()), *sorted(single.items())]
+                rows = [(b"", totals[lang]), *sorted(single.items())]
                 for run in tries[lang].runs(words):
                     rows += run
                     if len(rows) > BATCH_ROWS:
                         yield written(lang, rows)
                         rows = []
                 yield written(lang, rows)
-            for held in (singles, tries, ids):
+            for held in (totals, singles, tries, ids):
                 held.clear()
 
         for lang, data in blocks_of(batches):
             words = data.split()
-            singles.setdefault(lang, Counter()).update(words)
+            usable, pairs, triples = [together & marked(frequent, hashes) for together, hashes in hasher.of(lang, data, 3)]
+            totals[lang] += len(words)
+            singles.setdefault(lang, Counter()).update(compress(words, usable.tolist()))
             trie = tries.setdefault(lang, PhraseTrie())
-            pairs, triples = [together & marked(frequent, hashes) for together, hashes in hasher.of(lang, data, 3)]
             for length, starts in ((2, pairs), (3, triples & pairs[:-1] & pairs[1:]), (4, triples[:-1] & triples[1:])):
                 for start in np.flatnonzero(starts).tolist():
                     trie.add(tuple([ids.setdefault(w, len(ids)) for w in words[start : start + length]]))
@@ -233,15 +237,15 @@ def counted(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
-    """All phrases of up to LONGEST words that occur ``least`` times, and the empty phrase."""
+    """All phrases of up to four words that occur ``least`` times, and the empty phrase."""
     bits = np.zeros(1 << INDEX_BITS - 3, np.uint8)
-    for length in range(2, LONGEST):
-        bits = frequent_hashes(docs, length, least, bits)
+    for lengths in ((1, 2), (3,)):
+        bits = frequent_hashes(docs, lengths, least, bits)
     return stored(counted(docs, bits).where((F.col("n") >= least) | (F.col("phrase") == "")))
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000) -> DataFrame:
-    """Each language's ``top`` phrases of 2 to LONGEST words by how much they exceed their parts.
+    """Each language's ``top`` phrases of 2 to 4 words by how much they exceed their parts.
 
     Cut after its first words, a phrase that occurs a times has parts that
     occur l and r times; its score is the smallest floor(2000000 a / (l + r))
