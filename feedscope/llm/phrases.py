@@ -6,10 +6,10 @@ by phrase, and Spark merges the runs in the partition of their first two words.
 
 A phrase cannot be frequent unless all shorter ones inside it are.  So hashes
 of all words and pairs are counted first, then those of triples whose pairs are
-frequent, and the trie takes only phrases made of frequent pairs and triples.
-These reach the tasks as one bitmap of fixed size.  A rare phrase that shares
-its bits with frequent ones is counted in vain, and the exact counts drop it;
-for very large corpora, raise the least count with the size.
+frequent, then those of fours whose triples are, and the trie takes only what is
+left.  Frequent hashes reach the tasks as one bitmap of fixed size.  A rare
+phrase that shares its bit with a frequent one is counted in vain, and the exact
+counts drop it; for very large corpora, raise the least count with the size.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from feedscope.llm.common import LOWER, UPPER, documents_at, stored, text_of
 
+LONGEST = 4
 #: A task writes its trie out at this many phrases or different words.
 TRIE_PHRASES = 600_000
 #: A container with more phrases than this bursts into one for each next word.
@@ -37,7 +38,7 @@ BLOCK_BYTES = 1 << 20
 #: Hashes that a task adds up before it sends them on.
 HASHES_AT_ONCE = 4_000_000
 #: Bits of a phrase's hash, of the bitmap's index, and of the part of it that one bitmap of Spark's aggregate holds.
-HASH_BITS, INDEX_BITS, PART_BITS = 63, 27, 15
+HASH_BITS, INDEX_BITS, PART_BITS = 44, 27, 15
 #: Odd factors that spread words and phrases over all hashes; LETTER has an inverse modulo 2**64.
 FIRST, NEXT, LETTER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), 0x100000001B3
 #: Ends of pieces become line breaks and tabs become spaces; all are ASCII, so UTF-8 bytes can be mapped.
@@ -157,7 +158,7 @@ def rows_of(docs: DataFrame) -> DataFrame:
 def frequent_hashes(docs: DataFrame, lengths: tuple[int, ...], least: int, shorter: np.ndarray) -> np.ndarray:
     """``shorter``, with the bits of phrases of these ``lengths`` added that occur ``least`` times.
 
-    Phrases of three words count only if their pairs are marked in ``shorter``.
+    Phrases of three and more words count only if those one word shorter are marked in ``shorter``.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -194,7 +195,7 @@ def frequent_hashes(docs: DataFrame, lengths: tuple[int, ...], least: int, short
 
 
 def counted(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Occurrences of words and phrases that are, or whose parts are, marked as ``frequent``: (lang, phrase, n).
+    """Occurrences of the words and phrases that are marked as ``frequent``: (lang, phrase, n).
 
     The empty phrase stands for all words of a language.
     """
@@ -220,11 +221,11 @@ def counted(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
         for lang, data in blocks_of(batches):
             words = data.split()
-            usable, pairs, triples = [together & marked(frequent, hashes) for together, hashes in hasher.of(lang, data, 3)]
+            usable, *longer = [together & marked(frequent, hashes) for together, hashes in hasher.of(lang, data, LONGEST)]
             totals[lang] += len(words)
             singles.setdefault(lang, Counter()).update(compress(words, usable.tolist()))
             trie = tries.setdefault(lang, PhraseTrie())
-            for length, starts in ((2, pairs), (3, triples & pairs[:-1] & pairs[1:]), (4, triples[:-1] & triples[1:])):
+            for length, starts in enumerate(longer, 2):
                 for start in np.flatnonzero(starts).tolist():
                     trie.add(tuple([ids.setdefault(w, len(ids)) for w in words[start : start + length]]))
             if sum(len(singles[x]) + tries[x].size for x in singles) > TRIE_PHRASES:
@@ -237,15 +238,15 @@ def counted(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
-    """All phrases of up to four words that occur ``least`` times, and the empty phrase."""
+    """All phrases of up to LONGEST words that occur ``least`` times, and the empty phrase."""
     bits = np.zeros(1 << INDEX_BITS - 3, np.uint8)
-    for lengths in ((1, 2), (3,)):
+    for lengths in ((1, 2), *[(n,) for n in range(3, LONGEST + 1)]):
         bits = frequent_hashes(docs, lengths, least, bits)
     return stored(counted(docs, bits).where((F.col("n") >= least) | (F.col("phrase") == "")))
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000) -> DataFrame:
-    """Each language's ``top`` phrases of 2 to 4 words by how much they exceed their parts.
+    """Each language's ``top`` phrases of 2 to LONGEST words by how much they exceed their parts.
 
     Cut after its first words, a phrase that occurs a times has parts that
     occur l and r times; its score is the smallest floor(2000000 a / (l + r))
