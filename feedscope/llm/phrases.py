@@ -38,7 +38,9 @@ BLOCK_BYTES = 1 << 20
 #: Hashes that a task adds up before it sends them on.
 HASHES_AT_ONCE = 4_000_000
 #: Bits of a phrase's hash, of the bitmap's index, and of the part of it that one bitmap of Spark's aggregate holds.
-HASH_BITS, INDEX_BITS, PART_BITS = 44, 27, 15
+HASH_BITS, INDEX_BITS, PART_BITS = 40, 27, 15
+#: A hash and its count travel as one number; the count has the low bits.
+COUNT_BITS = 23
 #: Odd factors that spread words and phrases over all hashes; LETTER has an inverse modulo 2**64.
 FIRST, NEXT, LETTER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), 0x100000001B3
 #: Ends of pieces become line breaks and tabs become spaces; all are ASCII, so UTF-8 bytes can be mapped.
@@ -166,7 +168,7 @@ def frequent_hashes(docs: DataFrame, lengths: tuple[int, ...], least: int, short
 
         def added() -> pd.DataFrame:
             hashes, times = np.unique(np.concatenate(waiting), return_counts=True)
-            return pd.DataFrame({"hash": hashes, "n": times})
+            return pd.DataFrame({"counted": hashes << COUNT_BITS | np.minimum(times, (1 << COUNT_BITS) - 1)})
 
         for lang, data in blocks_of(batches):
             found = hasher.of(lang, data, max(lengths))
@@ -184,7 +186,9 @@ def frequent_hashes(docs: DataFrame, lengths: tuple[int, ...], least: int, short
             yield added()
 
     # Each task has added up its hashes already, so they are dealt out before Spark groups them.
-    sums = rows_of(docs).mapInPandas(count, "hash bigint, n bigint").repartition("hash").groupBy("hash").agg(F.sum("n").alias("n"))
+    found = rows_of(docs).mapInPandas(count, "counted bigint").repartition(F.shiftright("counted", COUNT_BITS))
+    n = F.col("counted").bitwiseAND((1 << COUNT_BITS) - 1)
+    sums = found.groupBy(F.shiftright("counted", COUNT_BITS).alias("hash")).agg(F.sum(n).alias("n"))
     index = F.shiftright("hash", HASH_BITS - INDEX_BITS)
     part = F.bitmap_construct_agg(F.bitmap_bit_position(index % (1 << PART_BITS) + 1))
     parts = sums.where(F.col("n") >= least).groupBy(F.shiftright(index, PART_BITS).alias("at")).agg(part.alias("bits"))
@@ -233,8 +237,11 @@ def counted(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         yield from spilled()
 
     runs = rows_of(docs).mapInPandas(count, "lang string, phrase binary, n bigint").withColumn("phrase", F.col("phrase").cast("string"))
-    runs = runs.withColumn("prefix", F.substring_index("phrase", " ", 2)).repartition("lang", "prefix")
-    return runs.groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n")).drop("prefix")
+    prefix = F.substring_index("phrase", " ", 2)
+    rest = F.substring(F.col("phrase"), F.char_length(prefix) + 1, F.char_length("phrase"))
+    runs = runs.select("lang", prefix.alias("prefix"), rest.alias("rest"), "n").repartition("lang", "prefix")
+    sums = runs.groupBy("lang", "prefix", "rest").agg(F.sum("n").alias("n"))
+    return sums.select("lang", F.concat("prefix", "rest").alias("phrase"), "n")
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
