@@ -3,7 +3,8 @@
 Every run of ``K`` words is hashed, and of each ``WINDOW`` successive hashes
 the smallest is selected, the rightmost one on ties.  Two texts that share a
 passage of ``K + WINDOW - 1`` words therefore share a selected hash.  The
-position of each selected hash is kept, so a match can be located.
+position of each selected hash is kept, so a match can be located.  In scripts
+written without spaces, every character counts as a word.
 """
 
 from __future__ import annotations
@@ -21,6 +22,14 @@ WINDOW = 8
 #: A selected item is one bigint: 33 bits of hash above 30 bits of reversed position.
 POSITION_BITS = 30
 LAST_POSITION = (1 << POSITION_BITS) - 1
+#: Characters of scripts written without spaces.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
+def words_of(text: Column) -> Column:
+    """Words of a text: split at white space, and around each character of UNSPACED."""
+    apart = F.regexp_replace(text, f"\\s*({UNSPACED})\\s*", " $1 ")
+    return F.split(F.when(text.rlike(UNSPACED), apart).otherwise(text), r"\s+")
 
 
 def winnow(text: Column, k: int = K, window: int = WINDOW) -> Column:
@@ -29,7 +38,7 @@ def winnow(text: Column, k: int = K, window: int = WINDOW) -> Column:
     The smaller item has the smaller hash, and among equal hashes the later
     position.  A text of fewer than ``k`` words has one run, the whole text.
     """
-    words = F.split(text, r"\s+")
+    words = words_of(text)
 
     def selected(found: Column) -> Column:
         runs = F.sequence(F.lit(1), F.greatest(F.size(found) - (k - 1), F.lit(1)))
@@ -74,11 +83,12 @@ def likeness(a: Column, b: Column) -> Column:
     return both / (F.size(a) + F.size(b) - both)
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], derived: dict[str, Column]) -> DataFrame:
     """Add ``next_<column>`` from the row with the next higher doc_id; the last row sees the first.
 
     Rows are cut into about sqrt(n) ranges of ids, each ordered by its own
     task.  A copy of the following range's first row closes each range.
+    ``derived`` columns are added once the rows are dealt out, so they are not shuffled.
     """
     ids = docs.select("doc_id").where(F.col("doc_id").isNotNull())
     levels = max(1, math.ceil(math.log2(max(2, ids.count())) / 2))
@@ -93,8 +103,9 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     order = Window.orderBy("_range")  # one short row per range
     first = F.first("head").over(order)
     closing = heads.select(F.col("_range"), F.coalesce(F.lead("head").over(order), first).alias("head"))
-    edges = docs.join(closing, docs["doc_id"] == closing["head"]).drop("head").withColumn("_edge", F.lit(1))
-    rows = ranged(docs).withColumn("_edge", F.lit(0)).unionByName(edges)
+    # One row for each range, so at most about sqrt(n) ids are sent to every task.
+    edges = docs.join(F.broadcast(closing), docs["doc_id"] == closing["head"]).drop("head").withColumn("_edge", F.lit(1))
+    rows = ranged(docs).withColumn("_edge", F.lit(0)).unionByName(edges).repartition("_range").withColumns(derived)
     following = Window.partitionBy("_range").orderBy("_edge", "doc_id", F.xxhash64("text"))
     return (
         rows.withColumns({f"next_{c}": F.lead(c).over(following) for c in columns})
@@ -114,7 +125,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     text-hash order; extra columns are ignored; an empty table gives an empty result.
     """
     own = docs.select("doc_id", text_of(docs).alias("text"))
-    rows = with_next(own.withColumn("items", winnow(F.col("text"))), ["text", "items"])
+    rows = with_next(own, ["text", "items"], {"items": winnow(F.col("text"))})
     n = F.char_length("text")
     cut = F.floor(n / 4).cast("int")
     edited = F.concat(
