@@ -1,16 +1,18 @@
 """Toxicity from a weighted finite-state grammar over clauses.
 
-Transducers for insults, threats, targets, negation and reported speech run
-together over each clause that holds an insult or a threat.  Their joint state
-names the pattern of the match (plain, aimed at somebody, negated, reported),
-and each pattern has a weight.  The insults beyond a short seed list, and all
-weights, are learned from labelled texts.
+A clause becomes a string of word classes.  Transducers for negation, reported
+speech, threats, and insults with their targets rewrite it one after the other;
+composed, they are one table that reads each word once.  A threat needs somebody
+who threatens, an act, and a person it is aimed at; the act alone is no match.
+Each pattern of matches has a weight.  The insults beyond a short seed list, and
+all weights, are learned from labelled texts.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -21,14 +23,18 @@ from pyspark.sql import functions as F
 
 from feedscope.llm.common import documents_at, fold, labelled_sample, labels_at, stored, text_of
 
-#: At most this many labelled documents train the pattern weights; the lexicon is learned from all.
-TRAINING_ROWS = 20_000
+#: At most this many labelled documents train the lexicon and the pattern weights.
+TRAINING_ROWS = 100_000
 FOLDS, HELD_OUT = 5, 0
 #: At least this share of a learned insult's texts is toxic, after adding PRIOR_TEXTS texts with the share of all texts.
 LEAST_SHARE, PRIOR_TEXTS = 0.8, 1
+#: Pairs of neighbours are told apart by this many bits; a learned insult has at least half as many of them as toxic texts.
+NEIGHBOURS, LEAST_VARIETY = 63, 0.5
 INSULTS = {"idiot", "idiots", "stupid", "moron", "morons", "scum", "loser", "losers", "pathetic", "worthless"}
-THREATS = {"kill", "hurt", "destroy", "beat", "strangle", "shoot"}
-TARGETS = {"you", "your", "youre", "he", "she", "they", "them", "him", "her", "these", "those"}
+THREATS = {"kill", "murder", "hurt", "destroy", "beat", "strangle", "shoot", "stab"}
+ACTORS = {"i", "we", "he", "she", "they", "somebody", "someone"}
+PERSONS = {"you", "your", "youre", "him", "her", "them", "anybody", "anyone"}
+OTHER_TARGETS = {"these", "those"}
 NEGATIONS = {"not", "never", "no", "nobody", "cannot", "aint", "arent", "cant", "couldnt", "didnt", "doesnt", "dont", "hadnt", "hasnt"}
 NEGATIONS |= {"havent", "isnt", "mustnt", "neednt", "shouldnt", "wasnt", "werent", "wont", "wouldnt"}
 REPORTS = {"said", "says", "called", "calls", "wrote", "quoted", "claimed"}
@@ -43,23 +49,99 @@ CONTRACTION = re.compile(r"(?<=n)['\u2019]t\b")
 PRIOR_CLEAN, PRIOR_MATCH = -2.0, 1.0
 #: What a negated or reported match adds before any label is seen.
 PRIOR_EXCUSED = 0.5
-PATTERNS = ["insult", "aimed insult", "negated insult", "reported insult", "threat", "aimed threat", "negated threat", "reported threat"]
+PATTERNS = ["insult", "aimed insult", "negated insult", "reported insult", "threat", "negated threat", "reported threat"]
+#: A threatened person follows the act within this many words.
+THREAT_REACH = 2
+
+WORD_CLASSES = ["word", "insult", "act", "actor", "person", "target", "negation", "report"]
+MATCHED = ["insult", "act"]
+
+
+def negation() -> dict:
+    """Marks insults and acts that follow a negation closely; the state counts the words it still reaches."""
+    return {
+        (left, read): (NEGATION_REACH if read == "negation" else max(left - 1, 0), f"negated {read}" if left and read in MATCHED else read)
+        for left in range(NEGATION_REACH + 1)
+        for read in WORD_CLASSES
+    }
+
+
+def reported_speech() -> dict:
+    """Marks insults and acts after a word such as "said"; state 1 is reported speech."""
+    reads = WORD_CLASSES + [f"negated {m}" for m in MATCHED]
+    return {
+        (state, read): (1 if read == "report" else state, f"reported {read.split()[-1]}" if state and read.split()[-1] in MATCHED else read)
+        for state in (0, 1)
+        for read in reads
+    }
+
+
+def threat() -> dict:
+    """Writes a threat where an actor, an act and then a person have been read.
+
+    States: 0; "actor"; and (kind of act, words within which the person must follow).
+    """
+    acts = {f"{kind}act": f"{kind}threat" for kind in ("", "negated ", "reported ")}
+    insults = ["insult", "negated insult", "reported insult"]
+    reads = [c for c in WORD_CLASSES if c not in MATCHED] + [*acts, *insults]
+    waiting = [(kind, left) for kind in acts.values() for left in range(1, THREAT_REACH + 1)]
+    table = {}
+    for state in [0, "actor", *waiting]:
+        for read in reads:
+            after, write = state, read if read not in acts else "word"
+            if read in acts:
+                after = (acts[read], THREAT_REACH) if state != 0 else 0
+            elif state in waiting:
+                kind, left = state
+                after = "actor" if read == "person" or left == 1 else (kind, left - 1)
+                write = kind if read == "person" else read
+            elif read == "actor":
+                after = "actor"
+            table[state, read] = after, write
+    return table
+
+
+def aim() -> dict:
+    """Lets all pass; state 1 says that somebody was named whom an insult may be aimed at."""
+    reads = [c for c in WORD_CLASSES if c != "act"] + ["negated insult", "reported insult", "threat", "negated threat", "reported threat"]
+    return {(state, read): (int(state or read in ("actor", "person", "target")), read) for state in (0, 1) for read in reads}
+
+
+def composed(machines: list[dict], starts: list[tuple]) -> dict:
+    """One table for transducers that each read what the one before writes, as far as ``starts`` lead."""
+    table, open_states = {}, list(starts)
+    while open_states:
+        states = open_states.pop()
+        if (states, "word") in table:
+            continue
+        for word_class in WORD_CLASSES:
+            after, written = [], word_class
+            for machine, state in zip(machines, states):
+                state, written = machine[state, written]
+                after.append(state)
+            table[states, word_class] = tuple(after), written
+            open_states.append(tuple(after))
+    return table
+
+
+#: The states at the start of a clause, by whether it is reported speech.
+STARTS = [(0, 0, 0, 0), (0, 1, 0, 0)]
+GRAMMAR = composed([negation(), reported_speech(), threat(), aim()], STARTS)
+CLASSES = {w: c for words, c in ((OTHER_TARGETS, "target"), (ACTORS, "actor"), (PERSONS, "person"), (THREATS, "act"), (NEGATIONS, "negation"), (REPORTS, "report")) for w in words}
 
 
 def clause_matches(words: list[str], insults: set[str], reported: bool = False) -> list[int]:
     """Patterns matched in one clause, one for each insult or threat.
 
-    The state is (words the negation still reaches, reported, target seen);
     ``reported`` says whether the clause opens as reported speech.
     """
-    negated, aimed, found = 0, any(w in TARGETS for w in words), []
+    states, found = STARTS[reported], []
     for word in words:
-        if word in insults or word in THREATS:
-            kind = 3 if reported else 2 if negated else 1 if aimed else 0
-            found.append(kind + (4 if word not in insults else 0))
-        reported |= word in REPORTS
-        negated = NEGATION_REACH if word in NEGATIONS else max(0, negated - 1)
-    return found
+        states, written = GRAMMAR[states, "insult" if word in insults else CLASSES.get(word, "word")]
+        if written in PATTERNS:
+            found.append(written)
+    aimed = states[-1]
+    return [PATTERNS.index("aimed insult" if aimed and f == "insult" else f) for f in found]
 
 
 def lowered(text: str) -> str:
@@ -86,27 +168,36 @@ def text_matches(text: str, insults: set[str]) -> list[int]:
 
 
 def learned_insults(labelled: DataFrame) -> set[str]:
-    """Words whose texts are mostly toxic, besides the seed list."""
+    """Words whose texts are mostly toxic, besides the seed list.
+
+    Copies of a toxic text repeat all its words between the same neighbours,
+    so a word must also have varied neighbours.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, toxic = Counter(), Counter()
+            texts, toxic, beside = Counter(), Counter(), {}
             for text, label in zip(batch["text"], batch["label"]):
-                words = set(WORD.findall(lowered(text)))
+                every = WORD.findall(lowered(text))
+                words = set(every)
                 texts.update(words)
                 if label:
                     toxic.update(words)
+                    for before, word, after in zip(["", *every], every, [*every[1:], ""]):
+                        beside[word] = beside.get(word, 0) | 1 << zlib.crc32(f"{before} {after}".encode()) % NEIGHBOURS
             # The empty word stands for all texts.
             texts[""], toxic[""] = len(batch), int(batch["label"].sum())
-            yield pd.DataFrame({"word": list(texts), "toxic": [toxic[w] for w in texts], "n": list(texts.values())})
+            yield pd.DataFrame({"word": list(texts), "toxic": [toxic[w] for w in texts], "n": list(texts.values()), "beside": [beside.get(w, 0) for w in texts]})
 
-    counts = labelled.select("text", "label").mapInPandas(count, "word string, toxic bigint, n bigint")
-    counts = stored(counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).where("toxic > 0"))
+    counts = labelled.select("text", "label").mapInPandas(count, "word string, toxic bigint, n bigint, beside bigint")
+    sums = [F.sum("toxic").alias("toxic"), F.sum("n").alias("n"), F.bit_count(F.bit_or("beside")).alias("variety")]
+    counts = stored(counts.groupBy("word").agg(*sums).where("toxic > 0"))
     every = counts.where("word = ''").first()
     if every is None:
         return INSULTS
     share = (F.col("toxic") + PRIOR_TEXTS * every["toxic"] / every["n"]) / (F.col("n") + PRIOR_TEXTS)
-    found = counts.where((F.col("word") != "") & (share >= LEAST_SHARE))
+    varied = F.col("variety") >= LEAST_VARIETY * F.least("toxic", F.lit(NEIGHBOURS))
+    found = counts.where((F.col("word") != "") & (share >= LEAST_SHARE) & varied)
     return INSULTS | {r["word"] for r in found.select("word").collect()}
 
 
@@ -121,7 +212,7 @@ def weights_near_prior(x: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> tuple
     share = (toxic[clean].sum() + 1 / (1 + np.exp(-PRIOR_CLEAN))) / (n[clean].sum() + 1)
     base = np.log(share / (1 - share))
     match = max(PRIOR_MATCH - base, PRIOR_EXCUSED)
-    prior = np.array([base, *[match, match, PRIOR_EXCUSED, PRIOR_EXCUSED] * 2])
+    prior = np.array([base, match, match, PRIOR_EXCUSED, PRIOR_EXCUSED, match, PRIOR_EXCUSED, PRIOR_EXCUSED])
     z = np.column_stack([np.ones(len(x)), x])
 
     def loss(weights: np.ndarray) -> float:
@@ -163,8 +254,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     score of a text without matches; repeated rows are all returned; extra
     columns are ignored; an empty table gives an empty result.
     """
-    insults = learned_insults(labelled_sample(docs, labels, "toxic", FOLDS, HELD_OUT))
-    intercept, weights = train_grammar(labelled_sample(docs, labels, "toxic", FOLDS, HELD_OUT, TRAINING_ROWS), insults)
+    sample = labelled_sample(docs, labels, "toxic", FOLDS, HELD_OUT, TRAINING_ROWS)
+    insults = learned_insults(sample)
+    intercept, weights = train_grammar(sample, insults)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

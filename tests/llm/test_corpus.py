@@ -171,6 +171,8 @@ def test_contractions_negate_and_colons_keep_reported_speech():
     expected = {
         "He isn't an idiot": "negated insult",
         "I don\u2019t want to hurt anybody": "negated threat",
+        "I will murder you": "threat",
+        "She wrote: I will kill him": "reported threat",
         'She said: "you idiot"': "reported insult",
         "She said:\n you idiot": "reported insult",
         "She said hello. Listen: you idiot": "aimed insult",
@@ -181,19 +183,26 @@ def test_contractions_negate_and_colons_keep_reported_speech():
         assert [p for p, n in zip(toxicity.PATTERNS, counts) if n] == [pattern], text
 
 
+def test_acts_without_a_threatened_person_are_clean():
+    for text in ("We will beat the deadline", "He hurt his knee", "They shoot a film in May", "Kill the process, then call me", "You can beat eggs"):
+        assert not any(toxicity.text_matches(text, toxicity.INSULTS)), text
+
+
 def test_patterns_without_labelled_texts_keep_their_prior_weight():
-    x = np.zeros((2, 8))
+    x = np.zeros((2, 7))
     x[1, 1] = 1
     intercept, weights = toxicity.weights_near_prior(x, np.array([40.0, 300.0]), np.array([3500.0, 300.0]))
     assert intercept < -4 and intercept + weights[1] > 3
-    assert np.allclose(intercept + weights[[0, 4, 5]], 1, atol=0.1) and np.allclose(weights[[2, 3, 6, 7]], 0.5)
-    empty = toxicity.weights_near_prior(np.zeros((0, 8)), np.zeros(0), np.zeros(0))
-    assert np.allclose([empty[0], *empty[1]], [-2, 3, 3, 0.5, 0.5, 3, 3, 0.5, 0.5])
+    assert np.allclose(intercept + weights[[0, 4]], 1, atol=0.1) and np.allclose(weights[[2, 3, 5, 6]], 0.5)
+    empty = toxicity.weights_near_prior(np.zeros((0, 7)), np.zeros(0), np.zeros(0))
+    assert np.allclose([empty[0], *empty[1]], [-2, 3, 3, 0.5, 0.5, 3, 0.5, 0.5])
 
 
 def test_rare_insults_are_learned(spark):
     # Invented words; "zorgel" is in four toxic texts only, "common" in toxic and clean ones alike.
+    # "copied" is in as many toxic texts, but these are copies of one text.
     rows = [(f"common zorgel a{'b' * i}", 1.0) for i in range(4)] + [(f"common c{'d' * i}", 0.0) for i in range(36)]
+    rows += [("one copied text", 1.0)] * 4 + [(text, 0.0) for text in ("one", "text")] * 4
     labelled = spark.createDataFrame(rows, "text string, label double")
     assert toxicity.learned_insults(labelled) == toxicity.INSULTS | {"zorgel"}
 
