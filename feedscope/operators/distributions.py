@@ -15,6 +15,10 @@ from feedscope.operators.ranks import attach, with_counts_below
 from feedscope.sources.sinks import materialized
 
 
+#: Positions of one value are made in runs of at most this many.
+TIES_AT_ONCE = 10_000
+
+
 def shared_histogram(df: DataFrame, group: str, value: str, bins: int, count_name: str = "count") -> DataFrame:
     """Counts per group on ``bins`` equal-width bins shared by all groups.
 
@@ -76,10 +80,12 @@ def qq_points(df: DataFrame, by: list[str], value: str) -> DataFrame:
     ranked = with_counts_below(counts, by, "value", ["c"], materialize=False)
     sizes = counts.groupBy(*by).agg(F.sum("c").alias("n"))
     # one row per group: a small table
-    pos = attach(ranked, sizes, by).select(
-        *by, "value", "n",
-        F.explode(F.sequence(F.col("c_below") + 1, F.col("c_below") + F.col("c"))).alias("position"),
+    runs = attach(ranked, sizes, by).select(
+        "*", F.explode(F.sequence(F.col("c_below") + 1, F.col("c_below") + F.col("c"), F.lit(TIES_AT_ONCE).cast("long"))).alias("start")
     )
+    # A value that most rows share is spread over several tasks.
+    end = F.least(F.col("start") + TIES_AT_ONCE - 1, F.col("c_below") + F.col("c"))
+    pos = runs.repartition(*by, "start").select(*by, "value", "n", F.explode(F.sequence("start", end)).alias("position"))
     n, i = F.col("n").cast("double"), F.col("position").cast("double")
     mn = F.pow(F.lit(0.5), 1.0 / n)
     m = (

@@ -93,7 +93,11 @@ def mann_whitney_u(df: DataFrame, by: list[str], value: str, flag: str = "is_con
             F.count_if(~F.col(flag)).cast("long").alias("c2"),
         )
     )
-    ranked = with_counts_below(counts, by, "_v", ["c2"])
+    return mann_whitney_from_counts(with_counts_below(counts, by, "_v", ["c2"]), by)
+
+
+def mann_whitney_from_counts(ranked: DataFrame, by: list[str]) -> DataFrame:
+    """The test from one row per distinct value: its counts c1 and c2, and c2_below of the smaller values."""
     c1, c2, below = (F.col(x).cast("double") for x in ("c1", "c2", "c2_below"))
     tie = c1 + c2
     agg = ranked.groupBy(*by).agg(

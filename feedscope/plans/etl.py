@@ -36,6 +36,7 @@ from feedscope.functions.columns import (
     ntz,
     on_any_range,
 )
+from feedscope.plans.user_history import attributes_on, run_user_attribute_history
 from feedscope.sources.readers import feed_at, messages_at, new_output_dir
 from feedscope.sources.schemas import COUNTERS, SLICE_SCHEMA
 from feedscope.sources.sinks import materialized, read_table, replace_partition, replace_partitions, table_exists
@@ -150,28 +151,23 @@ def dimension_slices(feed: DataFrame, messages: DataFrame, day=RUN_DATE) -> Data
     return daily_slices(feed, messages, [as_date(day)]).drop("event_date")
 
 
-def message_user_daily_by_receiver(messages: DataFrame, day=RUN_DATE) -> DataFrame:
+def message_user_daily_by_receiver(messages: DataFrame, history: DataFrame, day=RUN_DATE) -> DataFrame:
     """Messenger counters per user key, received messages keyed by the receiver's own attributes.
 
-    A receiver's attributes are those on the latest message row they sent up
-    to the end of ``day``, however long ago (rows at the same time are ordered by their attributes, so the choice is deterministic); receivers
-    never seen as senders get NULL attributes.  The received side is aggregated to one row
-    per receiver before it meets the attribute table, so a receiver with a
-    large share of all messages is not a hot join key.
+    ``history`` is the dated table of user attributes; a receiver has what it
+    says for ``day``, and NULL where it says nothing.  The received side is
+    aggregated to one row per receiver before it meets the attributes, so a
+    receiver with a large share of all messages is not a hot join key.
     """
-    d = as_date(day)
-    rows = _on(messages, d).where(F.col("receiver_id").isNotNull())
+    rows = _on(messages, day).where(F.col("receiver_id").isNotNull())
     sent = rows.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("messages_sent"), F.count_distinct("receiver_id").alias("users_sent")
     )
     received = rows.groupBy(F.col("receiver_id").alias("user_id")).agg(
         F.count(F.lit(1)).alias("messages_received"), F.count_distinct("user_id").alias("users_received")
     )
-    attrs = (
-        messages.where(F.col("ts") < ntz(as_datetime(d + dt.timedelta(days=1))))
-        .groupBy("user_id")
-        .agg(F.max(F.struct("ts", "gender", "age", "os")).alias("a"))
-        .select("user_id", "a.gender", "a.age", "a.os")
+    attrs = attributes_on(history, day, KEY[1:]).select(
+        "user_id", F.col("gender").cast("int").alias("gender"), F.col("age").cast("int").alias("age"), "os"
     )
     received_keyed = received.join(attrs, "user_id", "left")
     both = sent.unionByName(received_keyed, allowMissingColumns=True)
@@ -302,8 +298,14 @@ def run_dimension_slices(spark: SparkSession, data_dir: str, day=RUN_DATE) -> Da
     return dimension_slices(feed_at(spark, data_dir), messages_at(spark, data_dir), day)
 
 
-def run_message_user_daily_by_receiver(spark: SparkSession, data_dir: str, day=RUN_DATE) -> DataFrame:
-    return message_user_daily_by_receiver(messages_at(spark, data_dir), day)
+def run_message_user_daily_by_receiver(
+    spark: SparkSession, data_dir: str, day=RUN_DATE, history: str | None = None
+) -> DataFrame:
+    """``history`` names a stored attribute history; without it, one is built from the logs first."""
+    if history is None:
+        history = new_output_dir(spark, "user_history")
+        run_user_attribute_history(spark, data_dir).write.parquet(history)
+    return message_user_daily_by_receiver(messages_at(spark, data_dir), spark.read.parquet(history), day)
 
 
 def run_daily_slices_etl(spark: SparkSession, data_dir: str, day=RUN_DATE, table: str | None = None) -> DataFrame:

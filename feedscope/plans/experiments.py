@@ -24,7 +24,7 @@ from feedscope.functions.hashing import hash_bucket
 from feedscope.operators import twosample as TS
 from feedscope.operators.distributions import fixed_histogram, qq_fit, qq_points, shared_histogram
 from feedscope.operators.resample import resampled_t_tests
-from feedscope.sources.readers import feed_at, plan_at
+from feedscope.sources.readers import feed_at, new_output_dir, plan_at
 from feedscope.sources.sinks import materialized
 
 # Seed of the A/A resampling draws: the same seed gives the same trials.
@@ -234,14 +234,16 @@ def aa_resample(
 # ------------------------------------------------------- linearization
 
 
-def linearization_users(feed: DataFrame, plan: DataFrame) -> DataFrame:
+def linearization_users(feed: DataFrame, plan: DataFrame, experiment_id: int | None = None) -> DataFrame:
     """Per linearization plan: its users with likes, views, ctr, role and linearized likes.
 
-    All plans are served by one scan: rows are matched to plans through a
+    All plans, or only ``experiment_id``, are served by one scan.  Rows are
+    summed up by user and day first, so that plans which share a group do not
+    copy its events; the user-days are then matched to plans through a
     broadcast of the (bounded) plan register's group memberships.
     """
-    plans = plan_rows(plan, "linearization")
-    members = plan.where(F.col("kind") == "linearization").select(
+    plans = plan_rows(plan, "linearization", experiment_id)
+    members = plan.where((F.col("kind") == "linearization") & F.col("experiment_id").isin([p.experiment_id for p in plans])).select(
         "experiment_id", "date_from", "date_to",
         F.inline(F.array(
             F.struct(F.col("control_group").alias("exp_group"), F.lit(True).alias("is_control")),
@@ -250,11 +252,13 @@ def linearization_users(feed: DataFrame, plan: DataFrame) -> DataFrame:
     )
     groups = sorted({g for p in plans for g in (p.control_group, p.treatment_group)})
     span = on_dates("ts", min(p.date_from for p in plans), max(p.date_to for p in plans))
-    rows = feed.where(span & F.col("exp_group").isin(*groups)).select("exp_group", "user_id", "action", event_date("ts").alias("d"))
-    matched = rows.join(F.broadcast(members), "exp_group").where(F.col("d").between(F.col("date_from"), F.col("date_to")))
+    days = feed.where(span & F.col("exp_group").isin(*groups)).groupBy("exp_group", "user_id", event_date("ts").alias("d")).agg(
+        count_likes().alias("likes"), count_views().alias("views")
+    )
+    matched = days.join(F.broadcast(members), "exp_group").where(F.col("d").between(F.col("date_from"), F.col("date_to")))
     users = materialized(
         matched.groupBy("experiment_id", "exp_group", "is_control", "user_id")
-        .agg(count_likes().alias("likes"), count_views().alias("views"))
+        .agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
         .withColumn("ctr", ctr())
     )
     control = users.where("is_control").groupBy("experiment_id").agg(
@@ -286,16 +290,25 @@ def _metric_long(users: DataFrame) -> DataFrame:
     ).unpivot(["experiment_id", "exp_group", "is_control", "user_id"], ["ctr", "linearized_likes"], "metric", "value")
 
 
-def linearization_report(feed: DataFrame, plan: DataFrame) -> DataFrame:
-    """Welch on user CTR and on linearized likes, per linearization plan."""
-    long = _metric_long(linearization_users(feed, plan))
+def linearization_report(
+    spark: SparkSession, feed: DataFrame, plan: DataFrame, folder: str, experiment_id: int | None = None
+) -> DataFrame:
+    """Welch tests on user CTR and on linearized likes, per linearization plan or only ``experiment_id``.
+
+    The normal Q-Q points of both metrics and their fits are written to
+    ``qq_points`` and ``qq_fits`` under ``folder``.
+    """
+    long = _metric_long(linearization_users(feed, plan, experiment_id))
+    series = ["experiment_id", "exp_group", "metric"]
+    qq_points(long, series, "value").write.mode("overwrite").parquet(f"{folder}/qq_points")
+    qq_fit(spark.read.parquet(f"{folder}/qq_points"), series).write.mode("overwrite").parquet(f"{folder}/qq_fits")
     return TS.welch_t_test(long, ["experiment_id", "metric"], "value").select(
         "experiment_id", "metric", "n_control", "n_treat", "statistic", "df", "p_value"
     )
 
 
 def qq_points_of(feed: DataFrame, plan: DataFrame, experiment_id: int = 3) -> DataFrame:
-    long = _metric_long(linearization_users(feed, plan)).where(F.col("experiment_id") == experiment_id)
+    long = _metric_long(linearization_users(feed, plan, experiment_id))
     return qq_points(long, ["exp_group", "metric"], "value")
 
 
@@ -370,8 +383,9 @@ def run_linearized_likes(spark: SparkSession, data_dir: str) -> DataFrame:
     return linearized_likes(feed_at(spark, data_dir), plan_at(spark, data_dir))
 
 
-def run_linearization_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return linearization_report(feed_at(spark, data_dir), plan_at(spark, data_dir))
+def run_linearization_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or new_output_dir(spark, "linearization")
+    return linearization_report(spark, feed_at(spark, data_dir), plan_at(spark, data_dir), folder)
 
 
 def run_qq_points(spark: SparkSession, data_dir: str, experiment_id: int = 3) -> DataFrame:

@@ -88,8 +88,13 @@ def test_by_receiver_brute_force(spark, sf001):
     import pandas as pd
     m = spark.read.parquet(f"{sf001}/message_actions.parquet").toPandas()
     day = m[(m.ts >= "2025-04-30") & (m.ts < "2025-05-01") & m.receiver_id.notna()]
-    hist = m[m.ts < "2025-05-01"].sort_values("ts")
-    attrs = hist.groupby("user_id").tail(1).set_index("user_id")[["gender", "age", "os"]]
+    f = spark.read.parquet(f"{sf001}/feed_actions.parquet").toPandas()
+    hist = pd.concat([m, f])
+    hist = hist[(hist.ts >= "2025-03-01") & (hist.ts < "2025-05-01")]
+    attrs = pd.DataFrame({
+        c: hist[hist[c].notna()].assign(text=lambda x: x[c].astype(str)).sort_values(["ts", "text"], ascending=[True, False]).groupby("user_id")[c].last()
+        for c in ("gender", "age", "os")
+    })
     rec = day.groupby("receiver_id").agg(messages_received=("user_id", "size"), users_received=("user_id", "nunique"))
     got = E.run_message_user_daily_by_receiver(spark, sf001).toPandas()
     for rid, r in rec.iterrows():

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedscope.operators.distributions import fixed_histogram
+from feedscope.plans.user_history import user_attribute_history
 from feedscope.plans import audience, etl, experiments
 from feedscope.sources.sinks import replace_partitions
 
@@ -45,7 +46,8 @@ def test_receiver_keeps_attributes_from_long_ago(spark):
     rows = spark.sql("""SELECT * FROM VALUES
         (1L, 2L, timestamp_ntz'2025-03-21 10:00:00', 1, 30, 'iOS'),
         (2L, 1L, timestamp_ntz'2025-04-30 10:00:00', 0, 20, 'Android') t(user_id, receiver_id, ts, gender, age, os)""")
-    found = etl.message_user_daily_by_receiver(rows).where("messages_received > 0").collect()
+    history = user_attribute_history(rows, rows, attributes=["gender", "age", "os"])
+    found = etl.message_user_daily_by_receiver(rows, history).where("messages_received > 0").collect()
     assert [(r.user_id, r.gender, r.age, r.os) for r in found] == [(1, 1, 30, "iOS")]
 
 
