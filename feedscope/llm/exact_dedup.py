@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.llm.common import documents_at, lower_ascii, text_of
+from feedscope.llm.common import documents_at, free_name, lower_ascii, text_of
 
 
 
@@ -52,13 +52,15 @@ def exact_groups(docs: DataFrame, keep: str = "smallest", content_hash=F.md5) ->
 def drop_exact_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """``docs`` without the rows whose text another row keeps; columns unchanged.
 
-    A row that repeats the kept id and text is a copy of it, so one of them stays.
+    A row that repeats the kept id and text is a copy of it, so one of them
+    stays.  NULL texts are empty; an empty table stays empty.
     """
     extra = exact_groups(docs, keep).where(~F.col("kept")).select(F.col("doc_id").alias("_id"), "text_sha256")
     digest = F.sha2(lower_ascii(text_of(docs)), 256)
-    left = docs.withColumn("_sha", digest)
-    gone = (left["doc_id"].eqNullSafe(extra["_id"])) & (left["_sha"] == extra["text_sha256"])
-    return left.join(extra, gone, "left_anti").dropDuplicates(["doc_id", "_sha"]).drop("_sha")
+    sha = free_name(docs, "sha")
+    left = docs.withColumn(sha, digest)
+    gone = (left["doc_id"].eqNullSafe(extra["_id"])) & (left[sha] == extra["text_sha256"])
+    return left.join(extra, gone, "left_anti").dropDuplicates(["doc_id", sha]).drop(sha)
 
 
 def run_exact_groups(spark: SparkSession, data_dir: str) -> DataFrame:

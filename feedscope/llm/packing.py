@@ -59,7 +59,8 @@ class WordTokenizer:
         parts = {}
         for word in {w for w in words if w not in self.words}:
             found = STEM_AND_MARKS.fullmatch(word)
-            lower = found[1].lower() if found else ""
+            # A capital sigma at the end of a word is lower-cased in another way by Python.
+            lower = found[1].lower() if found and "Σ" not in found[1] else ""
             parts[word] = (lower, found[2]) if found and len(lower) == len(found[1]) else (word, "")
         stems = list({p for pair in parts.values() for p in pair if p not in self.stems})
         for i in range(0, len(stems), 1000):

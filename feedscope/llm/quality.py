@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedscope.llm.common import UPPER, documents_at, fold, labelled_sample, labels_at, text_of
+from feedscope.llm.common import UPPER, documents_at, fold, free_name, labelled_sample, labels_at, text_of
 
 #: At most this many labelled documents train the model.
 TRAINING_ROWS = 12_000
@@ -160,10 +160,14 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those scored below 0.5; columns unchanged."""
+    """``docs`` without those scored below 0.5; columns unchanged.
+
+    NULL texts are scored as empty ones; equal rows stay or go together; an
+    empty table stays empty.
+    """
     model = train_rules(labelled_sample(docs, labels, "quality", FOLDS, HELD_OUT, TRAINING_ROWS))
-    scored = with_statistics(docs, "_x")
-    return scored.where(model.score(F.col("_x")) >= 0.5).drop("_x")
+    x = free_name(docs, "x")
+    return with_statistics(docs, x).where(model.score(F.col(x)) >= 0.5).drop(x)
 
 
 def run_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:

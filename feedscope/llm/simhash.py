@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.llm.common import documents_at, stored, text_of
+from feedscope.llm.common import documents_at, free_name, stored, text_of
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -223,7 +223,10 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, limit: int = MA
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each near-duplicate group, the one with the smallest id; NULL ids come last."""
+    """``docs`` with one row of each near-duplicate group, the one with the smallest id; NULL ids come last.
+
+    Of rows that repeat id and text one stays; NULL texts are empty; an empty table stays empty.
+    """
     rows = stored(linked_rows(docs, SHINGLE_WORDS, MAX_BITS).select("row", (F.col("row") != F.col("first.row")).alias("gone")))
     gone = rows.where("gone").select("row").distinct()
     kept = docs.join(gone, row_key(docs) == gone["row"], "left_anti")
@@ -231,8 +234,9 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return kept
     once = kept.join(repeated, row_key(kept) == repeated["row"], "left_anti")
-    again = kept.withColumn("_row", row_key(kept)).join(repeated.withColumnRenamed("row", "_row"), "_row", "left_semi")
-    return once.unionByName(again.dropDuplicates(["_row"]).drop("_row"))
+    key = free_name(kept, "row")
+    again = kept.withColumn(key, row_key(kept)).join(repeated.withColumnRenamed("row", key), key, "left_semi")
+    return once.unionByName(again.dropDuplicates([key]).drop(key))
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

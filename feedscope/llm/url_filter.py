@@ -41,34 +41,27 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     or time are not blocked.  Every row is returned, repeated ones too, with
     the columns it came with.
 
-    Only distinct (host, time) pairs meet the intervals' months, so a host
-    with very many captures takes part once a month, and intervals are found
-    by equal keys instead of a range scan.
+    A column of ``captures`` that is named like an added one is replaced.
+
+    Only hosts with a listed domain go on to the intervals, each with its
+    distinct times, and intervals are found by equal months instead of a range
+    scan.  An empty table of captures or entries is fine.
     """
-    rows = captures.withColumn("host", host_of(captures["url"]))
-    moments = rows.select("host", "fetched_at").where("host IS NOT NULL AND fetched_at IS NOT NULL").distinct()
+    rows = captures.select(F.struct("*").alias("capture"), host_of(captures["url"]).alias("host"), "fetched_at")
     labels = F.split("host", r"\.")
     parents = F.transform(
         F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
     )
-    asked = moments.select("*", F.explode(parents).alias("entry"), F.trunc("fetched_at", "month").alias("month"))
+    intervals = validity_intervals(entries).withColumnRenamed("host", "entry")
+    hosts = rows.select("host").where("host IS NOT NULL").distinct().select("host", F.explode(parents).alias("entry"))
+    listed = hosts.join(intervals.select("entry").distinct(), "entry")
+    moments = rows.select("host", "fetched_at").where("fetched_at IS NOT NULL").distinct()
+    asked = moments.join(listed, "host").withColumn("month", F.trunc("fetched_at", "month"))
     last = captures.select(F.max("fetched_at")).scalar()
-    spans = (
-        validity_intervals(entries)
-        .where(F.col("since") <= last)
-        .select(
-            F.col("host").alias("entry"),
-            "since",
-            "until",
-            F.explode(
-                F.sequence(
-                    F.trunc("since", "month"),
-                    F.trunc(F.least(F.coalesce("until", last), last), "month"),
-                    F.expr("INTERVAL 1 MONTH"),
-                )
-            ).alias("month"),
-        )
+    months = F.sequence(
+        F.trunc("since", "month"), F.trunc(F.least(F.coalesce("until", last), last), "month"), F.expr("INTERVAL 1 MONTH")
     )
+    spans = intervals.where(F.col("since") <= last).select("entry", "since", "until", F.explode(months).alias("month"))
     active = (F.col("since") <= F.col("fetched_at")) & (F.col("until").isNull() | (F.col("fetched_at") < F.col("until")))
     found = (
         asked.join(spans, ["entry", "month"])
@@ -76,11 +69,11 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .groupBy("host", "fetched_at")
         .agg(F.max(F.struct(F.length("entry").alias("n"), "entry", "since")).alias("hit"))
     )
-    judged = rows.join(found, ["host", "fetched_at"], "left")
-    return judged.select(
-        *[rows[c] for c in captures.columns],
-        "host",
-        F.col("hit").isNotNull().alias("blocked"),
-        F.col("hit.entry").alias("blocked_by"),
-        F.col("hit.since").alias("blocked_since"),
-    )
+    added = {
+        "host": F.col("host"),
+        "blocked": F.col("hit").isNotNull(),
+        "blocked_by": F.col("hit.entry"),
+        "blocked_since": F.col("hit.since"),
+    }
+    kept = [F.col("capture")[c].alias(c) for c in captures.columns if c.lower() not in added]
+    return rows.join(found, ["host", "fetched_at"], "left").select(*kept, *[c.alias(name) for name, c in added.items()])
