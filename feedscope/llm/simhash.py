@@ -2,11 +2,12 @@
 
 Fingerprints that differ in at most ``MAX_BITS`` = 3 of 64 bits agree in at
 least one of four 16-bit blocks, so each distinct fingerprint goes to the
-tasks of its four block values.  There a Gray-order hierarchical index finds
-the links: fingerprints sorted by Gray rank lie beside similar ones, upper
-nodes hold the bits that all their members share, and a node is dropped as
-soon as the differences added up on the way down exceed the limit, or taken
-whole when they cannot exceed it any more.
+tasks of its four block values; very frequent values are split by further
+bits.  There a Gray-order hierarchical index finds the links: fingerprints
+sorted by Gray rank lie beside similar ones, upper nodes hold the bits that
+all their members share, and a node is dropped as soon as the differences
+added up on the way down exceed the limit, or taken whole when they cannot
+exceed it any more.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
 FANOUT = 16
+#: Codes that look for links at once, and rows a task gathers before it searches them.
+STEP, HELD_ROWS = 4096, 1 << 16
+#: Block values held by more distinct fingerprints than this are split by further bits.
+HOT_CODES = 1 << 14
 LOWER_BYTES = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -52,21 +57,27 @@ def gray_rank(codes: np.ndarray) -> np.ndarray:
 
 
 class GrayIndex:
-    """Hierarchy over codes in Gray order; each node keeps the bits its parent does not already fix."""
+    """Hierarchy over codes sorted by key and Gray rank; only codes with equal keys can link.
 
-    def __init__(self, codes: np.ndarray):
-        self.codes = codes
-        full = np.uint64(0xFFFFFFFFFFFFFFFF)
-        ones, zeros = codes, ~codes
-        levels = [(ones | zeros, codes)]
+    Each node keeps the bits that all its codes share and its parent does not
+    already fix, and the range of its keys.
+    """
+
+    def __init__(self, keys: np.ndarray, codes: np.ndarray):
+        self.keys, self.codes = keys, codes
+        ones, zeros, low, high = codes, ~codes, keys, keys
+        levels = [(ones | zeros, codes, low, high)]
         while len(ones) > FANOUT:
             starts = np.arange(0, len(ones), FANOUT)
             ones, zeros = np.bitwise_and.reduceat(ones, starts), np.bitwise_and.reduceat(zeros, starts)
-            levels.append((ones | zeros, ones))
+            low, high = low[starts], high[np.minimum(starts + FANOUT, len(high)) - 1]
+            levels.append((ones | zeros, ones, low, high))
         self.levels = []
-        for depth, (mask, pattern) in enumerate(levels):
-            above = levels[depth + 1][0][np.arange(len(mask)) // FANOUT] if depth + 1 < len(levels) else ~full
-            self.levels.append((mask & ~above, pattern, np.bitwise_count(~mask)))
+        for depth, (mask, pattern, low, high) in enumerate(levels):
+            above = levels[depth + 1][0][np.arange(len(mask)) // FANOUT] if depth + 1 < len(levels) else np.uint64(0)
+            # A node with several keys is never taken whole.
+            free = np.where(low == high, np.bitwise_count(~mask).astype(np.int64), 65)
+            self.levels.append((mask & ~above, pattern, free, low, high))
 
     def links(self, first: int, last: int, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Links of the codes first..last-1 to later codes: pairs of positions.
@@ -78,10 +89,12 @@ class GrayIndex:
         query, node = np.repeat(asked, len(nodes)), np.tile(nodes, len(asked))
         spent = np.zeros(len(query), np.int64)
         for depth in range(top, -1, -1):
-            mask, pattern, free = self.levels[depth]
-            width = FANOUT**depth
+            mask, pattern, free, low, high = self.levels[depth]
+            width, key = FANOUT**depth, self.keys[query]
+            near = ((node + 1) * width > query + 1) & (low[node] <= key) & (key <= high[node])
+            query, node, spent = query[near], node[near], spent[near]
             spent = spent + np.bitwise_count((self.codes[query] ^ pattern[node]) & mask[node])
-            near = (spent <= limit) & ((node + 1) * width > query + 1)
+            near = spent <= limit
             query, node, spent = query[near], node[near], spent[near]
             if depth == 0:
                 yield query, node
@@ -110,54 +123,71 @@ def spread_least(least: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             least[:] = least[least]
 
 
-def linked_in_block(codes: np.ndarray, limit: int) -> np.ndarray:
-    """For Gray-ordered distinct codes, the first position of each one's linked set."""
-    index, least = GrayIndex(codes), np.arange(len(codes))
-    step = 1024
-    for first in range(0, len(codes), step):
-        for a, b in index.links(first, min(first + step, len(codes)), limit):
+def linked_sets(keys: np.ndarray, codes: np.ndarray, limit: int) -> np.ndarray:
+    """For codes sorted by key and Gray rank, the first position of each one's linked set."""
+    index, least = GrayIndex(keys, codes), np.arange(len(codes))
+    for first in range(0, len(codes), STEP):
+        for a, b in index.links(first, min(first + STEP, len(codes)), limit):
             spread_least(least, a, b)
     return least
 
 
-def block_links(codes: DataFrame, limit: int) -> DataFrame:
-    """Spanning links (a, b) between ids of distinct fingerprints that share a block and lie within the limit."""
-    blocks = F.explode(F.sequence(F.lit(0), F.lit(limit)))
+def search_keys(codes: DataFrame, limit: int, hot: int) -> DataFrame:
+    """(code, key) such that any two codes within the limit share a key.
+
+    A key stands for the value of one of limit + 1 bit blocks.  Where more than
+    ``hot`` codes hold a value, the bits outside its block are cut into
+    limit + 1 parts as well, one of which a linked pair must share too.
+    """
+
+    def block(code: str, number: str, width: int) -> Column:
+        return F.expr(f"shiftrightunsigned({code}, {number} * {width}) & {(1 << width) - 1 if width < 64 else -1}L")
+
     width = 64 // (limit + 1)
-    rows = codes.select("id", "code", blocks.alias("block"))
-    value = F.expr(f"shiftrightunsigned(code, block * {width}) & {(1 << width) - 1}")
-    rows = rows.withColumn("value", value)
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(limit)))
+    rows = codes.select("code", numbers.alias("block")).withColumn("value", block("code", "block", width))
+    # At most (limit + 1) * 2^width values exist, and only the hot ones are sent to all tasks.
+    often = rows.groupBy("block", "value").count().where(F.col("count") > hot).select("block", "value", F.lit(True).alias("hot"))
+    rows = rows.join(F.broadcast(often) if width <= 16 else often, ["block", "value"], "left")
+    plain = rows.where("hot IS NULL").select("code", F.xxhash64("block", "value").alias("key"))
+    # Turned so that the shared block comes last.
+    turned = F.expr(f"shiftrightunsigned(code, (block + 1) * {width}) | shiftleft(code, 64 - (block + 1) * {width})")
+    split = rows.where("hot").select("code", "block", "value", turned.alias("turned"), numbers.alias("part"))
+    part = block("turned", "part", max(1, (64 - width) // (limit + 1)))
+    return plain.union(split.select("code", F.xxhash64("block", "value", "part", part)))
+
+
+def near_links(codes: DataFrame, limit: int, hot: int = HOT_CODES) -> DataFrame:
+    """Spanning links (a, b) between distinct codes within the limit.
+
+    Tasks read their keys in order and hold only a few at a time.
+    """
+
+    def solve(keys: np.ndarray, codes: np.ndarray) -> pd.DataFrame:
+        order = np.lexsort((gray_rank(codes), keys))
+        keys, codes = keys[order], codes[order]
+        least = linked_sets(keys, codes, limit)
+        linked = least != np.arange(len(least))
+        return pd.DataFrame({"a": codes[linked].view(np.int64), "b": codes[least[linked]].view(np.int64)})
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def solve(group: pd.DataFrame) -> pd.DataFrame:
-            code = group["code"].to_numpy(np.int64).view(np.uint64)
-            keys = group["block"].to_numpy(np.int64) << 32 | group["value"].to_numpy(np.int64)
-            order = np.lexsort((gray_rank(code), keys))
-            code, keys, ids = code[order], keys[order], group["id"].to_numpy()[order]
-            ends = [*(np.flatnonzero(np.diff(keys)) + 1), len(keys)]
-            least, start = np.arange(len(keys)), 0
-            small = 1
-            for end in ends:
-                if end - start > 64:
-                    least[start:end] = start + linked_in_block(code[start:end], limit)
-                else:
-                    small = max(small, end - start)
-                start = end
-            # Blocks that fit one leaf are compared directly, all of them at once.
-            sizes = np.diff([0, *ends])
-            leaf = np.repeat(sizes <= 64, sizes)
-            for shift in range(1, small):
-                a = np.flatnonzero((keys[:-shift] == keys[shift:]) & leaf[shift:])
-                a = a[np.bitwise_count(code[a] ^ code[a + shift]) <= limit]
-                spread_least(least, a, a + shift)
-            linked = least != np.arange(len(least))
-            return pd.DataFrame({"a": ids[linked], "b": ids[least[linked]]})
-
-        held = [b for b in batches if len(b)]
-        if held:
-            yield solve(pd.concat(held))
-
-    return rows.repartition("block", "value").mapInPandas(search, "a bigint, b bigint").distinct()
+        held, size = [], 0
+        for batch in batches:
+            held.append((batch["key"].to_numpy(np.int64), batch["code"].to_numpy(np.int64).view(np.uint64)))
+            size += len(batch)
+            if size >= HELD_ROWS:
+                keys, codes = map(np.concatenate, zip(*held))
+                # The last key may go on in the next batch.
+                done = int(np.searchsorted(keys, keys[-1]))
+                if done:
+                    yield solve(keys[:done], codes[:done])
+                held = [(keys[done:], codes[done:])]
+                size = len(keys) - done
+        if size:
+            yield solve(*map(np.concatenate, zip(*held)))
+
+    rows = search_keys(codes, limit, hot).repartition("key").sortWithinPartitions("key")
+    return rows.select("key", "code").mapInPandas(search, "a bigint, b bigint").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -202,7 +232,7 @@ def linked_rows(docs: DataFrame, words: int, limit: int) -> DataFrame:
     rows = stored(texts.mapInPandas(prints, "doc_id bigint, code bigint, row string"))
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "code", "row")
     codes = rows.groupBy("code").agg(F.min(order).alias("first"))
-    found = components(block_links(codes.select(F.col("code").alias("id"), "code"), limit))
+    found = components(near_links(codes.select("code"), limit))
     classes = codes.join(found.withColumnRenamed("id", "code"), "code", "left")
     classes = classes.select("code", "first", F.coalesce("component_id", "code").alias("component"))
     firsts = classes.groupBy("component").agg(F.min("first").alias("first"))

@@ -72,15 +72,36 @@ def test_bpe_equals_tiktoken_and_round_trips():
         assert coder.decode(coder.encode(text)).decode() == text
 
 
-def test_gray_index_equals_all_pairs():
+def near_codes() -> np.ndarray:
     rng = np.random.default_rng(3)
     base = rng.integers(0, 2**63, 200, dtype=np.uint64)
     near = [base[:50] ^ np.uint64(1 << int(a)) ^ np.uint64(1 << int(b)) for a, b in rng.integers(0, 63, (9, 2))]
-    codes = np.unique(np.concatenate([base, *near]))
-    codes = codes[np.argsort(simhash.gray_rank(codes))]
+    return np.unique(np.concatenate([base, *near]))
+
+
+@pytest.mark.parametrize("keys", [1, 2, 90])
+def test_gray_index_equals_all_pairs(keys):
+    codes = near_codes()
+    key = (codes % np.uint64(keys)).astype(np.int64) - 1
+    order = np.lexsort((simhash.gray_rank(codes), key))
+    codes, key = codes[order], key[order]
     expected = np.arange(len(codes))
-    simhash.spread_least(expected, *np.nonzero(np.bitwise_count(codes[:, None] ^ codes[None]) <= 3))
-    assert (simhash.linked_in_block(codes, 3) == expected).all()
+    near = np.bitwise_count(codes[:, None] ^ codes[None]) <= 3
+    simhash.spread_least(expected, *np.nonzero(near & (key[:, None] == key[None])))
+    assert (simhash.linked_sets(key, codes, 3) == expected).all()
+
+
+@pytest.mark.parametrize("limit, hot", [(3, 1 << 14), (3, 5), (2, 5), (0, 5)])
+def test_links_equal_all_pairs_where_many_codes_share_a_block(spark, limit, hot):
+    codes = near_codes()
+    # Half of the codes share their lowest block.
+    codes = np.unique(np.concatenate([codes, codes[::2] & ~np.uint64(0xFFFF)]))
+    expected, found = np.arange(len(codes)), np.arange(len(codes))
+    simhash.spread_least(expected, *np.nonzero(np.bitwise_count(codes[:, None] ^ codes[None]) <= limit))
+    rows = spark.createDataFrame([(int(c),) for c in codes.view(np.int64)], "code bigint")
+    links = np.array([tuple(r) for r in simhash.near_links(rows, limit, hot).collect()], np.int64).reshape(-1, 2).view(np.uint64)
+    simhash.spread_least(found, np.searchsorted(codes, links[:, 0]), np.searchsorted(codes, links[:, 1]))
+    assert (found == expected).all()
 
 
 def test_near_duplicates_group_equal_texts_and_keep_columns(docs):
