@@ -2,15 +2,18 @@
 
 E-mail addresses, IP addresses, card and phone numbers follow fixed patterns
 with checks.  For credentials, names, postal addresses and national ids no
-labels exist, so regex, gazetteer and context labelers vote on candidate spans.  Expectation-maximisation over the
-counts of all vote patterns estimates how reliable each labeler is, and its
-posteriors train the span classifier that decides.
+labels exist, so regex, gazetteer and context labelers vote on candidate
+spans.  Expectation-maximisation over the counts of all vote patterns estimates
+how reliable each labeler is, and its posteriors train the span classifier that
+decides, which also looks at the span itself and the words around it.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,8 +83,14 @@ def secret_votes(text: str) -> list[tuple[int, int, int]]:
 
 
 LABELERS = 4
-#: Labelers of names, addresses and ids; two of them must agree, as each alone errs often.
-OTHER_LABELERS, LEAST_VOTES = 3, 2
+#: Labelers of names, addresses and ids.
+OTHER_LABELERS = 3
+#: Each feature of a span is hashed into this many buckets of its own.
+BUCKETS, FEATURES = 256, 6
+#: A feature seen this often has half its weight; rarer ones say less.
+RARE = 10
+BEFORE, AFTER = re.compile(r"(\w*)(\W*)$"), re.compile(r"\W*(\w*)")
+RUNS = ((re.compile(r"[^\W\d_]*[^\W\d_A-Z][^\W\d_]*"), "a"), (re.compile("[A-Z]+"), "A"), (re.compile("[0-9]+"), "9"))
 
 
 def candidate_votes(text: str) -> list[tuple[int, int, int]]:
@@ -90,55 +99,91 @@ def candidate_votes(text: str) -> list[tuple[int, int, int]]:
     return secret_votes(text) + [(k << LABELERS | v, a, b) for k, found in enumerate(others, 1) for v, a, b in found]
 
 
-def classifier_from_votes(counts: dict[int, int], rounds: int = 200) -> set[int]:
-    """Vote patterns that the trained span classifiers accept, one classifier for each kind.
+def span_features(text: str, start: int, end: int) -> list[int]:
+    """Buckets of what the classifier sees: the span's length, shape and first word, and the words and marks around it."""
+    span, before = text[start:end], BEFORE.search(text[max(0, start - 24) : start])
+    shape = span[:40]
+    for run, sign in RUNS:
+        shape = run.sub(sign, shape)
+    opening = re.match(r"\w{0,12}", span)[0]
+    seen = (str(len(span).bit_length()), shape, opening.lower(), before[1].lower(), before[2], AFTER.match(text[end : end + 24])[1].lower())
+    return [i * BUCKETS + zlib.crc32(f.encode()) % BUCKETS for i, f in enumerate(seen)]
 
-    ``counts`` says how often each pattern occurs over the whole corpus.
-    """
-    accepted = set()
-    for kind in {p >> LABELERS for p in counts}:
-        own = {p & (1 << LABELERS) - 1: n for p, n in counts.items() if p >> LABELERS == kind}
-        found = kind_from_votes(own, OTHER_LABELERS if kind else LABELERS, rounds)
-        accepted |= {kind << LABELERS | p for p in found if not kind or p.bit_count() >= LEAST_VOTES}
-    return accepted
 
+class SpanClassifier:
+    """Decides on a candidate by its votes and by the features of the span and its surroundings.
+
+    ``votes`` says how often each vote pattern occurs over the whole corpus,
+    ``features`` how often each (pattern, feature) does.  The labelers'
+    estimated reliabilities give every pattern a probability; with these as
+    labels, the classifier learns which features real spans of a kind have.
+    """
 
-def kind_from_votes(counts: dict[int, int], labelers: int, rounds: int) -> set[int]:
-    """Accepted vote patterns of one kind."""
+    def __init__(self, votes: dict[int, int], features: dict[tuple[int, int], int]):
+        self.votes: dict[int, float] = {}
+        self.features: dict[int, np.ndarray] = {}
+        for kind in {p >> LABELERS for p in votes}:
+            own = {p: n for p, n in votes.items() if p >> LABELERS == kind}
+            real = posteriors(own, OTHER_LABELERS if kind else LABELERS)
+            self.votes |= {p: float(np.log(q / (1 - q))) for p, q in real.items()}
+            seen = np.zeros((2, FEATURES, BUCKETS))
+            for (pattern, feature), n in features.items():
+                if pattern in own:
+                    seen[:, feature // BUCKETS, feature % BUCKETS] += n * (1 - real[pattern]), n * real[pattern]
+            overall = (seen.sum(0) + 1) / (seen.sum((0, 2))[:, None] + BUCKETS)
+            share = (seen + overall) / (seen.sum(2, keepdims=True) + 1)
+            often = seen.sum(0) / (seen.sum(0) + RARE)
+            self.features[kind] = (often * np.log(share[1] / share[0])).ravel()
+
+    def accepts(self, votes: int, text: str, start: int, end: int) -> bool:
+        """Whether the candidate is more likely real than not; one without any vote never is."""
+        if votes not in self.votes or not votes & (1 << LABELERS) - 1:
+            return False
+        return self.votes[votes] + self.features[votes >> LABELERS][span_features(text, start, end)].sum() > 0
+
+
+def posteriors(counts: dict[int, int], labelers: int, rounds: int = 200) -> dict[int, float]:
+    """Probability that a candidate with each vote pattern is real, by expectation-maximisation over one kind's counts."""
     patterns = np.array(sorted(counts))
     votes = (patterns[:, None] >> np.arange(labelers) & 1).astype(float)
     n = np.array([counts[p] for p in sorted(counts)], float)
-    share, hit, false = 0.5, np.full(labelers, 0.8), np.full(labelers, 0.1)
+    share, hit, false, prior = 0.5, np.full(labelers, 0.8), np.full(labelers, 0.1), 10 + n.sum() / 10
     for _ in range(rounds):
         yes = share * np.prod(np.where(votes == 1, hit, 1 - hit), axis=1)
         no = (1 - share) * np.prod(np.where(votes == 1, false, 1 - false), axis=1)
         posterior = yes / (yes + no)
-        # Prior counts keep every reliability inside (0, 1) and labelers better than chance.
+        # Prior counts keep labelers better than chance; they grow with the corpus, so its size alone changes no decision.
         share = ((n * posterior).sum() + 1) / (n.sum() + 2)
-        hit = ((n * posterior) @ votes + 8) / ((n * posterior).sum() + 10)
-        false = ((n * (1 - posterior)) @ votes + 1) / ((n * (1 - posterior)).sum() + 10)
-    x, weights = np.column_stack([np.ones(len(votes)), votes]), np.zeros(labelers + 1)
-    for _ in range(2000):
-        weights -= 0.5 * (x.T @ (n * (1 / (1 + np.exp(-x @ weights)) - posterior)) / n.sum() + 1e-4 * weights)
-    return {int(p) for p, z in zip(patterns, x @ weights) if z > 0 and p}
+        hit = ((n * posterior) @ votes + 0.8 * prior) / ((n * posterior).sum() + prior)
+        false = ((n * (1 - posterior)) @ votes + 0.1 * prior) / ((n * (1 - posterior)).sum() + prior)
+    return dict(zip(patterns.tolist(), np.clip(posterior, 1e-9, 1 - 1e-9).tolist()))
+
 
+def trained_classifier(docs: DataFrame) -> SpanClassifier:
+    """Train the span classifier on the candidates of all texts.
 
-def accepted_votes(docs: DataFrame) -> set[int]:
-    """Train the span classifier on the candidates of all texts; at most 16 counts a kind reach the driver."""
+    Only counts reach the driver: one for each vote pattern of a kind (40 in
+    all) and bucket of a feature.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: Counter[tuple[int, int]] = Counter()
         for batch in batches:
-            votes = pd.Series([v for t in batch["text"] for v, _, _ in candidate_votes(t)], dtype="int64")
-            found = votes.value_counts()
-            yield pd.DataFrame({"votes": found.index, "n": found.to_numpy()})
+            for text in batch["text"]:
+                for votes, start, end in candidate_votes(text):
+                    seen[votes, -1] += 1
+                    seen.update((votes, f) for f in span_features(text, start, end))
+        yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["votes", "feature", "n"], dtype="int64")
 
-    rows = docs.select(text_of(docs).alias("text")).mapInPandas(count, "votes bigint, n bigint")
-    return classifier_from_votes({r["votes"]: r["n"] for r in rows.groupBy("votes").agg(F.sum("n").alias("n")).collect()})
+    rows = docs.select(text_of(docs).alias("text")).mapInPandas(count, "votes bigint, feature bigint, n bigint")
+    counts = {(r["votes"], r["feature"]): r["n"] for r in rows.groupBy("votes", "feature").agg(F.sum("n").alias("n")).collect()}
+    return SpanClassifier({v: n for (v, f), n in counts.items() if f < 0}, {k: n for k, n in counts.items() if k[1] >= 0})
 
 
-def all_spans(text: str, accepted: set[int]) -> list[tuple[int, int, int]]:
+def all_spans(text: str, classifier: SpanClassifier) -> list[tuple[int, int, int]]:
     """The fixed patterns' spans and the accepted candidates, by kind and then start."""
-    return base_spans(text) + [(4 + (votes >> LABELERS), a, b) for votes, a, b in candidate_votes(text) if votes in accepted]
+    found = [(4 + (v >> LABELERS), a, b) for v, a, b in candidate_votes(text) if classifier.accepts(v, text, a, b)]
+    return base_spans(text) + found
 
 
 def written(spans: list[tuple[int, int, int]]) -> str:
@@ -152,13 +197,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     hold nothing; repeated rows are all returned; extra columns are ignored;
     an empty table gives an empty result.
     """
-    accepted = accepted_votes(docs)
+    classifier = trained_classifier(docs)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                spans = all_spans(text, accepted)
+                spans = all_spans(text, classifier)
                 kinds = [s[0] for s in spans]
                 base = written([s for s in spans if s[0] < 4])
                 rows.append((*map(kinds.count, range(4)), hashlib.sha256(base.encode()).hexdigest(), written(spans)))
@@ -170,10 +215,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_of(docs).alias("text")).mapInPandas(find, schema)
 
 
-def masked(text: str, accepted: set[int]) -> str:
+def masked(text: str, classifier: SpanClassifier) -> str:
     """The text with each span, or run of overlapping spans, replaced by its kind in angle brackets."""
     parts, end = [], 0
-    for kind, start, stop in sorted(all_spans(text, accepted), key=lambda s: (s[1], -s[2])):
+    for kind, start, stop in sorted(all_spans(text, classifier), key=lambda s: (s[1], -s[2])):
         if start >= end:
             parts += [text[end:start], f"<{KINDS[kind]}>"]
         end = max(end, stop)
@@ -181,12 +226,15 @@ def masked(text: str, accepted: set[int]) -> str:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with personal data masked in ``text`` and ``n_chars`` counted anew; NULL texts stay NULL."""
-    accepted = accepted_votes(docs)
+    """``docs`` with personal data masked in ``text`` and ``n_chars`` counted anew.
+
+    NULL texts stay NULL; repeated rows all stay; an empty table stays empty.
+    """
+    classifier = trained_classifier(docs)
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: masked(t, accepted), na_action="ignore")
+        return texts.map(lambda t: masked(t, classifier), na_action="ignore")
 
     out = docs.withColumn("text", mask("text"))
     if "n_chars" in docs.columns:

@@ -44,6 +44,12 @@ STREET = re.compile(
 STREET_WORDS = (" Street", " Road", " Rd", " Ave", " Lane", " Drive", " Boulevard", " Blvd", " Court", " Square",
                 "straße", "strasse", "weg", "platz", "allee", "gasse",
                 "rue ", "Rue ", "venue ", "oulevard ", "lace ", "hemin ", "alle ", "venida ", "laza ", "aseo ")
+#: Words that the most common street names begin with.
+COMMON_STREETS = re.compile(
+    r"\b(?:high|main|station|church|park|mill|school|victoria|queen|king|hill|green|oak|maple|cedar|elm|lake|washington"
+    r"|haupt|schul|garten|bahnhof|dorf|berg|birken|linden|kirch|wald|république|gare|église|mairie|victor|liberté"
+    r"|mayor|real|iglesia|constitución|españa|sol)", re.I
+)
 AT_HOME = re.compile(r"(?:address|adresse|anschrift|dirección|domicil\w*|\blives?\x20(?:at|in|on)|\bwohnt|\bhabite|\bvive\x20en)\W*(?:\w+\W+)?$", re.I)
 
 NATIONAL_ID = re.compile(
@@ -83,7 +89,8 @@ def address_votes(text: str) -> list[tuple[int, int, int]]:
     for m in STREET.finditer(text):
         numbered = bool(m["before"] or m["after"])
         at_home = AT_HOME.search(text, max(0, m.start() - 32), m.start()) is not None
-        found.append((numbered | 2 | at_home << 2, *m.span()))
+        common = COMMON_STREETS.search(m[0]) is not None
+        found.append((numbered | common << 1 | at_home << 2, *m.span()))
     return found
 
 

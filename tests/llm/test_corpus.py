@@ -157,8 +157,8 @@ def test_edited_text_takes_start_of_next_document(spark):
 
 def test_personal_data_is_found_and_masked():
     text = 'Call +1 (555) 010-9999, a@b.example, 300.1.1.1, 4111 1111 1111 1111; token = "ab12cd34ef56ab78cd90"'
-    accepted = pii.classifier_from_votes({13: 50, 1: 20, 0: 500, 8: 5})
-    assert pii.masked(text, accepted) == 'Call <phone>, <email>, 300.1.1.1, <card>; token = "<secret>"'
+    classifier = pii.SpanClassifier({13: 50, 1: 20, 0: 500, 8: 5}, {})
+    assert pii.masked(text, classifier) == 'Call <phone>, <email>, 300.1.1.1, <card>; token = "<secret>"'
 
 
 def test_names_addresses_ids_and_short_passwords_are_masked(spark):
@@ -175,6 +175,17 @@ def test_names_addresses_ids_and_short_passwords_are_masked(spark):
     assert {r.doc_id: r.text for r in pii.mask_personal_data(docs).collect()} == dict(enumerate(texts.values()))
 
 
+def test_spans_with_the_same_votes_are_told_apart_by_their_features(spark):
+    # People and places are made up for the test.
+    texts = [f"Hello, my name is {n}, he said." for n in ("Zoltan Kovacs", "Peter Nagy", "Peter Szabo", "Thomas Toth") for _ in range(60)]
+    texts += [f"We saw the Green {n} there." for n in ("Door", "House", "River", "Tower") for _ in range(90)]
+    docs = spark.createDataFrame([(t,) for t in [*texts, "He is Zoltan Varga, he said."]], "text string")
+    classifier = pii.trained_classifier(docs)
+    assert {v for t in ("He is Zoltan Varga, he said.", texts[-1]) for v, _, _ in pii.candidate_votes(t)} == {1 << pii.LABELERS | 1}
+    assert "<name>" in pii.masked("He is Zoltan Varga, he said.", classifier)
+    assert pii.masked(texts[-1], classifier) == texts[-1]
+
+
 def test_url_lists_apply_as_of_the_fetch(spark):
     captures = spark.sql("SELECT 'http://a.bad.example/x' url, explode(array(timestamp'2024-01-05', timestamp'2024-03-05', timestamp'2024-05-05', NULL)) fetched_at")
     entries = spark.sql("SELECT * FROM VALUES ('bad.example', true, timestamp'2024-02-01'), ('bad.example', false, timestamp'2024-05-05') t(host, listed, since)")
