@@ -234,8 +234,8 @@ def aa_resample(
 # ------------------------------------------------------- linearization
 
 
-def linearization_users(feed: DataFrame, plan: DataFrame, experiment_id: int | None = None) -> DataFrame:
-    """Per linearization plan: its users with likes, views, ctr, role and linearized likes.
+def linearization_days(feed: DataFrame, plan: DataFrame, experiment_id: int | None = None, days_before: int = 0) -> DataFrame:
+    """Likes and views by user and day ``d`` of each linearization plan, from ``days_before`` its first date on.
 
     All plans, or only ``experiment_id``, are served by one scan.  Rows are
     summed up by user and day first, so that plans which share a group do not
@@ -251,11 +251,16 @@ def linearization_users(feed: DataFrame, plan: DataFrame, experiment_id: int | N
         )),
     )
     groups = sorted({g for p in plans for g in (p.control_group, p.treatment_group)})
-    span = on_dates("ts", min(p.date_from for p in plans), max(p.date_to for p in plans))
+    span = on_dates("ts", min(p.date_from for p in plans) - dt.timedelta(days=days_before), max(p.date_to for p in plans))
     days = feed.where(span & F.col("exp_group").isin(*groups)).groupBy("exp_group", "user_id", event_date("ts").alias("d")).agg(
         count_likes().alias("likes"), count_views().alias("views")
     )
-    matched = days.join(F.broadcast(members), "exp_group").where(F.col("d").between(F.col("date_from"), F.col("date_to")))
+    return days.join(F.broadcast(members), "exp_group").where(F.col("d").between(F.date_sub("date_from", days_before), F.col("date_to")))
+
+
+def linearization_users(feed: DataFrame, plan: DataFrame, experiment_id: int | None = None) -> DataFrame:
+    """Per linearization plan: its users with likes, views, ctr, role and linearized likes."""
+    matched = linearization_days(feed, plan, experiment_id)
     users = materialized(
         matched.groupBy("experiment_id", "exp_group", "is_control", "user_id")
         .agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
