@@ -25,6 +25,24 @@ from feedscope.sources.sinks import table_exists
 
 SUMMARY = "event_date date, arrived bigint, stored_rows bigint, last_loaded_at timestamp_ntz, until timestamp_ntz, load int"
 
+#: A load writes a date to at most this many files.
+DATE_PIECES = 16
+
+
+def first_arrivals(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first to arrive of equal rows in ``new``, without those that ``stored`` holds.
+
+    Equal rows share a date and a piece of it, so one shuffle serves both the
+    grouping and the files: large dates are split into several files, small
+    ones come together in one.
+    """
+    both = new.withColumn("known", F.lit(False)).unionByName(stored.withColumn("known", F.lit(True)))
+    both = both.withColumn("piece", F.pmod(F.xxhash64("ts", "user_id"), F.lit(DATE_PIECES))).repartition("event_date", "piece")
+    # Grouping treats NULLs as equal, which a join on all columns would not.
+    equal = [c for c in new.columns if c != "loaded_at"]
+    first = both.groupBy(*equal, "piece").agg(F.min("loaded_at").alias("loaded_at"), F.bool_or("known").alias("known"))
+    return first.where(~F.col("known")).select(*new.columns)
+
 
 class EventStore:
     """The stored rows of one log and the summaries of its loads, under ``root``."""
@@ -63,14 +81,7 @@ class EventStore:
         # A load brings rows for a few dates, or for those of the whole span.
         dates = [r[0] for r in arrived.select("event_date").collect()]
 
-        # Grouping treats NULLs as equal, which a join on all columns would not.
-        equal = [c for c in new.columns if c != "loaded_at"]
-        known = self.read(log.schema, dates).withColumn("known", F.lit(True))
-        both = new.withColumn("known", F.lit(False)).unionByName(known)
-        first = both.groupBy(*equal).agg(F.min("loaded_at").alias("loaded_at"), F.bool_or("known").alias("known"))
-        kept = first.where(~F.col("known")).select(*log.columns, "event_date", F.lit(number).alias("load"))
-        # Large dates are split into several files, small ones come together in one.
-        kept = kept.hint("rebalance", "event_date")
+        kept = first_arrivals(new, self.read(log.schema, dates)).withColumn("load", F.lit(number))
         kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "load").parquet(self.rows)
 
         stored = self.spark.createDataFrame([], "event_date date, stored_rows bigint, last_loaded_at timestamp_ntz")

@@ -2,8 +2,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from feedscope.functions.columns import ntz
-from feedscope.sources.event_store import EVENT_STORE_LOAD_SQL, EventStore, load_events, run_event_store_load
+from feedscope.functions.columns import event_date, ntz
+from feedscope.sources.event_store import EVENT_STORE_LOAD_SQL, EventStore, first_arrivals, load_events, run_event_store_load
 from feedscope.sources.readers import feed_at, messages_at
 from feedscope.sources.schemas import FEED_SCHEMA
 from tests.oracle import assert_same, canon
@@ -52,3 +52,9 @@ def test_load_that_stopped_is_done_again(spark, sf0001, scratch_dir):
     whole.load(feed)
     assert canon(store.contents().collect()) == canon(whole.contents().collect())
     assert store.read(FEED_SCHEMA).count() == whole.read(FEED_SCHEMA).count()
+
+
+def test_rows_are_shuffled_once(spark, sf0001):
+    rows = feed_at(spark, sf0001).withColumn("event_date", event_date())
+    plan = first_arrivals(rows, rows.limit(0))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
