@@ -89,30 +89,29 @@ class LiveAlerts:
 
     def add(self, batch: DataFrame, number: int) -> None:
         """Add a batch of the log to the history, then score the slots that its last arrival closes."""
-        batch.persist()
-        rows = batch.where(on_dates("ts", self.first, self.last)).withColumn("known_at", next_close())
+        in_span = on_dates("ts", self.first, self.last)
+        arrived, dates = batch.agg(F.max("loaded_at"), F.collect_set(F.when(in_span, F.to_date("ts")))).first()
+        if arrived is None:
+            return
+        rows = batch.where(in_span).withColumn("known_at", next_close())
         action = F.col("action") if self.source == "feed" else F.lit(None).cast("string")
         rows = rows.select("user_id", action.alias("action"), slot_start().alias("slot"), "known_at", *[dimension_text(d).alias(d) for d in self.dims])
         rows = rows.unpivot(["user_id", "action", "slot", "known_at"], self.dims, "dimension", "dimension_value")
         at = [*SLICE, "slot"]
 
-        users = rows.groupBy(*at, "user_id").agg(F.min("known_at").alias("known_at"))
-        dates = [r[0] for r in rows.select(F.to_date("slot")).distinct().collect()]
-        counted = self._read("users", USERS, number).where(F.col("dt").isin(dates)).select(*at, "user_id")
+        counted = self._read("users", USERS, number).where(F.col("dt").isin(dates)).select(*at, "user_id", F.lit(None).cast("timestamp_ntz").alias("known_at"))
         # Grouping treats NULL slices as equal, which a join would not.
-        seen = users.unionByName(counted.withColumn("known_at", F.lit(None).cast("timestamp_ntz")))
-        new = seen.groupBy(*at, "user_id").agg(F.min("known_at").alias("known_at"), F.count_if(F.col("known_at").isNull()).alias("n")).where("n = 0").drop("n")
-        self._write(new.withColumn("dt", F.to_date("slot")), "users", number, ["dt"])
+        seen = rows.select(*at, "user_id", "known_at").unionByName(counted).groupBy(*at, "user_id")
+        new = seen.agg(F.min("known_at").alias("known_at"), F.count_if(F.col("known_at").isNull()).alias("n")).where("n = 0").drop("n")
+        # Large dates are split into several files, small ones come together in one.
+        self._write(new.withColumn("dt", F.to_date("slot")).hint("rebalance", "dt"), "users", number, ["dt"])
         new = self.spark.read.schema(USERS.replace("user_id bigint", "user_id bigint, known_at timestamp_ntz")).parquet(f"{self.root}/users/batch={number}")
 
         counts = rows.groupBy(*at, "known_at").agg(count_views().alias("views"), count_likes().alias("likes"), F.count("*").alias("rows"))
         new = new.groupBy(*at, "known_at").agg(F.count("*").alias("new_users"))
         parts = counts.unionByName(new, allowMissingColumns=True).groupBy(*at, "known_at").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNTS])
-        self._write(parts.withColumn("dt", F.to_date("slot")), "history", number, ["dt"])
-        arrived = batch.agg(F.max("loaded_at")).first()[0]
-        batch.unpersist()
-        if arrived is not None:
-            self.close(arrived.replace(minute=arrived.minute // SLOT_MINUTES * SLOT_MINUTES, second=0, microsecond=0), number)
+        self._write(parts.withColumn("dt", F.to_date("slot")).hint("rebalance", "dt"), "history", number, ["dt"])
+        self.close(arrived.replace(minute=arrived.minute // SLOT_MINUTES * SLOT_MINUTES, second=0, microsecond=0), number)
 
     def close(self, until: dt.datetime, number: int) -> None:
         """Score the slots that close after the last scored one and by ``until``."""
@@ -150,7 +149,8 @@ class LiveAlerts:
 
     def run(self, log: DataFrame) -> None:
         """Process what the stream ``log`` has to offer; a later run goes on from there."""
-        query = log.writeStream.option("checkpointLocation", f"{self.root}/_checkpoint").foreachBatch(self.add)
+        used = ["user_id", "ts", "loaded_at", *self.dims, *(["action"] if self.source == "feed" else [])]
+        query = log.select(*used).writeStream.option("checkpointLocation", f"{self.root}/_checkpoint").foreachBatch(self.add)
         query.trigger(availableNow=True).start().awaitTermination()
 
     def finish(self) -> None:

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedscope.functions.columns import ntz
-from feedscope.sources.schemas import FEED_SCHEMA
-from feedscope.streaming.live_alerts import LIVE_ALERT_SERVICE_SQL, LiveAlerts, run_live_alert_service, run_stream_anomaly_alerts
+from feedscope.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
+from feedscope.streaming.live_alerts import LIVE_ALERT_SERVICE_SQL, LiveAlerts, live_alert_service, run_live_alert_service, run_stream_anomaly_alerts
 from feedscope.streaming.slots import read_log_stream
 from tests.oracle import assert_same, canon
 
@@ -67,3 +67,12 @@ def test_starts_from_a_stored_history(spark, scratch_dir):
     service.finish()
     found = {r.metric: (r.slot, r.value, r.n_points) for r in service.alerts().collect()}
     assert found == {"feed_au": (now, 50.0, 10), "views": (now, 50.0, 10), "likes": (now, 0.0, 10), "ctr": (now, 0.0, 10)}
+
+
+def test_a_backlog_is_scored_in_one_batch(spark, sf001, scratch_dir, whole):
+    feed, log = spark.read.parquet(f"{sf001}/feed_actions.parquet"), f"{scratch_dir}/log"
+    for edges in zip([None, *CUTS], [*CUTS, None]):
+        deliver(spark, feed, log, edges)
+    found = live_alert_service(spark, read_log_stream(spark, log, FEED_SCHEMA), read_log_stream(spark, f"{sf001}/message_actions.parquet", MESSAGE_SCHEMA), f"{scratch_dir}/state")
+    assert canon(found.collect()) == canon(whole.collect())
+    assert [f for f in os.listdir(f"{scratch_dir}/state/feed/_checkpoint/commits") if f.isdigit()] == ["0"]
