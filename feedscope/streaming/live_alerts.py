@@ -125,11 +125,13 @@ class LiveAlerts:
         """Anomalous points of the slots that close after ``since`` and by ``until``."""
         low, high = since - CLOSE_AFTER, until - CLOSE_AFTER
         parts = self._read("history", HISTORY).where(F.col("dt").between(F.lit((low - dt.timedelta(days=self.history_days)).date()), F.lit(high.date())))
-        # Each part counts for its own slot and for the same time on the days after.
-        days = parts.select("*", F.explode(F.sequence(F.lit(0), F.lit(self.history_days))).alias("days"))
+        # Each part counts for its own slot and for the same time on the days after, from the first day whose close knows it.
+        late = F.timestamp_diff("MICROSECOND", F.col("slot") + F.lit(CLOSE_AFTER), F.col("known_at")) / F.lit(86_400_000_000)
+        parts = parts.groupBy(*SLICE, "slot", F.greatest(F.lit(0), F.ceil(late)).alias("from_day")).agg(*[F.sum(c).alias(c) for c in COUNTS])
+        parts = parts.where(F.col("from_day") <= self.history_days)
+        days = parts.select("*", F.explode(F.sequence(F.col("from_day").cast("int"), F.lit(self.history_days))).alias("days"))
         target = F.col("slot") + F.col("days") * F.lit(dt.timedelta(days=1))
-        days = days.withColumn("target", target).where((F.col("target") > ntz(low)) & (F.col("target") <= ntz(high)))
-        known = days.where(F.col("known_at") <= F.col("target") + F.lit(CLOSE_AFTER))
+        known = days.withColumn("target", target).where((F.col("target") > ntz(low)) & (F.col("target") <= ntz(high)))
         slots = known.groupBy(*SLICE, "target", "slot").agg(*[F.sum(c).alias(c) for c in COUNTS])
         if self.source == "feed":
             metrics, slots = FEED_METRICS, slots.withColumnRenamed("new_users", "feed_au").withColumn("ctr", ctr())
