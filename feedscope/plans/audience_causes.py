@@ -8,9 +8,10 @@ only combinations of the others are counted.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.functions.columns import as_date, dimension_text, event_date, on_dates
@@ -37,9 +38,10 @@ def audience_drop_causes(
     rows = feed.where(on_dates("ts", d - dt.timedelta(days=baseline_days), d))
     users = materialized(rows.select((event_date() == F.lit(d)).alias("now"), event_date().alias("dt"), "user_id", *[dimension_text(a).alias(a) for a in attributes]).distinct())
 
+    counts = [F.count_if("now").alias("dau"), (F.count_if(~F.col("now")) / float(baseline_days)).alias("baseline")]
+
     def sizes(df: DataFrame, keys: list[str]) -> DataFrame:
-        people = df.select(*keys, "dt", "now", "user_id").distinct()
-        return people.groupBy(*keys).agg(F.count_if("now").alias("dau"), (F.count_if(~F.col("now")) / float(baseline_days)).alias("baseline"))
+        return df.select(*keys, "dt", "now", "user_id").distinct().groupBy(*keys).agg(*counts)
 
     total = sizes(users.withColumn("all", F.lit(1)), ["all"]).select(F.col("baseline") - F.col("dau")).first()
     wanted = least_share * total[0] - TOLERANCE if total and total[0] > 0 else float("inf")
@@ -50,17 +52,21 @@ def audience_drop_causes(
         own = large.where(F.col("attribute") == a).select(F.col("value").alias("_value"), F.lit(True).alias(f"large_{a}"))
         users = users.join(own, users[a].eqNullSafe(own["_value"]), "left").drop("_value")
 
-    fixed = [c for n in range(1, len(attributes) + 1) for c in combinations(attributes, n)]
+    # A user whose attributes changed within a day counts once in each combination of that day.  So all
+    # that is known of a user and day comes together, and combinations are only counted, not kept by user.
+    people = users.groupBy("dt", "now", "user_id").agg(F.collect_list(F.struct(*attributes, *[f"large_{a}" for a in attributes])).alias("seen"))
+
     text = F.lit(None).cast("string")
-    groups = [
-        F.when(F.array_min(F.array(*[F.coalesce(f"large_{a}", F.lit(False)) for a in c])),
-               F.struct(F.lit(",".join(c)).alias("dimensions"), *[(F.col(a) if a in c else text).alias(a) for a in attributes]))
-        for c in fixed
-    ]
-    combined = users.select("dt", "now", "user_id", F.explode(F.array_compact(F.array(*groups))).alias("group"))
-    combined = combined.select("dt", "now", "user_id", "group.*")
+
+    def groups(fixed: tuple[str, ...]) -> Column:
+        large_ones = F.filter("seen", lambda x: reduce(Column.__and__, [x[f"large_{a}"].isNotNull() for a in fixed]))
+        return F.array_distinct(F.transform(large_ones, lambda x: F.struct(F.lit(",".join(fixed)).alias("dimensions"), *[(x[a] if a in fixed else text).alias(a) for a in attributes])))
+
+    fixed = [c for n in range(1, len(attributes) + 1) for c in combinations(attributes, n)]
+    combined = people.select("now", F.explode(F.flatten(F.array(*[groups(c) for c in fixed]))).alias("group")).select("now", "group.*")
+    found = combined.groupBy("dimensions", *attributes).agg(*counts)
     lost = F.col("baseline") - F.col("dau")
-    found = sizes(combined, ["dimensions", *attributes]).where(lost >= wanted).select("*", lost.alias("lost"), (lost / F.sqrt("baseline")).alias("score"))
+    found = found.where(lost >= wanted).select("*", lost.alias("lost"), (lost / F.sqrt("baseline")).alias("score"))
     # The report is short: each row holds at least ``least_share`` of the loss.
     rank = F.expr(f"1 + count(*) OVER (ORDER BY score DESC RANGE BETWEEN UNBOUNDED PRECEDING AND {TOLERANCE}D PRECEDING)")
     typed = [F.col(a).cast("int").alias(a) if a in NUMBERS else F.col(a) for a in attributes]

@@ -37,6 +37,19 @@ def test_planted_drop_of_one_os_in_one_country_leads(spark):
     assert min((r.dimensions for r in found), key=len) == "os,country" and found[0].dau == 3
 
 
+def test_user_with_changed_attributes_counts_once_a_day(spark):
+    rows = []
+    for day, user, city in product(range(7), range(4), ["Moskva", "Moscow"]):
+        ts = dt.datetime(2025, 3, 29) + dt.timedelta(days=day)
+        rows.append((user, 1, "view", ts, 0, 30, None, city, "iOS", "ads", 1, ts))
+    causes = audience_causes.audience_drop_causes(spark.createDataFrame(rows, FEED_SCHEMA))
+    found = {(r.dimensions, r.city): (r.dau, r.baseline) for r in causes.collect()}
+    assert found[("os", None)] == found[("city", "Moskva")] == found[("os,city", "Moscow")] == (0, 4.0)
+    # Combinations are counted as they are made, not first kept for each user.
+    plan = causes._jdf.queryExecution().optimizedPlan().toString()
+    assert "user_id" not in plan[: plan.index("Generate explode")]
+
+
 def test_no_loss_gives_no_causes(spark):
     assert audience_causes.audience_drop_causes(spark.createDataFrame([], FEED_SCHEMA)).count() == 0
 
