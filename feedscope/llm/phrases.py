@@ -2,7 +2,10 @@
 
 Each task counts phrases in a trie of word ids whose lower parts are hash
 containers.  A full trie is written out subtree by subtree, each a run sorted
-by phrase, and Spark merges the runs in the partition of their first two words.
+by phrase.  The task adds up its runs as Arrow tables, which take far less memory
+than tries, and Spark merges those of all tasks in the partition of their first
+two words.  There is one task for each core, however large the input, as every
+further task would send most of the frequent phrases once more.
 
 A phrase cannot be frequent unless all shorter ones inside it are.  So hashes
 of all words and pairs are counted first, then those of triples whose pairs are
@@ -21,6 +24,7 @@ from itertools import compress
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +35,10 @@ LONGEST = 4
 TRIE_PHRASES = 600_000
 #: A container with more phrases than this bursts into one for each next word.
 CONTAINER_PHRASES = 2_000
-#: Phrases in one batch of a run on its way to Spark.
+#: Phrases in one batch of a run.
 BATCH_ROWS = 50_000
+#: A task adds up its runs at this many bytes, and sends them on if more than half is left.
+RUN_BYTES = 96 << 20
 #: Texts are taken in blocks of about this many bytes, cut at the end of a piece.
 BLOCK_BYTES = 1 << 20
 #: Hashes that a task adds up before it sends them on.
@@ -198,19 +204,27 @@ def frequent_hashes(docs: DataFrame, lengths: tuple[int, ...], least: int, short
     return bits.reshape(-1)
 
 
-def counted(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Occurrences of the words and phrases that are marked as ``frequent``: (lang, phrase, n).
+def added_up(runs: list[pa.Table]) -> pa.Table:
+    """The runs as one, sorted by phrase."""
+    sums = pa.concat_tables(runs).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+    return sums.rename_columns(["lang", "phrase", "n"]).sort_by([("lang", "ascending"), ("phrase", "ascending")])
+
+
+def counted_by_task(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """What each task counts of the words and phrases that are marked as ``frequent``: (lang, phrase, n).
 
     The empty phrase stands for all words of a language.
     """
 
-    def written(lang: str, rows: list[tuple[bytes, int]]) -> pd.DataFrame:
-        return pd.DataFrame({"lang": lang, "phrase": [p for p, _ in rows], "n": [n for _, n in rows]})
+    columns = pa.schema({"lang": pa.string(), "phrase": pa.binary(), "n": pa.int64()})
+
+    def written(lang: str, rows: list[tuple[bytes, int]]) -> pa.Table:
+        return pa.table({"lang": [lang] * len(rows), "phrase": [p for p, _ in rows], "n": [n for _, n in rows]}, columns)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher, totals, singles, tries, ids = PhraseHashes(), Counter(), {}, {}, {}
+        hasher, totals, singles, tries, ids, runs = PhraseHashes(), Counter(), {}, {}, {}, []
 
-        def spilled() -> Iterator[pd.DataFrame]:
+        def spilled() -> Iterator[pa.Table]:
             words = list(ids)
             for lang, single in singles.items():
                 rows = [(b"", totals[lang]), *sorted(single.items())]
@@ -223,6 +237,18 @@ def counted(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             for held in (totals, singles, tries, ids):
                 held.clear()
 
+        def sent(run: pa.Table) -> Iterator[pd.DataFrame]:
+            for batch in run.to_batches(BATCH_ROWS):
+                yield batch.to_pandas()
+
+        def emptied() -> Iterator[pd.DataFrame]:
+            for run in spilled():
+                runs.append(run)
+                if sum(r.nbytes for r in runs) > RUN_BYTES:
+                    runs[:] = [added_up(runs)]
+                    if runs[0].nbytes > RUN_BYTES // 2:
+                        yield from sent(runs.pop())
+
         for lang, data in blocks_of(batches):
             words = data.split()
             usable, *longer = [together & marked(frequent, hashes) for together, hashes in hasher.of(lang, data, LONGEST)]
@@ -233,10 +259,18 @@ def counted(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 for start in np.flatnonzero(starts).tolist():
                     trie.add(tuple([ids.setdefault(w, len(ids)) for w in words[start : start + length]]))
             if sum(len(singles[x]) + tries[x].size for x in singles) > TRIE_PHRASES:
-                yield from spilled()
-        yield from spilled()
+                yield from emptied()
+        yield from emptied()
+        if runs:
+            yield from sent(added_up(runs))
+
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return rows_of(docs).coalesce(cores).mapInPandas(count, "lang string, phrase binary, n bigint")
 
-    runs = rows_of(docs).mapInPandas(count, "lang string, phrase binary, n bigint").withColumn("phrase", F.col("phrase").cast("string"))
+
+def counted(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Occurrences of the words and phrases that are marked as ``frequent``, and of the empty phrase: (lang, phrase, n)."""
+    runs = counted_by_task(docs, frequent).withColumn("phrase", F.col("phrase").cast("string"))
     prefix = F.substring_index("phrase", " ", 2)
     rest = F.substring(F.col("phrase"), F.char_length(prefix) + 1, F.char_length("phrase"))
     runs = runs.select("lang", prefix.alias("prefix"), rest.alias("rest"), "n").repartition("lang", "prefix")

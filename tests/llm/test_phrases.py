@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from feedscope.llm import phrases
@@ -66,5 +67,22 @@ def test_trie_bursts_and_keeps_counts(monkeypatch):
     assert trie.size == len(plain)
 
 
+@pytest.mark.parametrize("trie_phrases", [600_000, 100])
+def test_more_splits_do_not_send_more_counts(spark, monkeypatch, trie_phrases):
+    monkeypatch.setattr(phrases, "TRIE_PHRASES", trie_phrases)
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 1_000)
+    docs = spark.createDataFrame(made_up_texts() * 5, "text string, lang string").repartition(10 * spark.sparkContext.defaultParallelism)
+    every = np.full(1 << phrases.INDEX_BITS - 3, 255, np.uint8)
+    sent = Counter((r["lang"], bytes(r["phrase"])) for r in phrases.counted_by_task(docs, every).collect())
+    assert max(sent.values()) <= spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("run_bytes", [1, 20_000])
+def test_full_runs_are_sent_on_whole(spark, monkeypatch, run_bytes):
+    monkeypatch.setattr(phrases, "RUN_BYTES", run_bytes)
+    monkeypatch.setattr(phrases, "BATCH_ROWS", 50)
+    test_equals_plain_count(spark, monkeypatch, 100, 5)
+
+
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
