@@ -25,6 +25,7 @@ from itertools import compress
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,13 +33,13 @@ from feedscope.llm.common import LOWER, UPPER, documents_at, stored, text_of
 
 LONGEST = 4
 #: A task writes its trie out at this many phrases or different words.
-TRIE_PHRASES = 600_000
+TRIE_PHRASES = 300_000
 #: A container with more phrases than this bursts into one for each next word.
 CONTAINER_PHRASES = 2_000
 #: Phrases in one batch of a run.
 BATCH_ROWS = 50_000
 #: A task adds up its runs at this many bytes, and sends them on if more than half is left.
-RUN_BYTES = 96 << 20
+RUN_BYTES = 64 << 20
 #: Texts are taken in blocks of about this many bytes, cut at the end of a piece.
 BLOCK_BYTES = 1 << 20
 #: Hashes that a task adds up before it sends them on.
@@ -205,9 +206,14 @@ def frequent_hashes(docs: DataFrame, lengths: tuple[int, ...], least: int, short
 
 
 def added_up(runs: list[pa.Table]) -> pa.Table:
-    """The runs as one, sorted by phrase."""
-    sums = pa.concat_tables(runs).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
-    return sums.rename_columns(["lang", "phrase", "n"]).sort_by([("lang", "ascending"), ("phrase", "ascending")])
+    """The runs as one, with each phrase once.
+
+    Arrow needs several times a table's size to group it, so phrases are taken by their length.
+    """
+    rows = pa.concat_tables(runs)
+    part = pc.bit_wise_and(pc.binary_length(rows["phrase"]), 15)
+    parts = [rows.filter(pc.equal(part, i)).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")]) for i in range(16)]
+    return pa.concat_tables(parts).rename_columns(["lang", "phrase", "n"])
 
 
 def counted_by_task(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
